@@ -74,3 +74,13 @@ def read_report_csv(spark: SparkSession, path: str, schema: T.StructType, column
     """Read a CSV report written by ``write_report_csv`` with an explicit schema."""
     df = spark.read.schema(schema).option("header", True).csv(path)
     return df.select(*columns) if columns else df
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and return a frame reading it.
+
+    Later stages then restart from the checkpoint, not from the raw scan,
+    if an executor is lost.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
