@@ -7,7 +7,11 @@ folders under the shared ``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,7 +37,7 @@ from fareline.plans.tables import (
     year_raw_trips,
     zones,
 )
-from fareline.sources.files import run_dir, write_partitioned, write_report_csv
+from fareline.sources.files import cut_lineage, run_dir, write_partitioned, write_report_csv
 from fareline.sources.trips import TRIP_SCHEMA, TRIP_COLUMNS, in_months
 
 CLEAN_SCHEMA = T.StructType(
@@ -104,6 +108,83 @@ def clean_monthly_trips(
     return read_clean_table(spark, f"{out_dir}/clean_trips")
 
 
+QA_SCHEMA = T.StructType(
+    [T.StructField("month", T.StringType()), T.StructField("total_rows", T.LongType())]
+    + [T.StructField(f"{r}_fail_pct", T.DoubleType()) for r in RULE_NAMES]
+    + [T.StructField("total_dropped_count", T.LongType()), T.StructField("total_dropped_pct", T.DoubleType())]
+)
+
+_MONTH_TEXT = re.compile(r"^[0-9]{4}-[0-9]{2}$")
+
+
+def _year_months(year: int) -> list[str]:
+    return [f"{int(year):04d}-{m:02d}" for m in range(1, 13)]
+
+
+def clean_month_rerun(
+    spark: SparkSession,
+    data_dir: str,
+    months: list[str] | None = None,
+    clean_dir: str | None = None,
+    report_path: str | None = None,
+    year: int = DEFAULT_YEAR,
+) -> DataFrame:
+    """Re-clean the listed months and replace only them in the clean table and its QA report.
+
+    ``clean_dir`` is a table written by ``clean_monthly_trips`` (its QA
+    report defaults to the ``qa_summary`` beside it).  Without one, the
+    whole year is cleaned first into a fresh run folder.  ``months``
+    defaults to every month of ``year``.
+
+    Each listed month is replaced with one static-partition
+    ``INSERT OVERWRITE``: its old files go and its new clean rows (possibly
+    none) are committed through Spark's output committer.  Other months are
+    never touched, so a second run with the same list changes nothing and a
+    run stopped part-way can simply be started again.  Returns the whole
+    clean table afterwards.
+    """
+    months = sorted(set(months or _year_months(year)))
+    for m in months:
+        if not _MONTH_TEXT.match(m):
+            raise ValueError(f"month must look like yyyy-MM, got {m!r}")
+    if clean_dir is None:
+        out_dir = run_dir(spark, "clean")
+        clean_monthly_trips(spark, data_dir, year, out_dir)
+        clean_dir, report_path = f"{out_dir}/clean_trips", report_path or f"{out_dir}/qa_summary"
+    report_path = report_path or f"{clean_dir.rstrip('/').rsplit('/', 1)[0]}/qa_summary"
+
+    flagged = distinct_flagged(month_raw_trips(spark, data_dir, months)).persist(StorageLevel.MEMORY_AND_DISK)
+    suffix = uuid.uuid4().hex[:12]
+    table, view = f"fareline_clean_{suffix}", f"fareline_rerun_{suffix}"
+    data_cols = [c for c in CLEAN_COLUMNS if c != "source_month"]
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in CLEAN_SCHEMA.fields if f.name != "source_month")
+    try:
+        clean_rows(flagged).createOrReplaceTempView(view)
+        spark.sql(
+            f"CREATE TABLE {table} ({ddl}, source_month string) USING parquet "
+            f"PARTITIONED BY (source_month) LOCATION '{clean_dir}'"
+        )
+        select = ", ".join(f"`{c}`" for c in data_cols)
+        for m in months:
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {table} PARTITION (source_month = '{m}') "
+                f"SELECT {select} FROM {view} WHERE source_month = '{m}'"
+            )
+        fresh = qa_summary(flagged)
+        try:
+            old = spark.read.schema(QA_SCHEMA).option("header", True).csv(report_path)
+            kept = cut_lineage(old.where(~F.col("month").isin(months)))
+            report = kept.unionByName(fresh)
+        except AnalysisException:
+            report = fresh
+        write_report_csv(report, report_path, order_by=["month"])
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.dropTempView(view)
+        flagged.unpersist()
+    return read_clean_table(spark, clean_dir)
+
+
 def strict_month_audit(spark: SparkSession, data_dir: str, month: str = "2019-01") -> DataFrame:
     """One raw month under the strict profile: failures per rule and overall.
 
@@ -227,6 +308,7 @@ def zone_lookup_current(spark: SparkSession, data_dir: str) -> DataFrame:
 __all__ = [
     "CLEAN_SCHEMA",
     "TRIP_COLUMNS",
+    "clean_month_rerun",
     "clean_monthly_trips",
     "earliest_trips_preview",
     "flagged_trips",

@@ -63,18 +63,12 @@ def duck_query(data_dir: str, sql: str):
     return con.execute(sql).df()
 
 
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    if hasattr(v, "to_pydatetime"):
-        return v.to_pydatetime()
-    return v
+def _is_missing(v) -> bool:
+    import pandas as pd
+
+    if v is None or v is pd.NA or v is pd.NaT:
+        return True
+    return isinstance(v, float) and math.isnan(v)
 
 
 def frames_match(spark_df, duck_pdf, rel: float = 1e-9, abs_tol: float = 1e-9) -> None:
@@ -91,7 +85,7 @@ def frames_match(spark_df, duck_pdf, rel: float = 1e-9, abs_tol: float = 1e-9) -
     def key(row):
         out = []
         for v in row:
-            if v is None or (isinstance(v, float) and math.isnan(v)):
+            if _is_missing(v):
                 out.append((0, ""))
             elif isinstance(v, float):
                 out.append((1, round(v, 4)))
@@ -108,8 +102,6 @@ def frames_match(spark_df, duck_pdf, rel: float = 1e-9, abs_tol: float = 1e-9) -
             for v in r:
                 if isinstance(v, pd.Timestamp):
                     v = v.to_pydatetime()
-                if isinstance(v, datetime.datetime) and v.time() == datetime.time(0) and False:
-                    v = v.date()
                 if v is pd.NaT:
                     v = None
                 if hasattr(v, "item") and not isinstance(v, (list, tuple)):
@@ -128,8 +120,8 @@ def frames_match(spark_df, duck_pdf, rel: float = 1e-9, abs_tol: float = 1e-9) -
                 a = a.date()
             if isinstance(b, datetime.datetime) and isinstance(a, datetime.date) and not isinstance(a, datetime.datetime):
                 b = b.date()
-            a_missing = a is None or (isinstance(a, float) and math.isnan(a))
-            b_missing = b is None or (isinstance(b, float) and math.isnan(b))
+            a_missing = _is_missing(a)
+            b_missing = _is_missing(b)
             if a_missing or b_missing:
                 assert a_missing and b_missing, (col, a, b, lr, rr)
             elif isinstance(a, float) or isinstance(b, float):

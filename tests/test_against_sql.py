@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import duck_query, frames_match
-from fareline.plans import cleaning, cleaning_sql, kpis, kpis_sql
+from fareline.plans import anomalies, anomalies_sql, cleaning, cleaning_sql, forecasting, forecasting_sql, kpis, kpis_sql
 
 CASES = [
     ("kpi_daily", kpis.kpi_daily, kpis_sql.KPI_DAILY_SQL),
@@ -32,6 +32,20 @@ CASES = [
     ("qa_summary_by_vendor", cleaning.qa_summary_by_vendor, cleaning_sql.QA_SUMMARY_BY_VENDOR_SQL),
     ("zone_lookup_current", cleaning.zone_lookup_current, cleaning_sql.ZONE_LOOKUP_CURRENT_SQL),
     ("table_overview", cleaning.table_overview, cleaning_sql.TABLE_OVERVIEW_SQL),
+    ("clean_monthly_trips", cleaning.clean_monthly_trips, cleaning_sql.CLEAN_MONTHLY_TRIPS_SQL),
+    ("strict_month_audit", cleaning.strict_month_audit, cleaning_sql.STRICT_MONTH_AUDIT_SQL),
+    ("validity_counts", cleaning.validity_counts, cleaning_sql.VALIDITY_COUNTS_SQL),
+    ("null_profile", cleaning.null_profile, cleaning_sql.NULL_PROFILE_SQL),
+    ("seasonal_zscores", anomalies.seasonal_zscores, anomalies_sql.SEASONAL_ZSCORES_SQL),
+    ("hourly_anomaly_labels", anomalies.hourly_anomaly_labels, anomalies_sql.HOURLY_ANOMALY_LABELS_SQL),
+    ("hourly_anomaly_report", anomalies.hourly_anomaly_report, anomalies_sql.HOURLY_ANOMALY_REPORT_SQL),
+    ("zone_hourly_anomalies", anomalies.zone_hourly_anomalies, anomalies_sql.ZONE_HOURLY_ANOMALIES_SQL),
+    ("daily_trip_series_filled", forecasting.daily_trip_series_filled, forecasting_sql.DAILY_TRIP_SERIES_FILLED_SQL),
+    ("zone_daily_series", forecasting.zone_daily_series, forecasting_sql.ZONE_DAILY_SERIES_SQL),
+    ("calendar_feature_matrix", forecasting.calendar_feature_matrix, forecasting_sql.CALENDAR_FEATURE_MATRIX_SQL),
+    ("forecast_baseline", forecasting.forecast_baseline, forecasting_sql.FORECAST_BASELINE_SQL),
+    ("zone_forecast_baseline", forecasting.zone_forecast_baseline, forecasting_sql.ZONE_FORECAST_BASELINE_SQL),
+    ("daily_actual_counts", forecasting.daily_actual_counts, forecasting_sql.DAILY_ACTUAL_COUNTS_SQL),
 ]
 
 
@@ -40,7 +54,25 @@ def test_matches_sql_sf001(spark, sf001, name, job, sql):
     frames_match(job(spark, sf001), duck_query(sf001, sql))
 
 
-ODD_CASES = [c for c in CASES if c[0] in {"kpi_daily", "trip_quality_report", "qa_summary_by_vendor", "kpi_hourly", "zone_lookup_current", "flagged_trips"}]
+ODD_CASES = [
+    c
+    for c in CASES
+    if c[0]
+    in {
+        "kpi_daily",
+        "trip_quality_report",
+        "qa_summary_by_vendor",
+        "kpi_hourly",
+        "zone_lookup_current",
+        "flagged_trips",
+        "strict_month_audit",
+        "null_profile",
+        "seasonal_zscores",
+        "zone_daily_series",
+        "forecast_baseline",
+        "daily_actual_counts",
+    }
+]
 
 
 @pytest.mark.parametrize("name,job,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
