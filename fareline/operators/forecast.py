@@ -124,7 +124,7 @@ def _linear_part(coef: str, intercept: str, cols: dict) -> F.Column:
 
 def fitted_values(features: DataFrame, model: DataFrame, keys: list[str]) -> DataFrame:
     """``target`` and ``fitted`` per training day."""
-    joined = features.join(F.broadcast(model), on=keys, how="inner") if keys else features.withColumns(
+    joined = features.join(model, on=keys, how="inner") if keys else features.withColumns(
         {"intercept": model.select("intercept").scalar(), "coef": model.select("coef").scalar()}
     )
     cols = {n: F.col(n) for n in _NO_LAG}
@@ -154,7 +154,7 @@ def predict_linear(model: DataFrame, filled: DataFrame, keys: list[str], value:
     )
     steps = last.select(*keys, "__last", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("__step"))
     steps = steps.withColumn("Date", F.date_add("__last", F.col("__step")))
-    with_model = steps.join(F.broadcast(model), on=keys, how="inner") if keys else steps.withColumns(
+    with_model = steps.join(model, on=keys, how="inner") if keys else steps.withColumns(
         {"intercept": model.select("intercept").scalar(), "coef": model.select("coef").scalar()}
     )
     cols = calendar_columns(F.col("Date"))

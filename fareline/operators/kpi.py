@@ -12,15 +12,14 @@ merged: measures per (month, key) part first, then sums of additive measures
 and unweighted means of medians, percentiles and means (``kpi_merged``).
 ``exact=True`` computes them directly over all trips of the key instead.
 
-Shares of the year are computed from the (small) KPI table itself and enter
-as scalar subqueries.
+Shares of the year are sums over the (small) KPI table itself.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.columns import DOW_LABELS, label
@@ -162,15 +161,23 @@ def year_totals(kpi_table: DataFrame) -> DataFrame:
 def with_shares(kpi_table: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Add ``trip_pct`` and ``money_pct``: unrounded percent of the year's totals.
 
-    ``totals`` is a one-row frame from ``year_totals``; by default it is
-    taken from ``kpi_table`` itself.  The totals enter as scalar subqueries,
-    evaluated once and shipped to every task as two numbers.
+    By default the totals are sums over ``kpi_table`` itself, taken with a
+    window over the whole table: KPI tables hold one row per day, week, zone
+    or slot (their size follows the calendar and the zone list, not the
+    trips), so this costs one small exchange and no second pass over the
+    trips.  A one-row ``totals`` frame (``year_totals``) may be given
+    instead, e.g. the monthly table's totals for all eight tables.
     """
-    totals = year_totals(kpi_table) if totals is None else totals
-    year_trips = totals.select("__year_trips").scalar()
-    year_money = totals.select("__year_money").scalar()
+    cols = kpi_table.columns
+    if totals is None:
+        everything = Window.partitionBy()
+        year_trips = F.sum("trips").over(everything)
+        year_money = F.sum("total_money").over(everything)
+    else:
+        both = totals.select(F.struct("__year_trips", "__year_money")).scalar()
+        year_trips, year_money = both["__year_trips"], both["__year_money"]
     return kpi_table.select(
-        *kpi_table.columns,
+        *cols,
         (F.try_divide(F.col("trips"), year_trips) * 100.0).alias("trip_pct"),
         (F.try_divide(F.col("total_money"), year_money) * 100.0).alias("money_pct"),
     )

@@ -187,8 +187,14 @@ def distinct_flagged(typed: DataFrame) -> DataFrame:
 
 
 def clean_rows(flagged_distinct: DataFrame) -> DataFrame:
-    """Valid distinct rows, without flags: the clean trip table."""
-    return flagged_distinct.where(F.col("is_valid_trip")).select(*CLEAN_COLUMNS)
+    """Valid distinct rows, without flags: the clean trip table.
+
+    The test is tied to the ``copies`` aggregate so that Catalyst keeps it
+    after the dedup exchange: pushed below, it would be rewritten over the
+    raw columns and re-derive (and re-parse) the measures once per rule.
+    """
+    keep = F.when(F.col("copies") > 0, F.col("is_valid_trip")).otherwise(F.lit(False))
+    return flagged_distinct.where(keep).select(*CLEAN_COLUMNS)
 
 
 def clean(typed: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 All inputs here are KPI tables (days, zones, weekday-hour slots), whose size
 follows the calendar and the zone list rather than the trip count.  The
 Pareto ranking is one ordered window over the zone totals (one row per zone).
+The distribution views first checkpoint their (small) input values, so the
+range and bandwidth statistics do not re-run the pipeline behind them.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareline.sources.files import cut_lineage
 from fareline.sources.zones import with_zone_names
 
 
@@ -24,14 +27,15 @@ def pareto(
 ) -> DataFrame:
     """Rank ``key`` by ``value`` descending (ties by key ascending) with cumulative percent.
 
-    ``counts`` holds one row per key.  ``cumulative_pct`` is the running sum
+    ``counts`` holds one row per key (a zone list), so the ranking and the
+    total run as windows over that small table.  ``cumulative_pct`` is the running sum
     up to the rank over the total of all keys, so it stays relative to all
     keys when ``top_n`` keeps only the first ranks.  With ``zones`` the zone
     name is added as ``zone_name``.
     """
     order = Window.orderBy(F.desc(value), F.asc(key))
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = counts.select(F.sum(value)).scalar()
+    total = F.sum(value).over(Window.partitionBy())
     ranked = counts.select(
         F.row_number().over(order).cast("int").alias("rank"),
         F.col(key),
@@ -88,7 +92,7 @@ def histogram(df: DataFrame, col: str, bins: int = 36) -> DataFrame:
     ones with count 0; density = count / (n * width).
     """
     spark = df.sparkSession
-    vals = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
+    vals = cut_lineage(df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v")))
     stats = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("n"))
     lo0, hi0 = stats.select("lo").scalar(), stats.select("hi").scalar()
     same = lo0 == hi0
@@ -137,7 +141,7 @@ def gaussian_kde(df: DataFrame, col: str, points: int = 200, cut: float = 3.0) -
     values with each other or with a materialised grid is needed.
     """
     spark = df.sparkSession
-    vals = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
+    vals = cut_lineage(df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v")))
     stats = vals.agg(
         F.min("v").alias("lo"),
         F.max("v").alias("hi"),

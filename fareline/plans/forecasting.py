@@ -38,7 +38,9 @@ def trip_series(clean: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _series(spark: SparkSession, data_dir: str, year: int, keys: list[str]) -> DataFrame:
-    return trip_series(clean_trips(spark, data_dir, year), keys)
+    """The daily series, checkpointed: the models read it many times and it is small
+    (days x series), so later stages restart from it rather than from the raw files."""
+    return cut_lineage(trip_series(clean_trips(spark, data_dir, year), keys))
 
 
 def daily_trip_series_filled(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -137,7 +139,7 @@ def daily_demand_forecast(
     ``Historical``) as CSV under ``out_dir``.
     """
     out_dir = out_dir or run_dir(spark, "forecast")
-    series = cut_lineage(_series(spark, data_dir, year, []))
+    series = _series(spark, data_dir, year, [])
     table = forecast_table(series, [])
     write_report_csv(table, f"{out_dir}/forecast_results", order_by=["Date"])
     history = series.select("date", F.col("trips").alias("Historical"))
@@ -167,7 +169,7 @@ def forecast_evaluation(
     metrics table under ``out_dir``; the forecast itself is left intact.
     """
     out_dir = out_dir or run_dir(spark, "evaluation")
-    series = cut_lineage(_series(spark, data_dir, year, []))
+    series = _series(spark, data_dir, year, [])
     joined = cut_lineage(with_actuals(forecast_table(series, []), daily_actual_counts(spark, data_dir), []))
     write_report_csv(joined, f"{out_dir}/forecast_with_actuals", order_by=["Date"])
     metrics = forecast_metrics(joined, MODELS)
