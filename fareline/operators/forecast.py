@@ -3,10 +3,10 @@
 * ``seasonal_naive``: step i repeats value i mod |L| of the last
   min(period, n) days, by position (a join of horizon rows to those days).
 * ``fit_linear`` / ``predict_linear``: least squares with an intercept on
-  calendar indicators and a 7-day lag.  The cross-products of each series
-  are summed by Spark (``groupBy(keys).agg``); only the 22 x 22 solve runs in
-  Python, once per series.  The recursive forecast is a Spark higher-order
-  ``aggregate`` over the horizon's array, carrying the history as state.
+  calendar indicators and a 7-day lag, solved per series with NumPy inside
+  ``groupBy(keys).applyInPandas`` (a series is one row per day).  The
+  recursive forecast is a Spark higher-order ``aggregate`` over the
+  horizon's array, carrying the history as state.
 * ``sarimax``: a seasonal ARIMA per series, fitted with NumPy inside
   ``groupBy(keys).applyInPandas``; each group is one series (its calendar
   length), never the trips behind it.
@@ -56,62 +56,52 @@ def seasonal_naive(series: DataFrame, keys: list[str], value: str, horizon: int
     return out.select(*keys, F.date_add(F.col("__last"), F.col("__i") + 1).alias("Date"), "Baseline")
 
 
-def _cross_product_aggs(cols: list[str]) -> list:
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum("target").alias("s_y"), F.sum(F.col("target") * F.col("target")).alias("s_yy")]
-    for i, a in enumerate(cols):
-        aggs.append(F.sum(a).alias(f"s_{i}"))
-        aggs.append(F.sum(F.col(a) * F.col("target")).alias(f"s_{i}_y"))
-        for j in range(i, len(cols)):
-            aggs.append(F.sum(F.col(a) * F.col(cols[j])).alias(f"s_{i}_{j}"))
-    return aggs
-
-
-def _solve(stats: pd.DataFrame, k: int, rcond: float) -> tuple[float, np.ndarray]:
-    """Minimum-norm least squares from sums, with the intercept handled by centring."""
-    n = float(stats["n"])
-    s = np.array([float(stats[f"s_{i}"]) for i in range(k)])
-    xx = np.empty((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            xx[i, j] = xx[j, i] = float(stats[f"s_{i}_{j}"])
-    xy = np.array([float(stats[f"s_{i}_y"]) for i in range(k)])
-    mean_x, mean_y = s / n, float(stats["s_y"]) / n
-    cov = xx - np.outer(s, s) / n
-    cxy = xy - s * mean_y
-    scale = np.sqrt(np.clip(np.diag(cov), 0.0, None))
-    live = scale > 1e-12 * max(1.0, scale.max(initial=0.0))
-    beta = np.zeros(k)
-    if live.any():
-        sc = scale[live]
-        c = cov[np.ix_(live, live)] / np.outer(sc, sc)
-        b = np.linalg.pinv(c, rcond=rcond, hermitian=True) @ (cxy[live] / sc)
-        beta[live] = b / sc
-    return mean_y - float(mean_x @ beta), beta
-
-
-def fit_linear(features: DataFrame, keys: list[str], rcond: float = 1e-10) -> DataFrame:
+def _spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition rows by series so per-series Python work spreads over all cores.
+
+    An explicit partition count keeps adaptive execution from folding the
+    (small) series data into one task; the later grouping reuses this
+    partitioning, so no second exchange is added.
+    """
+    parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(parts, *keys)
+
+
+def _least_squares(x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray]:
+    """Minimum-norm least squares with an intercept, fitted on centred data."""
+    mean_x, mean_y = x.mean(axis=0), y.mean()
+    beta = np.linalg.lstsq(x - mean_x, y - mean_y, rcond=None)[0]
+    return float(mean_y - mean_x @ beta), beta
+
+
+def fit_linear(features: DataFrame, keys: list[str]) -> DataFrame:
     """Least-squares coefficients per series: ``intercept`` and ``coef`` (in ``FEATURES`` order).
 
+    Each series' training rows (one per day, so bounded by its calendar
+    length) are solved in one task with NumPy; many series run in parallel.
     The design (weekday and month indicators plus an intercept) is rank
     deficient; the minimum-norm solution of the centred problem is returned,
     and fitted values do not depend on that choice.
     """
-    k = len(FEATURES)
-    stats = features.groupBy(*keys).agg(*_cross_product_aggs(FEATURES))
-    key_fields = [f for f in stats.schema.fields if f.name in keys]
+    group = keys or ["__series"]
+    rows = features if keys else features.withColumn("__series", F.lit(0))
+    rows = _spread(rows.select(*group, *FEATURES, "target"), group)
+    key_fields = [f for f in rows.schema.fields if f.name in keys]
     out_schema = T.StructType(
         key_fields
         + [T.StructField("intercept", T.DoubleType()), T.StructField("coef", T.ArrayType(T.DoubleType()))]
     )
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        for _, r in pdf.iterrows():
-            intercept, beta = _solve(r, k, rcond)
-            rows.append([r[c] for c in keys] + [intercept, beta.tolist()])
-        return pd.DataFrame(rows, columns=keys + ["intercept", "coef"])
+        x = pdf[FEATURES].to_numpy(dtype=float)
+        y = pdf["target"].to_numpy(dtype=float)
+        ok = np.isfinite(x).all(axis=1) & np.isfinite(y)
+        intercept, beta = _least_squares(x[ok], y[ok])
+        out = {c: [pdf[c].iloc[0]] for c in keys}
+        out.update(intercept=[intercept], coef=[beta.tolist()])
+        return pd.DataFrame(out)
 
-    return stats.mapInPandas(lambda it: (solve(p) for p in it), schema=out_schema)
+    return rows.groupBy(*group).applyInPandas(solve, schema=out_schema)
 
 
 def _linear_part(coef: str, intercept: str, cols: dict) -> F.Column:
@@ -237,4 +227,4 @@ def sarimax(
             out[c] = pdf[c].iloc[0]
         return out[out_cols]
 
-    return rows.groupBy(*group).applyInPandas(fit, schema=schema)
+    return _spread(rows, group).groupBy(*group).applyInPandas(fit, schema=schema)

@@ -76,13 +76,24 @@ def densify(df: DataFrame, keys: list[str], value: str, date: str = "date") -> D
     """One row per calendar day from each series' first to last date.
 
     Adds ``position`` (days since the series' first date, from 0); the
-    value is NULL on inserted days.  The spine is generated per series and
-    joined back on (keys, date).
+    value is NULL on inserted days.  One aggregate per series gathers its
+    first and last date and a day -> value map (one entry per day with data,
+    so bounded by the calendar, not by trips); the spine is exploded from
+    that row and looked up in the map.  The output stays partitioned by the
+    series keys, which the forward-fill window reuses.
     """
-    bounds = df.groupBy(*keys).agg(F.min(date).alias("__first"), F.max(date).alias("__last"))
-    spine = bounds.select(*keys, "__first", F.explode(F.sequence("__first", "__last")).alias(date))
-    out = spine.join(df.select(*keys, date, value), on=keys + [date], how="left")
-    return out.select(*keys, date, F.datediff(F.col(date), F.col("__first")).cast("int").alias("position"), value)
+    per_series = df.groupBy(*keys).agg(
+        F.min(date).alias("__first"),
+        F.max(date).alias("__last"),
+        F.map_from_entries(F.collect_list(F.struct(F.col(date), F.col(value)))).alias("__values"),
+    )
+    spine = per_series.select(*keys, "__first", "__values", F.explode(F.sequence("__first", "__last")).alias(date))
+    return spine.select(
+        *keys,
+        date,
+        F.datediff(F.col(date), F.col("__first")).cast("int").alias("position"),
+        F.try_element_at(F.col("__values"), F.col(date)).alias(value),
+    )
 
 
 def forward_fill(df: DataFrame, keys: list[str], value: str, out: str, order: str = "position") -> DataFrame:

@@ -8,6 +8,8 @@ read and deduplicated once for the eight groupings.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,30 +128,36 @@ def kpi_build(
     Writes CSV tables ``kpi_hourly``, ``kpi_daily``, ``kpi_weekly``,
     ``kpi_monthly``, ``kpi_monthly_pickup``, ``kpi_monthly_dropoff``,
     ``kpi_monthly_payment_type`` and ``kpi_hourly_timeseries`` under
-    ``out_dir``.  Shares use the monthly table's totals.  Raises when the
-    year has no clean trips.
+    ``out_dir``.  Shares use the monthly table's totals.  The narrow keyed
+    projection of the clean trips is persisted once; the eight aggregations
+    are then submitted as concurrent Spark jobs, since each is small next to
+    the cluster.  Raises when the year has no clean trips.
     """
     out_dir = out_dir or run_dir(spark, "kpi")
     trips = keyed_clean_trips(spark, data_dir, year).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if trips.count() == 0:
+            raise ValueError(f"no clean trips in {year}; nothing to aggregate")
         monthly_raw = kpi(trips, ["month"])
         totals = year_totals(monthly_raw)
         monthly = with_shares(monthly_raw, totals)
-        write_report_csv(monthly, f"{out_dir}/kpi_monthly", order_by=["month"])
-        written = spark.read.option("header", True).csv(f"{out_dir}/kpi_monthly")
-        if written.limit(1).count() == 0:
-            raise ValueError(f"no clean trips in {year}; run the cleaning job first")
         tables = {
-            "kpi_hourly": hourly_table(trips, totals=totals),
-            "kpi_daily": with_shares(kpi(trips, ["date"]), totals),
-            "kpi_weekly": weekly_table(trips, totals=totals),
-            "kpi_monthly_pickup": monthly_table(trips, "PULocationID", totals=totals),
-            "kpi_monthly_dropoff": monthly_table(trips, "DOLocationID", totals=totals),
-            "kpi_monthly_payment_type": monthly_table(trips, "payment_type", totals=totals),
-            "kpi_hourly_timeseries": hourly_series(trips),
+            "kpi_monthly": (monthly, ["month"]),
+            "kpi_hourly": (hourly_table(trips, totals=totals), ["dow", "hour"]),
+            "kpi_daily": (with_shares(kpi(trips, ["date"]), totals), ["date"]),
+            "kpi_weekly": (weekly_table(trips, totals=totals), ["week_start"]),
+            "kpi_monthly_pickup": (monthly_table(trips, "PULocationID", totals=totals), ["month", "PULocationID"]),
+            "kpi_monthly_dropoff": (monthly_table(trips, "DOLocationID", totals=totals), ["month", "DOLocationID"]),
+            "kpi_monthly_payment_type": (monthly_table(trips, "payment_type", totals=totals), ["month", "payment_type"]),
+            "kpi_hourly_timeseries": (hourly_series(trips), ["date", "hour"]),
         }
-        for name, table in tables.items():
-            write_report_csv(table, f"{out_dir}/{name}")
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            futures = [
+                pool.submit(write_report_csv, table, f"{out_dir}/{name}", order)
+                for name, (table, order) in tables.items()
+            ]
+            for f in futures:
+                f.result()
     finally:
         trips.unpersist()
     return monthly

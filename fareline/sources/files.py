@@ -76,11 +76,12 @@ def read_report_csv(spark: SparkSession, path: str, schema: T.StructType, column
     return df.select(*columns) if columns else df
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return a frame reading it.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder of the shared output folder and read it back.
 
-    Later stages then restart from the checkpoint, not from the raw scan,
-    if an executor is lost.
+    Later stages then restart from storage, not from the raw scan, if an
+    executor is lost.  Unlike an eager ``checkpoint()``, the plan runs once.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

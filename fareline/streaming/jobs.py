@@ -1,6 +1,6 @@
 """Structured Streaming versions of the cleaning, QA-count, hourly-series and actuals jobs.
 
-Trip files are read as file streams (one file per micro-batch), so the jobs
+Trip files are read as file streams (up to 16 files per micro-batch), so the jobs
 keep up as monthly files land.  Every query keeps its progress and state in
 a checkpoint folder under the shared output folder: restarting a stopped
 query neither loses nor repeats rows.  Aggregates keep no watermark, since a
@@ -36,7 +36,7 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
-def parquet_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def parquet_stream(spark: SparkSession, path: str, files_per_batch: int = 16) -> DataFrame:
     """A Parquet table (a folder of files, or one file) as a file stream, schema from storage.
 
     A single file is streamed as its folder filtered to that file name, since
@@ -50,7 +50,7 @@ def parquet_stream(spark: SparkSession, path: str, files_per_batch: int = 1) ->
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def trip_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
+def trip_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 16) -> DataFrame:
     """Both trip layouts as one typed stream."""
     parts = [to_trip_schema(parquet_stream(spark, table_path(data_dir, t), files_per_batch)) for t in TRIP_TABLES]
     return parts[0].unionByName(parts[1])
