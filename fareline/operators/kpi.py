@@ -3,9 +3,10 @@
 One measure set serves every grouping (``kpi``).  Quantiles are exact and
 linearly interpolated by default (Spark's ``percentile``, which keeps a
 value -> count map per group and merges partial maps, so memory follows the
-number of distinct values, not rows).  ``approx=True`` switches the four
-quantiles to ``percentile_approx`` with a bounded sketch per group, for
-groupings whose hot groups hold too many distinct values.
+number of distinct values, not rows).  ``approx=True`` bounds the memory of
+every group: small groups take a nearest-rank value from a bounded list and
+large groups a ``percentile_approx`` sketch, for groupings whose hot groups
+hold too many distinct values.
 
 Weekly and weekday-by-hour tables are built the way the monthly files were
 merged: measures per (month, key) part first, then sums of additive measures
@@ -71,31 +72,45 @@ KPI_INPUT_COLUMNS = [
 ]
 
 
-def _quantiles(c: str, qs: list[float], approx: bool, accuracy: int) -> Column:
-    if approx:
-        return F.percentile_approx(F.col(c), qs, accuracy)
-    return F.percentile(F.col(c), qs)
+def _quantiles(c: str, qs: list[float], approx: bool, accuracy: int, small_limit: int) -> Column:
+    """Quantiles of column ``c`` as an array aggregate.
+
+    Exact: linearly interpolated.  Approximate: a group of at most
+    ``small_limit`` rows takes the value at nearest rank round(q (n - 1))
+    from its sorted values (a bounded list); a larger group takes the
+    sketch's value, whose rank is within 1 + n / accuracy of q (n - 1).
+    Either way the result is a value of the group within 0.01 n ranks.
+    """
+    if not approx:
+        return F.percentile(F.col(c), qs)
+    small = F.col("__group_rows") <= small_limit
+    values = F.array_sort(F.collect_list(F.when(small, F.col(c))))
+    last = F.size(values) - 1
+    nearest = F.array(*[F.element_at(values, F.round(F.lit(q) * last).cast("int") + 1) for q in qs])
+    sketch = F.percentile_approx(F.when(~small, F.col(c)), qs, accuracy)
+    return F.when(F.max("__group_rows") <= small_limit, F.when(F.size(values) > 0, nearest)).otherwise(sketch)
 
 
-def kpi_measures(approx: bool = False, accuracy: int = 10000) -> list[Column]:
+def kpi_measures(approx: bool = False, accuracy: int = 10000, small_limit: int = 10000) -> list[Column]:
     """Aggregate expressions of the twelve KPI measures.
 
     ``trips`` counts rows with a vendor; sums run in double precision; means
     and quantiles skip NULLs.  With ``approx`` each quantile is a value of the
-    group whose rank is within ``n / accuracy`` of the exact rank.
+    group whose rank is within 0.01 n of the exact rank (see ``_quantiles``);
+    the input then needs the per-group row count ``__group_rows``.
     """
-    dur = _quantiles("trip_duration", [0.5, 0.95], approx, accuracy)
+    dur = _quantiles("trip_duration", [0.5, 0.95], approx, accuracy, small_limit)
     return [
         F.count(F.col("VendorID")).alias("trips"),
         dur.alias("__dur_q"),
         F.avg("trip_duration").alias("duration_mean"),
-        _quantiles("avg_speed", [0.5], approx, accuracy)[0].alias("speed_p50"),
+        _quantiles("avg_speed", [0.5], approx, accuracy, small_limit)[0].alias("speed_p50"),
         F.avg("avg_speed").alias("speed_mean"),
         F.sum(F.col("total_amount").cast("double")).alias("total_money"),
         F.avg("passenger_count").alias("passenger_mean"),
         F.sum(F.col("passenger_count").cast("double")).alias("passenger_sum"),
         F.sum("trip_distance").alias("distance_sum"),
-        _quantiles("trip_distance", [0.5], approx, accuracy)[0].alias("distance_p50"),
+        _quantiles("trip_distance", [0.5], approx, accuracy, small_limit)[0].alias("distance_p50"),
         F.avg("trip_distance").alias("distance_mean"),
     ]
 
@@ -107,9 +122,21 @@ def _not_null(keys: list[str]) -> Column | None:
 
 
 def kpi(df: DataFrame, keys: list[str], approx: bool = False, accuracy: int = 10000) -> DataFrame:
-    """Twelve measures per group of ``keys``; rows with a NULL key are left out."""
+    """Twelve measures per group of ``keys``; rows with a NULL key are left out.
+
+    With ``approx``, per-group row counts are taken first (a small table,
+    joined back by key; broadcast when adaptive execution sees it is small)
+    so that small groups are answered exactly from a bounded list while
+    large groups use a fixed-size sketch; no group buffers all its values.
+    """
     cond = _not_null(keys)
     src = df.where(cond) if cond is not None else df
+    if approx:
+        if keys:
+            sizes = src.groupBy(*keys).agg(F.count(F.lit(1)).alias("__group_rows"))
+            src = src.join(sizes, on=keys, how="inner")
+        else:
+            src = src.withColumn("__group_rows", src.select(F.count(F.lit(1))).scalar())
     g = src.groupBy(*keys).agg(*kpi_measures(approx, accuracy))
     return g.select(
         *keys,

@@ -89,10 +89,16 @@ def _between(c: Column, lo, hi) -> Column:
 
 
 def standard_rules() -> list[tuple[str, Column]]:
-    """The thirteen rules of the monthly cleaning job, as (flag name, passes-when)."""
+    """The thirteen rules of the monthly cleaning job, as (flag name, passes-when).
+
+    NaN counts as missing in every comparison, even where typing left it in.
+    """
+    def n(c: str) -> Column:
+        return null_if_nan(F.col(c))
+
     dur = F.col("trip_duration")
-    dist = null_if_nan(F.col("trip_distance"))
-    total = F.col("total_amount")
+    dist = n("trip_distance")
+    total = n("total_amount")
     start, end = _month_bounds()
     pickup = F.col(PICKUP)
     charges = ["fare_amount", "extra", "mta_tax", "improvement_surcharge", "tolls_amount", "congestion_surcharge", "airport_fee"]
@@ -101,11 +107,11 @@ def standard_rules() -> list[tuple[str, Column]]:
         ("qa_timedate", (pickup >= start) & (pickup < end)),
         ("qa_duration", (dur > 0) & (dur < 600)),
         ("qa_distance", (dist > 0) | ((dist == 0) & (total > 0))),
-        ("qa_speed", _between(F.col("avg_speed"), 0, 70)),
-        ("qa_payment_type", _between(F.col("payment_type"), 0, 4)),
+        ("qa_speed", _between(n("avg_speed"), 0, 70)),
+        ("qa_payment_type", _between(n("payment_type"), 0, 4)),
         ("qa_total_amount", (total > 0) & (total < 1000)),
-        ("qa_tip_amount", (F.col("tip_amount") >= 0) & (F.col("tip_amount") <= total)),
-        ("qa_non_neg_amount", reduce(lambda a, b: a & b, [F.col(c) >= 0 for c in charges])),
+        ("qa_tip_amount", (n("tip_amount") >= 0) & (n("tip_amount") <= total)),
+        ("qa_non_neg_amount", reduce(lambda a, b: a & b, [n(c) >= 0 for c in charges])),
         (
             "qa_locationID",
             (F.col("PULocationID") > 0)
@@ -113,9 +119,9 @@ def standard_rules() -> list[tuple[str, Column]]:
             & (F.col("DOLocationID") > 0)
             & (F.col("DOLocationID") <= 265),
         ),
-        ("qa_ratecodeID", (F.col("RatecodeID") > 0) & (F.col("RatecodeID") <= 6)),
-        ("qa_vendorID", F.col("VendorID").isin(VALID_VENDORS)),
-        ("qa_passenger_count", _between(F.col("passenger_count"), 0, 9)),
+        ("qa_ratecodeID", (n("RatecodeID") > 0) & (n("RatecodeID") <= 6)),
+        ("qa_vendorID", n("VendorID").isin(VALID_VENDORS)),
+        ("qa_passenger_count", _between(n("passenger_count"), 0, 9)),
     ]
 
 
