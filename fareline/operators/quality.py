@@ -235,6 +235,29 @@ def qa_summary(flagged_distinct: DataFrame, by: list[str] | None = None) -> Data
     return g.select(*out).withColumnRenamed("source_month", "month")
 
 
+def lineage_counts(flagged_distinct: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Where every raw row went, per group (default: file month), as whole counts.
+
+    Input is ``distinct_flagged`` output.  ``raw_rows`` splits into
+    ``invalid_rows`` (rows failing at least one rule, every copy counted),
+    ``repeat_rows_removed`` (extra copies of valid rows) and ``clean_rows``
+    (distinct valid rows, the rows written to the clean table), so the three
+    add up to ``raw_rows``.  ``<rule>_fail_rows`` counts rows failing each
+    rule; rules overlap, so these may add up to more than ``invalid_rows``.
+    """
+    by = by or ["source_month"]
+    copies = F.col("copies")
+    valid = F.col("is_valid_trip")
+    aggs = [F.sum(copies).cast("bigint").alias("raw_rows")]
+    aggs += [F.sum(F.when(~F.col(r), copies).otherwise(F.lit(0))).cast("bigint").alias(f"{r}_fail_rows") for r in RULE_NAMES]
+    aggs += [
+        F.sum(F.when(valid, F.lit(0)).otherwise(copies)).cast("bigint").alias("invalid_rows"),
+        F.sum(F.when(valid, copies - 1).otherwise(F.lit(0))).cast("bigint").alias("repeat_rows_removed"),
+        F.count_if(valid).alias("clean_rows"),
+    ]
+    return flagged_distinct.groupBy(*by).agg(*aggs).withColumnRenamed("source_month", "month")
+
+
 def failure_counts(flagged: DataFrame, by: list[str], with_pct: bool = False) -> DataFrame:
     """Rows, failures per rule and invalid rows per group, repeats counted each time.
 

@@ -23,6 +23,7 @@ from fareline.operators.quality import (
     distinct_flagged,
     failure_counts,
     flag_trips,
+    lineage_counts,
     missing_counts,
     original_measures,
     qa_summary,
@@ -70,6 +71,24 @@ def trip_quality_report(
     return report
 
 
+def clean_trip_lineage_report(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, report_path: str | None = None
+) -> DataFrame:
+    """Per file month: raw rows, rows failing each rule, invalid rows, repeats removed, clean rows.
+
+    The counts reconcile exactly (raw = invalid + repeats removed + clean),
+    and ``clean_rows`` equals the month's row count in the table
+    ``clean_monthly_trips`` writes.  It comes from the same single grouping
+    of raw rows as the clean table, so it costs one shuffle.  Also writes
+    the table as one CSV with a header to ``report_path`` (default: a fresh
+    run folder).
+    """
+    report = lineage_counts(distinct_flagged(year_raw_trips(spark, data_dir, year)))
+    path = report_path or f"{run_dir(spark, 'lineage')}/clean_trip_lineage"
+    write_report_csv(report, path, order_by=["month"])
+    return report
+
+
 def qa_summary_by_vendor(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """As the quality report, per file month and meter vendor (NULL vendor is its own group).
 

@@ -187,6 +187,24 @@ TRIP_QUALITY_REPORT_SQL = _qa_summary_sql(["source_month"])
 # The same per file month and meter vendor.
 QA_SUMMARY_BY_VENDOR_SQL = _qa_summary_sql(["source_month", "VendorID"])
 
+
+def _lineage_sql() -> str:
+    fails = ",\n".join(f"sum(CASE WHEN {r} THEN 0 ELSE copies END)::BIGINT AS {r}_fail_rows" for r in _RULES)
+    return (
+        clean_trips_cte()
+        + f"""
+SELECT source_month AS month, sum(copies)::BIGINT AS raw_rows, {fails},
+       sum(CASE WHEN is_valid_trip THEN 0 ELSE copies END)::BIGINT AS invalid_rows,
+       sum(CASE WHEN is_valid_trip THEN copies - 1 ELSE 0 END)::BIGINT AS repeat_rows_removed,
+       count(*) FILTER (WHERE is_valid_trip) AS clean_rows
+FROM distinct_flagged GROUP BY source_month
+"""
+    )
+
+
+# Per file month of 2019: raw rows, failures per rule, invalid rows, repeats removed and clean rows.
+CLEAN_TRIP_LINEAGE_REPORT_SQL = _lineage_sql()
+
 # One current row per zone ID: the last stored entry wins.
 ZONE_LOOKUP_CURRENT_SQL = """
 SELECT LocationID, Borough, Zone, service_zone FROM (

@@ -18,6 +18,7 @@ from fareline.sources.files import cut_lineage, run_dir, write_report_csv
 
 HORIZON = 60
 MODELS = ["Baseline", "Linear_Reg", "ARIMA"]
+ZONE_KEYS = ["PULocationID"]
 
 
 def trip_series(clean: DataFrame, keys: list[str]) -> DataFrame:
@@ -50,7 +51,7 @@ def daily_trip_series_filled(spark: SparkSession, data_dir: str, year: int = DEF
 
 def zone_daily_series(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Daily trips per pickup zone on each zone's gap-free calendar."""
-    return _series(spark, data_dir, year, ["PULocationID"])
+    return _series(spark, data_dir, year, ZONE_KEYS)
 
 
 def calendar_feature_matrix(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -79,7 +80,7 @@ def forecast_baseline(spark: SparkSession, data_dir: str, year: int = DEFAULT_YE
 
 def zone_forecast_baseline(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Seasonal-naive 60-day forecast for every pickup zone."""
-    keys = ["PULocationID"]
+    keys = ZONE_KEYS
     return _baseline(_series(spark, data_dir, year, keys), keys)
 
 
@@ -100,12 +101,15 @@ def zone_forecast_linear(
     spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, min_days: int = 14
 ) -> DataFrame:
     """Recursive linear 60-day forecast fitted separately for every pickup zone with ``min_days`` days."""
-    keys = ["PULocationID"]
-    series = _series(spark, data_dir, year, keys)
-    long_enough = series.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= min_days)
-    series = series.join(long_enough.select(*keys), on=keys, how="left_semi")
-    _, model = _linear(series, keys)
-    return predict_linear(model, series, keys, "trips", HORIZON)
+    return _zone_linear(_series(spark, data_dir, year, ZONE_KEYS), min_days)
+
+
+def _zone_linear(series: DataFrame, min_days: int = 14) -> DataFrame:
+    """Per-zone recursive linear forecasts for zones whose series has ``min_days`` days."""
+    long_enough = series.groupBy(*ZONE_KEYS).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= min_days)
+    series = series.join(long_enough.select(*ZONE_KEYS), on=ZONE_KEYS, how="left_semi")
+    _, model = _linear(series, ZONE_KEYS)
+    return predict_linear(model, series, ZONE_KEYS, "trips", HORIZON)
 
 
 def forecast_sarimax(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -115,7 +119,7 @@ def forecast_sarimax(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEA
 
 def zone_forecast_sarimax(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Seasonal ARIMA fitted per pickup zone, with a fit status per zone."""
-    keys = ["PULocationID"]
+    keys = ZONE_KEYS
     return sarimax(_series(spark, data_dir, year, keys), keys, "trips", HORIZON)
 
 
@@ -179,14 +183,26 @@ def forecast_evaluation(
 
 def zone_forecast_metrics(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Per-zone scores of the baseline and linear forecasts against each zone's holdout counts."""
-    keys = ["PULocationID"]
-    base = zone_forecast_baseline(spark, data_dir, year)
-    lin = zone_forecast_linear(spark, data_dir, year)
-    table = base.join(lin, on=keys + ["Date"], how="full")
+    keys = ZONE_KEYS
+    series = _series(spark, data_dir, year, keys)
+    table = _baseline(series, keys).join(_zone_linear(series), on=keys + ["Date"], how="full")
     actuals = daily_actuals(raw_trips(spark, data_dir), holdout_months(), keys)
     return forecast_metrics(with_actuals(table, actuals, keys), ["Baseline", "Linear_Reg"], keys)
 
 
+def zone_forecast_evaluation_sarimax(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Per-zone RMSE, MAE and MAPE of the seasonal ARIMA forecasts against each zone's holdout counts.
+
+    Scored like ``zone_forecast_metrics``: forecasts and actual raw daily
+    counts are joined on (zone, date), dates with no forecast (a zone whose
+    fit failed) are skipped, and zones with no scored date have no row.
+    """
+    keys = ZONE_KEYS
+    arima = sarimax(_series(spark, data_dir, year, keys), keys, "trips", HORIZON).select(*keys, "Date", "ARIMA")
+    actuals = daily_actuals(raw_trips(spark, data_dir), holdout_months(), keys)
+    return forecast_metrics(with_actuals(arima, actuals, keys), ["ARIMA"], keys)
+
+
 def forecast_timeline(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, history_days: int = 30) -> DataFrame:
     """One long table for a timeline chart: the last 30 filled days, each forecast and the actuals."""
     series = _series(spark, data_dir, year, [])

@@ -30,6 +30,7 @@ CASES = [
     ("unified_raw_trips", cleaning.unified_raw_trips, cleaning_sql.UNIFIED_RAW_TRIPS_SQL),
     ("trip_quality_report", cleaning.trip_quality_report, cleaning_sql.TRIP_QUALITY_REPORT_SQL),
     ("qa_summary_by_vendor", cleaning.qa_summary_by_vendor, cleaning_sql.QA_SUMMARY_BY_VENDOR_SQL),
+    ("clean_trip_lineage_report", cleaning.clean_trip_lineage_report, cleaning_sql.CLEAN_TRIP_LINEAGE_REPORT_SQL),
     ("zone_lookup_current", cleaning.zone_lookup_current, cleaning_sql.ZONE_LOOKUP_CURRENT_SQL),
     ("table_overview", cleaning.table_overview, cleaning_sql.TABLE_OVERVIEW_SQL),
     ("clean_monthly_trips", cleaning.clean_monthly_trips, cleaning_sql.CLEAN_MONTHLY_TRIPS_SQL),
@@ -62,6 +63,7 @@ ODD_CASES = [
         "kpi_daily",
         "trip_quality_report",
         "qa_summary_by_vendor",
+        "clean_trip_lineage_report",
         "kpi_hourly",
         "zone_lookup_current",
         "flagged_trips",

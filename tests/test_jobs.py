@@ -116,3 +116,42 @@ def test_forecast_evaluation_rows(spark, sf001):
     metrics = {r.model: r for r in forecast_evaluation(spark, sf001).collect()}
     assert set(metrics) == {"Baseline", "Linear_Reg", "ARIMA"}
     assert all(r.n_scored == 60 and r.RMSE >= r.MAE >= 0 for r in metrics.values())
+
+
+def test_lineage_reconciles_with_clean_table(spark, odd, tmp_path):
+    report = cleaning.clean_trip_lineage_report(spark, odd, report_path=str(tmp_path / "lineage")).collect()
+    assert report
+    for r in report:
+        assert r.raw_rows == r.invalid_rows + r.repeat_rows_removed + r.clean_rows
+        assert max(getattr(r, f"{rule}_fail_rows") for rule in cleaning.RULE_NAMES) <= r.invalid_rows
+    written = cleaning.clean_monthly_trips(spark, odd, out_dir=str(tmp_path / "clean"))
+    per_month = {r.source_month: r["count"] for r in written.groupBy("source_month").count().collect()}
+    assert {r.month: r.clean_rows for r in report if r.clean_rows} == per_month
+
+
+def test_zone_arima_scores_match_brute_force(spark, sf001):
+    import numpy as np
+
+    from fareline.plans.forecasting import daily_actual_counts, zone_forecast_evaluation_sarimax, zone_forecast_sarimax
+    from fareline.operators.evaluate import daily_actuals
+    from fareline.plans.tables import holdout_months, raw_trips
+
+    got = {r.PULocationID: r for r in zone_forecast_evaluation_sarimax(spark, sf001).collect()}
+    assert got and all(r.model == "ARIMA" for r in got.values())
+    fc = zone_forecast_sarimax(spark, sf001).toPandas()
+    actual = daily_actuals(raw_trips(spark, sf001), holdout_months(), ["PULocationID"]).toPandas()
+    assert actual["Real_Data"].sum() == daily_actual_counts(spark, sf001).toPandas()["Real_Data"].sum()
+    joined = fc.merge(actual, on=["PULocationID", "Date"]).dropna(subset=["ARIMA"])
+    assert set(got) == set(joined["PULocationID"])
+    for zone, g in joined.groupby("PULocationID"):
+        err = g["ARIMA"].to_numpy(float) - g["Real_Data"].to_numpy(float)
+        y = g["Real_Data"].to_numpy(float)
+        r = got[zone]
+        assert r.n_scored == len(g)
+        assert r.RMSE == pytest.approx(np.sqrt(np.mean(err**2)), rel=1e-9)
+        assert r.MAE == pytest.approx(np.mean(np.abs(err)), rel=1e-9)
+        nz = y != 0
+        if nz.any():
+            assert r.MAPE == pytest.approx(np.mean(np.abs(err[nz] / y[nz])) * 100, rel=1e-9)
+        else:
+            assert r.MAPE is None
