@@ -1,12 +1,11 @@
 """KPI tables over clean trips.
 
 One measure set serves every grouping (``kpi``).  Quantiles are exact and
-linearly interpolated by default (Spark's ``percentile``, which keeps a
-value -> count map per group and merges partial maps, so memory follows the
-number of distinct values, not rows).  ``approx=True`` bounds the memory of
-every group: small groups take a nearest-rank value from a bounded list and
-large groups a ``percentile_approx`` sketch, for groupings whose hot groups
-hold too many distinct values.
+linearly interpolated by default, found by narrowing a sketch's bracket
+(``fareline.operators.quantiles``) so that no task holds a whole group's
+values, however hot the group or continuous the measure.  ``approx=True``
+skips the narrowing passes: small groups take a nearest-rank value from a
+bounded list and large groups a ``percentile_approx`` sketch.
 
 Weekly and weekday-by-hour tables are built the way the monthly files were
 merged: measures per (month, key) part first, then sums of additive measures
@@ -24,6 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.columns import DOW_LABELS, label
+from fareline.operators.quantiles import bracket_aggregates, exact_quantiles, quantile_name
+from fareline.sources.files import cut_lineage
 
 # Measure columns of a KPI table, in output order.
 MEASURES = [
@@ -57,6 +58,15 @@ MERGED_MEASURES = [
 
 _ADDITIVE = {"trips", "total_money", "passenger_sum", "distance_sum"}
 
+# Quantiles of the KPI tables: column -> wanted quantiles, and the measure each one fills.
+QUANTILES = {"trip_duration": [0.5, 0.95], "avg_speed": [0.5], "trip_distance": [0.5]}
+QUANTILE_MEASURES = {
+    "duration_p50": ("trip_duration", 0),
+    "duration_p95": ("trip_duration", 1),
+    "speed_p50": ("avg_speed", 0),
+    "distance_p50": ("trip_distance", 0),
+}
+
 # Columns of clean trips that the KPI tables read.
 KPI_INPUT_COLUMNS = [
     "VendorID",
@@ -91,28 +101,38 @@ def _quantiles(c: str, qs: list[float], approx: bool, accuracy: int, small_limit
     return F.when(F.max("__group_rows") <= small_limit, F.when(F.size(values) > 0, nearest)).otherwise(sketch)
 
 
-def kpi_measures(approx: bool = False, accuracy: int = 10000, small_limit: int = 10000) -> list[Column]:
+def kpi_measures(
+    approx: bool = False, accuracy: int = 10000, small_limit: int = 10000, with_quantiles: bool = True
+) -> list[Column]:
     """Aggregate expressions of the twelve KPI measures.
 
     ``trips`` counts rows with a vendor; sums run in double precision; means
     and quantiles skip NULLs.  With ``approx`` each quantile is a value of the
     group whose rank is within 0.01 n of the exact rank (see ``_quantiles``);
-    the input then needs the per-group row count ``__group_rows``.
+    the input then needs the per-group row count ``__group_rows``.  Without
+    ``with_quantiles`` the four quantile measures are left out (exact ones
+    come from ``exact_quantiles``).
     """
-    dur = _quantiles("trip_duration", [0.5, 0.95], approx, accuracy, small_limit)
-    return [
+    def q(c: str, qs: list[float]) -> Column:
+        return _quantiles(c, qs, approx, accuracy, small_limit)
+
+    out = [
         F.count(F.col("VendorID")).alias("trips"),
-        dur.alias("__dur_q"),
         F.avg("trip_duration").alias("duration_mean"),
-        _quantiles("avg_speed", [0.5], approx, accuracy, small_limit)[0].alias("speed_p50"),
         F.avg("avg_speed").alias("speed_mean"),
         F.sum(F.col("total_amount").cast("double")).alias("total_money"),
         F.avg("passenger_count").alias("passenger_mean"),
         F.sum(F.col("passenger_count").cast("double")).alias("passenger_sum"),
         F.sum("trip_distance").alias("distance_sum"),
-        _quantiles("trip_distance", [0.5], approx, accuracy, small_limit)[0].alias("distance_p50"),
         F.avg("trip_distance").alias("distance_mean"),
     ]
+    if with_quantiles:
+        out += [
+            q("trip_duration", [0.5, 0.95]).alias("__dur_q"),
+            q("avg_speed", [0.5])[0].alias("speed_p50"),
+            q("trip_distance", [0.5])[0].alias("distance_p50"),
+        ]
+    return out
 
 
 def _not_null(keys: list[str]) -> Column | None:
@@ -121,30 +141,48 @@ def _not_null(keys: list[str]) -> Column | None:
     return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
 
 
-def kpi(df: DataFrame, keys: list[str], approx: bool = False, accuracy: int = 10000) -> DataFrame:
+def kpi(
+    df: DataFrame, keys: list[str], approx: bool = False, accuracy: int = 10000, quantiles: bool = True
+) -> DataFrame:
     """Twelve measures per group of ``keys``; rows with a NULL key are left out.
 
-    With ``approx``, per-group row counts are taken first (a small table,
-    joined back by key; broadcast when adaptive execution sees it is small)
-    so that small groups are answered exactly from a bounded list while
-    large groups use a fixed-size sketch; no group buffers all its values.
+    ``quantiles=False`` leaves out the four quantile measures, and so their
+    extra pass, for callers that read only counts, sums and means.
+
+    Exact quantiles add a pass that narrows each quantile to a sketch's
+    bracket (``exact_quantiles``); it runs when the table is built and
+    writes two small tables (one row per group, and per group and
+    quantile) to the shared output folder.  With ``approx``, per-group row counts are
+    taken first instead (a small table, joined back by key; broadcast when
+    adaptive execution sees it is small) so that small groups are answered
+    exactly from a bounded list while large groups use a fixed-size sketch.
+    Either way no task buffers all the values of a group.
     """
     cond = _not_null(keys)
     src = df.where(cond) if cond is not None else df
+    if not quantiles:
+        g = src.groupBy(*keys).agg(*kpi_measures(with_quantiles=False))
+        return g.select(*keys, *[m for m in MEASURES if m not in QUANTILE_MEASURES])
     if approx:
         if keys:
             sizes = src.groupBy(*keys).agg(F.count(F.lit(1)).alias("__group_rows"))
             src = src.join(sizes, on=keys, how="inner")
         else:
             src = src.withColumn("__group_rows", src.select(F.count(F.lit(1))).scalar())
-    g = src.groupBy(*keys).agg(*kpi_measures(approx, accuracy))
-    return g.select(
-        *keys,
-        "trips",
-        F.col("__dur_q")[0].alias("duration_p50"),
-        F.col("__dur_q")[1].alias("duration_p95"),
-        *MEASURES[3:],
+        g = src.groupBy(*keys).agg(*kpi_measures(approx, accuracy))
+        dur = {"duration_p50": F.col("__dur_q")[0], "duration_p95": F.col("__dur_q")[1]}
+        return g.select(*keys, *[dur[m].alias(m) if m in dur else F.col(m) for m in MEASURES])
+    by = keys or ["__all"]
+    if not keys:
+        src = src.withColumn("__all", F.lit(0))
+    # Written once: the measures and the brackets are then read by the narrowing and the final join.
+    g = cut_lineage(
+        src.groupBy(*by).agg(*kpi_measures(with_quantiles=False), *bracket_aggregates(QUANTILES, accuracy)),
+        "kpi-groups",
     )
+    qt = exact_quantiles(src, by, g, QUANTILES)
+    quantiles = {m: F.col(quantile_name(c, i)).alias(m) for m, (c, i) in QUANTILE_MEASURES.items()}
+    return g.join(qt, on=by, how="left").select(*keys, *[quantiles.get(m, F.col(m)) for m in MEASURES])
 
 
 def kpi_merged(
@@ -154,21 +192,20 @@ def kpi_merged(
     exact: bool = False,
     approx: bool = False,
     accuracy: int = 10000,
+    quantiles: bool = True,
 ) -> DataFrame:
     """Ten measures per ``keys``, merged from parts as monthly files were.
 
     Default: measures per (``part``, keys) first, then sums of trips, money,
     passengers and distance, and unweighted means of the parts' medians,
     percentiles and means.  ``exact=True`` aggregates all trips of each key
-    at once.
+    at once.  ``quantiles=False`` leaves out the quantile measures.
     """
+    wanted = [m for m in MERGED_MEASURES if quantiles or m not in QUANTILE_MEASURES]
     if exact:
-        return kpi(df, keys, approx, accuracy).select(*keys, *MERGED_MEASURES)
-    parts = kpi(df, [part] + keys, approx, accuracy)
-    aggs = [
-        (F.sum(m) if m in _ADDITIVE else F.avg(m)).alias(m)
-        for m in MERGED_MEASURES
-    ]
+        return kpi(df, keys, approx, accuracy, quantiles).select(*keys, *wanted)
+    parts = kpi(df, [part] + keys, approx, accuracy, quantiles)
+    aggs = [(F.sum(m) if m in _ADDITIVE else F.avg(m)).alias(m) for m in wanted]
     return parts.groupBy(*keys).agg(*aggs)
 
 

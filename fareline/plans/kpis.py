@@ -26,7 +26,7 @@ from fareline.operators.kpi import (
 )
 from fareline.operators.views import gaussian_kde, histogram, labelled_pivot, pareto, week_matrix
 from fareline.plans.tables import DEFAULT_YEAR, clean_trips, zones
-from fareline.sources.files import run_dir, write_report_csv
+from fareline.sources.files import cut_lineage, run_dir, write_report_csv
 
 # Output column names of the revenue pivot, per payment type code.
 PAYMENT_COLUMNS = {0.0: "unknown", 1.0: "credit_card", 2.0: "cash", 3.0: "no_charge", 4.0: "dispute"}
@@ -37,6 +37,17 @@ def keyed_clean_trips(spark: SparkSession, data_dir: str, year: int = DEFAULT_YE
     return calendar_keys(clean_trips(spark, data_dir, year).select(*KPI_INPUT_COLUMNS))
 
 
+def kpi_input(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """``keyed_clean_trips`` written once as a narrow table and read back.
+
+    Exact quantiles read their input more than once (the measures with a
+    sketch's brackets, then the narrowing pass); reading a written table
+    keeps the raw files from being cleaned again for each pass and lets a
+    lost executor restart from storage.
+    """
+    return cut_lineage(keyed_clean_trips(spark, data_dir, year), "kpi-input")
+
+
 def daily_table(trips: DataFrame, approx: bool = False) -> DataFrame:
     return with_shares(kpi(trips, ["date"], approx=approx))
 
@@ -57,62 +68,62 @@ def hourly_table(trips: DataFrame, exact: bool = False, totals=None) -> DataFram
 
 def kpi_daily(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Twelve trip measures per pickup date, with shares of the year."""
-    return daily_table(keyed_clean_trips(spark, data_dir, year))
+    return daily_table(kpi_input(spark, data_dir, year))
 
 
 def approx_kpi_daily(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """``kpi_daily`` with sketch-based quantiles (rank error at most n/10000 per group)."""
-    return daily_table(keyed_clean_trips(spark, data_dir, year), approx=True)
+    return daily_table(kpi_input(spark, data_dir, year), approx=True)
 
 
 def kpi_daily_by_vendor(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Twelve trip measures per pickup date and meter vendor, shares of the whole year."""
-    return with_shares(kpi(keyed_clean_trips(spark, data_dir, year), ["date", "VendorID"]))
+    return with_shares(kpi(kpi_input(spark, data_dir, year), ["date", "VendorID"]))
 
 
 def kpi_monthly(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Twelve trip measures per pickup month, with shares of the year."""
-    return monthly_table(keyed_clean_trips(spark, data_dir, year))
+    return monthly_table(kpi_input(spark, data_dir, year))
 
 
 def kpi_monthly_pickup(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Twelve trip measures per month and pickup zone, shares of the whole year."""
-    return monthly_table(keyed_clean_trips(spark, data_dir, year), "PULocationID")
+    return monthly_table(kpi_input(spark, data_dir, year), "PULocationID")
 
 
 def approx_kpi_monthly_pickup(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """``kpi_monthly_pickup`` with sketch-based quantiles, for hot zones at full scale."""
-    return monthly_table(keyed_clean_trips(spark, data_dir, year), "PULocationID", approx=True)
+    return monthly_table(kpi_input(spark, data_dir, year), "PULocationID", approx=True)
 
 
 def kpi_monthly_dropoff(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Twelve trip measures per month and dropoff zone, shares of the whole year."""
-    return monthly_table(keyed_clean_trips(spark, data_dir, year), "DOLocationID")
+    return monthly_table(kpi_input(spark, data_dir, year), "DOLocationID")
 
 
 def kpi_monthly_payment_type(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Twelve trip measures per month and payment type, shares of the whole year."""
-    return monthly_table(keyed_clean_trips(spark, data_dir, year), "payment_type")
+    return monthly_table(kpi_input(spark, data_dir, year), "payment_type")
 
 
 def kpi_weekly(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Weekly measures; a week spanning two months averages its two monthly parts."""
-    return weekly_table(keyed_clean_trips(spark, data_dir, year))
+    return weekly_table(kpi_input(spark, data_dir, year))
 
 
 def kpi_weekly_exact(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Weekly measures computed over each week's trips at once."""
-    return weekly_table(keyed_clean_trips(spark, data_dir, year), exact=True)
+    return weekly_table(kpi_input(spark, data_dir, year), exact=True)
 
 
 def kpi_hourly(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Measures per weekday and hour, merged from monthly parts, with the weekday label."""
-    return hourly_table(keyed_clean_trips(spark, data_dir, year))
+    return hourly_table(kpi_input(spark, data_dir, year))
 
 
 def kpi_hourly_exact(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Measures per weekday and hour over all the year's trips in each slot."""
-    return hourly_table(keyed_clean_trips(spark, data_dir, year), exact=True)
+    return hourly_table(kpi_input(spark, data_dir, year), exact=True)
 
 
 def kpi_hourly_timeseries(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -129,8 +140,8 @@ def kpi_build(
     ``kpi_monthly``, ``kpi_monthly_pickup``, ``kpi_monthly_dropoff``,
     ``kpi_monthly_payment_type`` and ``kpi_hourly_timeseries`` under
     ``out_dir``.  Shares use the monthly table's totals.  The narrow keyed
-    projection of the clean trips is persisted once; the eight aggregations
-    are then submitted as concurrent Spark jobs, since each is small next to
+    projection of the clean trips is persisted once; the eight tables are
+    then built and written as concurrent Spark jobs, since each is small next to
     the cluster.  Raises when the year has no clean trips.
     """
     out_dir = out_dir or run_dir(spark, "kpi")
@@ -142,21 +153,26 @@ def kpi_build(
         totals = year_totals(monthly_raw)
         monthly = with_shares(monthly_raw, totals)
         tables = {
-            "kpi_monthly": (monthly, ["month"]),
-            "kpi_hourly": (hourly_table(trips, totals=totals), ["dow", "hour"]),
-            "kpi_daily": (with_shares(kpi(trips, ["date"]), totals), ["date"]),
-            "kpi_weekly": (weekly_table(trips, totals=totals), ["week_start"]),
-            "kpi_monthly_pickup": (monthly_table(trips, "PULocationID", totals=totals), ["month", "PULocationID"]),
-            "kpi_monthly_dropoff": (monthly_table(trips, "DOLocationID", totals=totals), ["month", "DOLocationID"]),
-            "kpi_monthly_payment_type": (monthly_table(trips, "payment_type", totals=totals), ["month", "payment_type"]),
-            "kpi_hourly_timeseries": (hourly_series(trips), ["date", "hour"]),
+            "kpi_monthly": (lambda: monthly, ["month"]),
+            "kpi_hourly": (lambda: hourly_table(trips, totals=totals), ["dow", "hour"]),
+            "kpi_daily": (lambda: with_shares(kpi(trips, ["date"]), totals), ["date"]),
+            "kpi_weekly": (lambda: weekly_table(trips, totals=totals), ["week_start"]),
+            "kpi_monthly_pickup": (lambda: monthly_table(trips, "PULocationID", totals=totals), ["month", "PULocationID"]),
+            "kpi_monthly_dropoff": (lambda: monthly_table(trips, "DOLocationID", totals=totals), ["month", "DOLocationID"]),
+            "kpi_monthly_payment_type": (
+                lambda: monthly_table(trips, "payment_type", totals=totals),
+                ["month", "payment_type"],
+            ),
+            "kpi_hourly_timeseries": (lambda: hourly_series(trips), ["date", "hour"]),
         }
+
+        def build_and_write(name: str) -> None:
+            build, order = tables[name]
+            write_report_csv(build(), f"{out_dir}/{name}", order)
+
+        # Building a table with exact quantiles runs Spark jobs itself, so building happens in the pool too.
         with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-            futures = [
-                pool.submit(write_report_csv, table, f"{out_dir}/{name}", order)
-                for name, (table, order) in tables.items()
-            ]
-            for f in futures:
+            for f in [pool.submit(build_and_write, name) for name in tables]:
                 f.result()
     finally:
         trips.unpersist()
@@ -168,7 +184,7 @@ def kpi_build(
 
 def daily_revenue_volume(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Daily trips beside daily revenue, for the revenue-versus-volume trend."""
-    daily = kpi(keyed_clean_trips(spark, data_dir, year), ["date"])
+    daily = kpi(keyed_clean_trips(spark, data_dir, year), ["date"], quantiles=False)
     return daily.select("date", "trips", F.col("total_money").alias("revenue"))
 
 
@@ -183,19 +199,19 @@ def payment_revenue_pivot(spark: SparkSession, data_dir: str, year: int = DEFAUL
 
 def speed_by_hour(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Congestion index: the unweighted mean of the weekday slots' mean speed per hour."""
-    hourly = kpi_merged(keyed_clean_trips(spark, data_dir, year), ["dow", "hour"])
+    hourly = kpi_merged(keyed_clean_trips(spark, data_dir, year), ["dow", "hour"], quantiles=False)
     return hourly.groupBy("hour").agg(F.avg("speed_mean").alias("speed_mean"))
 
 
 def revenue_per_trip_matrix(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Revenue per trip as a weekday-by-hour matrix, Monday first."""
-    hourly = with_day_label(kpi_merged(keyed_clean_trips(spark, data_dir, year), ["dow", "hour"]))
+    hourly = with_day_label(kpi_merged(keyed_clean_trips(spark, data_dir, year), ["dow", "hour"], quantiles=False))
     return week_matrix(hourly, F.try_divide(F.col("total_money"), F.col("trips")))
 
 
 def trips_matrix(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Trip counts as a weekday-by-hour matrix, Monday first."""
-    hourly = with_day_label(kpi_merged(keyed_clean_trips(spark, data_dir, year), ["dow", "hour"]))
+    hourly = with_day_label(kpi_merged(keyed_clean_trips(spark, data_dir, year), ["dow", "hour"], quantiles=False))
     return week_matrix(hourly, "trips", out_type="bigint")
 
 
@@ -216,7 +232,7 @@ def distance_mean_kde(spark: SparkSession, data_dir: str, year: int = DEFAULT_YE
 
 def weekly_duration_band(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Weekly median and 95th percentile duration (month-merged as in ``kpi_weekly``)."""
-    weekly = kpi_merged(keyed_clean_trips(spark, data_dir, year), ["week_start"])
+    weekly = kpi_merged(kpi_input(spark, data_dir, year), ["week_start"])
     return weekly.select("week_start", "duration_p50", "duration_p95").orderBy("week_start")
 
 

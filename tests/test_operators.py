@@ -277,3 +277,72 @@ def test_approx_quantile_rank_error(spark, sf001):
         assert len(ranks) and min(abs(ranks - target)) <= max(0.01 * n, 0.5) + 1e-9
 
 
+
+
+def _numpy_quantile(values, q):
+    vals = np.sort(np.array([v for v in values if v is not None], dtype=float))
+    return None if len(vals) == 0 else float(np.quantile(vals, q))
+
+
+def _quantile_input(spark):
+    rng = np.random.default_rng(7)
+    rows = []
+    for g in range(6):
+        n = [1, 2, 5, 400, 3000, 0][g]
+        for k in range(n):
+            # Ties (rounded values) and NULLs in every group but the tiny ones.
+            v = None if (n > 5 and k % 17 == 0) else float(round(rng.gamma(2.0, 3.0), 1 if g == 3 else 6))
+            rows.append((g, v))
+    rows.append((5, None))
+    return spark.createDataFrame(rows, "g int, v double"), rows
+
+
+def test_exact_quantiles_match_numpy(spark):
+    from fareline.operators.quantiles import bracket_aggregates, exact_quantiles, quantile_name
+
+    df, rows = _quantile_input(spark)
+    qs = [0.0, 0.25, 0.5, 0.95, 1.0]
+    brackets = df.groupBy("g").agg(*bracket_aggregates({"v": qs}, accuracy=100))
+    got = {r.g: r for r in exact_quantiles(df, ["g"], brackets, {"v": qs}).collect()}
+    for g in range(6):
+        values = [v for gg, v in rows if gg == g]
+        for i, q in enumerate(qs):
+            want = _numpy_quantile(values, q)
+            have = got[g][quantile_name("v", i)] if g in got else None
+            if want is None:
+                assert have is None
+            else:
+                assert have == pytest.approx(want, rel=1e-12, abs=1e-12)
+
+
+def test_exact_quantiles_recover_from_missed_brackets(spark):
+    from fareline.operators.quantiles import bracket_aggregates, exact_quantiles, quantile_name
+
+    df, rows = _quantile_input(spark)
+    qs = [0.5, 0.95]
+    # Brackets pinned at each group's maximum miss every rank below it, so the fallback must answer.
+    wrong = df.groupBy("g").agg(*bracket_aggregates({"v": qs})).withColumn(
+        "__b_v", F.transform("__b_v", lambda _: F.lit(1e9))
+    )
+    got = {r.g: r for r in exact_quantiles(df, ["g"], wrong, {"v": qs}).collect()}
+    for g in range(5):
+        values = [v for gg, v in rows if gg == g]
+        for i, q in enumerate(qs):
+            assert got[g][quantile_name("v", i)] == pytest.approx(_numpy_quantile(values, q), rel=1e-12)
+
+
+def test_kpi_quantiles_equal_percentile(spark, sf001):
+    from fareline.plans.kpis import kpi_input
+
+    trips = kpi_input(spark, sf001)
+    got = {r.date: r for r in kpi(trips, ["date"]).collect()}
+    want = trips.where(F.col("date").isNotNull()).groupBy("date").agg(
+        F.percentile("trip_duration", [0.5, 0.95]).alias("d"),
+        F.percentile("avg_speed", 0.5).alias("s"),
+        F.percentile("trip_distance", 0.5).alias("x"),
+    )
+    for r in want.collect():
+        g = got[r.date]
+        assert (g.duration_p50, g.duration_p95) == (pytest.approx(r.d[0], rel=1e-12), pytest.approx(r.d[1], rel=1e-12))
+        assert g.speed_p50 == pytest.approx(r.s, rel=1e-12)
+        assert g.distance_p50 == pytest.approx(r.x, rel=1e-12)
