@@ -36,8 +36,9 @@ def current_zones(lookup: DataFrame) -> DataFrame:
 def with_zone_names(df: DataFrame, zones: DataFrame, key: str, name_col: str = "zone_name") -> DataFrame:
     """Left-join the zone name onto ``key``; an unknown ID gives NULL.
 
-    ``zones`` must hold one row per ID (``current_zones``).  The lookup is a
-    fixed dimension of a few hundred rows, so it is broadcast.
+    ``zones`` must hold one row per ID (``current_zones``).  No broadcast is
+    forced: adaptive execution broadcasts the lookup after measuring it, and
+    a lookup that grew past the threshold is joined by shuffle instead.
     """
     names = zones.select(F.col("LocationID").alias(key), F.col("Zone").alias(name_col))
-    return df.join(F.broadcast(names), on=key, how="left")
+    return df.join(names, on=key, how="left")
