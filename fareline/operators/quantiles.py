@@ -26,8 +26,6 @@ group missed does the plan read the input a third time.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
