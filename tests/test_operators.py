@@ -346,3 +346,31 @@ def test_kpi_quantiles_equal_percentile(spark, sf001):
         assert (g.duration_p50, g.duration_p95) == (pytest.approx(r.d[0], rel=1e-12), pytest.approx(r.d[1], rel=1e-12))
         assert g.speed_p50 == pytest.approx(r.s, rel=1e-12)
         assert g.distance_p50 == pytest.approx(r.x, rel=1e-12)
+
+
+def test_kpi_quantiles_with_one_hot_key(spark):
+    rng = np.random.default_rng(11)
+    week = dt.date(2019, 1, 7)
+    rows = []
+    for k in range(3000):
+        # Made-up trips: key 0 holds a third of all rows; speeds are continuous, durations tie often.
+        month = "2019-01" if k % 3 == 0 else f"2019-{2 + k % 10:02d}"
+        duration = None if k % 97 == 0 else float(rng.integers(1, 40))
+        speed = float(rng.gamma(3.0, 4.0))
+        rows.append((month, week, duration, 1.0, speed, 10.0, 1.0, float(round(rng.gamma(2.0, 1.5), 2))))
+    schema = "month string, week_start date, trip_duration double, VendorID float, avg_speed double, total_amount float, passenger_count float, trip_distance double"
+    df = spark.createDataFrame(rows, schema)
+    got = {r.month: r for r in kpi(df, ["month"]).collect()}
+    want = df.groupBy("month").agg(
+        F.percentile("trip_duration", [0.5, 0.95]).alias("d"),
+        F.percentile("avg_speed", 0.5).alias("s"),
+        F.percentile("trip_distance", 0.5).alias("x"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    for r in want.collect():
+        g = got[r.month]
+        assert g.trips == r.n
+        assert g.duration_p50 == pytest.approx(r.d[0], rel=1e-12)
+        assert g.duration_p95 == pytest.approx(r.d[1], rel=1e-12)
+        assert g.speed_p50 == pytest.approx(r.s, rel=1e-12)
+        assert g.distance_p50 == pytest.approx(r.x, rel=1e-12)
