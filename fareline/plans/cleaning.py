@@ -113,8 +113,9 @@ def clean_monthly_trips(
     """Clean the year's monthly files and write clean trips by month plus the QA summary.
 
     Writes ``<out_dir>/clean_trips`` (Parquet partitioned by
-    ``source_month``; a month without clean rows writes nothing) and
-    ``<out_dir>/qa_summary`` (one CSV).  Returns the written clean table, so
+    ``source_month``; a month without clean rows writes nothing),
+    ``<out_dir>/qa_summary`` and ``<out_dir>/clean_trip_lineage`` (one CSV
+    each, from the same grouped rows).  Returns the written clean table, so
     later stages start from storage rather than from this job's lineage.
     """
     out_dir = out_dir or run_dir(spark, "clean")
@@ -122,6 +123,7 @@ def clean_monthly_trips(
     try:
         write_partitioned(clean_rows(flagged), f"{out_dir}/clean_trips")
         write_report_csv(qa_summary(flagged), f"{out_dir}/qa_summary", order_by=["month"])
+        write_report_csv(lineage_counts(flagged), f"{out_dir}/clean_trip_lineage", order_by=["month"])
     finally:
         flagged.unpersist()
     return read_clean_table(spark, f"{out_dir}/clean_trips")

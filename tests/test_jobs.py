@@ -127,6 +127,8 @@ def test_lineage_reconciles_with_clean_table(spark, odd, tmp_path):
     written = cleaning.clean_monthly_trips(spark, odd, out_dir=str(tmp_path / "clean"))
     per_month = {r.source_month: r["count"] for r in written.groupBy("source_month").count().collect()}
     assert {r.month: r.clean_rows for r in report if r.clean_rows} == per_month
+    beside = spark.read.option("header", True).csv(str(tmp_path / "clean" / "clean_trip_lineage"))
+    assert sorted((r.month, int(r.clean_rows)) for r in beside.collect()) == sorted((r.month, r.clean_rows) for r in report)
 
 
 def test_zone_arima_scores_match_brute_force(spark, sf001):
