@@ -74,7 +74,7 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_r
     """How many words of each document a mix of the sources takes, repeats counted.
 
     Reads ``doc_id``, ``text`` and ``source``.  Documents without a word have
-    size 0 and are taken 0 times; a null source is a source of its own.
+    size 0, whatever their number of copies; a null source is a source of its own.
     Repeated rows count as separate documents that are taken alike.  The
     choice depends only on doc_id and text, so reruns agree.  A source's
     taken words differ from its target by half a document at most, where
@@ -90,6 +90,6 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_r
     budgets = plan.select("_key", (F.col("target") - F.col("_whole") * F.col("source_size")).alias("_budget"))
     thresholds = cut_lineage(budget_thresholds(rows.select("_key", "_hash", "size"), budgets), "mix-thresholds")
     plan = plan.join(thresholds, "_key", "left")
-    copies = F.col("_whole") + F.when(F.col("_hash") < F.col("_threshold"), 1).otherwise(0)
-    taken = F.col("size") * F.least(copies, F.lit(max_repeats))
-    return rows.join(plan, "_key").select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), "source")
+    copies = F.least(F.col("_whole") + F.when(F.col("_hash") < F.col("_threshold"), 1).otherwise(0), F.lit(max_repeats))
+    mixed = rows.join(plan, "_key").withColumn("copies", copies.cast("int"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")

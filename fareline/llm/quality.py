@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm.words import Slice, Words, mix, slices, span_hashes, words
+from fareline.llm.words import Slice, Words, lines, mix, slices, span_hashes, words
 from fareline.sources.files import cut_lineage
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -103,13 +103,12 @@ def text_features(piece: Slice, tokenizer: WordTokenizer) -> list[np.ndarray]:
     points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     chars = points[found.ends] - points[found.starts]
 
-    breaks = np.flatnonzero(data == 10)
-    line_starts = np.sort(np.concatenate([offsets[:-1], breaks + 1]))  # a text may start where a line does
-    line_ends = np.sort(np.concatenate([breaks, offsets[1:]]))
-    with_word = np.searchsorted(found.starts, line_ends) > np.searchsorted(found.starts, line_starts)
-    line_starts, line_ends = line_starts[with_word], line_ends[with_word]
-    line_owner = np.searchsorted(offsets, line_starts, side="right") - 1
-    dup_lines = np.bincount(line_owner[repeated(line_owner, span_hashes(data, line_starts, line_ends))[1]], minlength=texts)
+    line = lines(piece)
+    line_owner = np.repeat(np.arange(texts), np.diff(line.bounds))
+    with_word = np.searchsorted(found.starts, line.ends) > np.searchsorted(found.starts, line.starts)
+    line_owner = line_owner[with_word]
+    line_hashes = span_hashes(data, line.starts[with_word], line.ends[with_word])
+    dup_lines = np.bincount(line_owner[repeated(line_owner, line_hashes)[1]], minlength=texts)
 
     covered = np.zeros(len(owner), bool)
     if len(owner) > 2:

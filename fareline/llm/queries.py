@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm import mixing, quality, sharding, urls, warc
+from fareline.llm import decontaminate, licenses, line_dedup, mixing, ngram_join, quality, scoring, sharding, urls, warc
 
 #: Captures carry no time of their own; page n counts as taken n seconds after this.
 FIRST_CAPTURE = 1_700_000_000
@@ -27,7 +27,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose how often each document is taken so that sources meet their target weights."""
-    return mixing.mix_documents(documents(spark, data_dir)).drop("source")
+    return mixing.mix_documents(documents(spark, data_dir))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +41,29 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     captured = F.timestamp_seconds(F.lit(FIRST_CAPTURE) + F.coalesce("page_id", F.lit(0)))
     index = warc.archive_round_trip(pages.select("page_id", "url", "html", captured.alias("captured")))
     return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured")
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share nine tenths of their three-word runs."""
+    return ngram_join.similar_documents(documents(spark, data_dir), width=3, percent=90)
+
+
+def shared_lines_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop lines found in ten documents or more; return what is left of each document as a digest."""
+    kept = line_dedup.drop_shared_lines(documents(spark, data_dir), least_documents=10, least_chars=1)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every document with the licences that its text names or quotes."""
+    return licenses.scan_licenses(documents(spark, data_dir))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in training documents, with the place and number of matching words."""
+    return decontaminate.leaked_passages(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log10 probability of every document under a model learnt from four fifths of them."""
+    return scoring.score_documents(documents(spark, data_dir))

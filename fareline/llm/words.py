@@ -117,3 +117,31 @@ def shingle_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
     for i in range(width):
         out = out * np.uint64(_MULTIPLIER) + word_hashes[i : n - width + 1 + i]
     return mix(out)
+
+
+class Lines(NamedTuple):
+    starts: np.ndarray  # byte offset of each line in the slice
+    ends: np.ndarray  # where it ends, before the line break
+    bounds: np.ndarray  # first line of each text, and the number of all lines
+
+
+def lines(piece: Slice) -> Lines:
+    """The lines of each text of a slice, cut at line feeds; an empty text is one empty line."""
+    breaks = np.flatnonzero(piece.data == 10)
+    starts = np.sort(np.concatenate([piece.offsets[:-1], breaks + 1]))  # a text may start where a line does
+    ends = np.sort(np.concatenate([breaks, piece.offsets[1:]]))
+    before = np.searchsorted(breaks, piece.offsets)
+    return Lines(starts, ends, before + np.arange(len(before)))
+
+
+def stripped(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The spans without white space at both ends; an empty one for spans of white space only."""
+    solid = np.flatnonzero(~_SPACE[data])
+    first, last = np.searchsorted(solid, starts), np.searchsorted(solid, ends) - 1
+    some = first <= last
+    solid = np.append(solid, 0)
+    return np.where(some, solid[first], starts), np.where(some, solid[last] + 1, starts)
+
+
+def lowered(data: np.ndarray) -> np.ndarray:
+    return _LOWER[data]
