@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +26,7 @@ from fareline.sources.files import cut_lineage
 BLOCK = 1024
 COLUMNS_AT_ONCE = 8192
 SIZE_STEP = 1.25
+MOST_FILTER_BITS = 1 << 27
 
 
 def size_classes(percent: int, largest: int = 1 << 40) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -103,9 +104,14 @@ SET_SCHEMA = T.StructType().add("doc_id", "long").add("n_shingles", "long").add(
 
 
 def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document the size of its n-gram set, two hashes of the set and its fragments' marks."""
+    """Per document the size of its n-gram set, two hashes of the set and its fragments' marks.
+
+    A task gives the marks of equal sets once, with the first document that
+    has an id, so copies do not pile up behind a mark.
+    """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: set[int] = set()
         for batch in batches:
             for piece in slices(batch.column("text")):
                 grams, bounds = ngram_sets(piece, width)
@@ -114,13 +120,38 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 keys = []
                 for salt in (1, 2):
                     total = np.concatenate([[np.uint64(0)], np.cumsum(mix(grams + np.uint64(salt)), dtype=np.uint64)])
-                    keys.append(pa.array((total[bounds[1:]] - total[bounds[:-1]]).view(np.int64), mask=sizes == 0))
+                    keys.append((total[bounds[1:]] - total[bounds[:-1]]).view(np.int64))
                 ids = batch.column("doc_id").slice(piece.first, texts)
-                yield pa.RecordBatch.from_arrays([ids, pa.array(sizes.astype(np.int64)), *keys, _list_array(marks, owners, texts)], names=SET_SCHEMA.names)
+                new = np.zeros(texts, bool)
+                new[np.unique(keys[0], return_index=True)[1]] = True
+                new &= np.array([k not in sent for k in keys[0].tolist()], bool) & ids.is_valid().to_numpy(zero_copy_only=False)
+                sent.update(keys[0][new].tolist())
+                marks = _list_array(marks[new[owners]], owners[new[owners]], texts)
+                yield pa.RecordBatch.from_arrays([ids, pa.array(sizes.astype(np.int64)), *(pa.array(k, mask=sizes == 0) for k in keys), marks], names=SET_SCHEMA.names)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(build, SET_SCHEMA)
 
 
+def member_filter(stars: DataFrame) -> tuple[np.ndarray, int]:
+    """A bit per hashed doc_id of the members of ``stars``, in at most ``MOST_FILTER_BITS`` bits.
+
+    Few texts without a partner pass it; with more members than it has room
+    for, more do, and the join behind it drops them.
+    """
+    members = stars.select("member").distinct()
+    bits = 1 << min(MOST_FILTER_BITS.bit_length() - 1, max(10, (16 * members.count()).bit_length()))
+    place = filter_place("member", bits)
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(31)))
+    held = members.groupBy(F.shiftright(place, 5).alias("word")).agg(F.bit_or(own_bit).alias("set")).toArrow()
+    out = np.zeros(bits // 32, np.uint32)
+    out[held["word"].to_numpy()] = held["set"].to_numpy().astype(np.uint32)
+    return out, bits
+
+
+def filter_place(doc_id: str, bits: int) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(bits)).cast("int")
+
+
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the first set of those it is linked with, directly or through others."""
     n = len(sets)
@@ -159,8 +190,13 @@ def links_of_candidates(docs: DataFrame, stars: DataFrame, width: int, percent:
     dealt = stars.join(blocks, "hub").select("hub", "member", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("other"))
     dealt = dealt.select("hub", F.col("member").alias("doc_id"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
 
+    held, bits = member_filter(stars)
+    shared = docs.sparkSession.sparkContext.broadcast(held)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            place = batch.column("place").to_numpy()
+            batch = batch.filter(pa.array((shared.value[place >> 5] >> (place & 31).astype(np.uint32)) & 1 == 1))
             for piece in slices(batch.column("text")):
                 grams, bounds = ngram_sets(piece, width)
                 packed = [grams[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
@@ -186,8 +222,8 @@ def links_of_candidates(docs: DataFrame, stars: DataFrame, width: int, percent:
         if len(sets) > 1:
             yield links()
 
-    members = stars.select(F.col("member").alias("doc_id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id", "left_semi").mapInArrow(pack, "doc_id long, grams binary")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").withColumn("place", filter_place("doc_id", bits))
+    texts = texts.mapInArrow(pack, "doc_id long, grams binary")
     keys = ["hub", "i", "j"]
     return texts.join(dealt, "doc_id").repartition(*keys).sortWithinPartitions(*keys).select(*keys, "doc_id", "grams").mapInArrow(compare, "a long, b long")
 
@@ -210,11 +246,14 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     sets = cut_lineage(shingle_sets(docs, width, percent), "ngram-sets")
     key = ["set_a", "set_b"]
     first = cut_lineage(sets.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")), "distinct-sets")
-    copies = sets.select("doc_id", *key).join(first.where("copies > 1"), key).where("doc_id <> first").select("doc_id")
-    marks = sets.join(copies, "doc_id", "left_anti").select(F.explode("marks").alias("mark"), "doc_id").where("doc_id is not null")
+    copies = sets.select("doc_id", *key).join(first.where("copies > 1"), key).where("doc_id <> first").select("doc_id", "first")
+    marks = sets.select(F.explode("marks").alias("mark"), "doc_id")
     hub = F.min("doc_id").over(Window.partitionBy("mark"))
-    stars = marks.select("doc_id", hub.alias("hub")).where("doc_id <> hub").distinct()
-    stars = cut_lineage(stars.select("hub", F.col("doc_id").alias("member")), "candidate-stars")
+    stars = marks.select(F.col("doc_id").alias("member"), hub.alias("hub")).where("member <> hub").distinct()
+    for end in ("member", "hub"):  # the first document stands for all with an equal set
+        named = copies.select(F.col("doc_id").alias(end), "first")
+        stars = stars.join(named, end, "left").withColumn(end, F.coalesce("first", end)).drop("first")
+    stars = cut_lineage(stars.where("member <> hub").select("hub", "member").distinct(), "candidate-stars")
     stars = stars.union(stars.select("hub", "hub").distinct())
     components = connected_components(links_of_candidates(docs, stars, width, percent))
     named = first.join(components, first["first"] == components["node"], "left").select(*key, F.coalesce("component", "first").alias("component_id"))
