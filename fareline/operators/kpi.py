@@ -82,39 +82,35 @@ KPI_INPUT_COLUMNS = [
 ]
 
 
-def _quantiles(c: str, qs: list[float], approx: bool, accuracy: int, small_limit: int) -> Column:
-    """Quantiles of column ``c`` as an array aggregate.
-
-    Exact: linearly interpolated.  Approximate: a group of at most
-    ``small_limit`` rows takes the value at nearest rank round(q (n - 1))
-    from its sorted values (a bounded list); a larger group takes the
-    sketch's value, whose rank is within 1 + n / accuracy of q (n - 1).
-    Either way the result is a value of the group within 0.01 n ranks.
+#: Ranks of the approximate quantiles' sketch, as steps from 0 to 1.
+SKETCH_STEPS = 200
+
+
+def _quantiles(c: str, qs: list[float], accuracy: int) -> Column:
+    """Approximate quantiles of column ``c`` as an array aggregate, by one formula for every group size.
+
+    A sketch gives the values at ``SKETCH_STEPS`` even steps of rank.  For a
+    quantile q of n values the one nearest to the middle of rank
+    round(q (n - 1)) is taken, so its rank is within 0.01 n of the exact one,
+    and in small groups it is the nearest value there is.
     """
-    if not approx:
-        return F.percentile(F.col(c), qs)
-    small = F.col("__group_rows") <= small_limit
-    values = F.array_sort(F.collect_list(F.when(small, F.col(c))))
-    last = F.size(values) - 1
-    nearest = F.array(*[F.element_at(values, F.round(F.lit(q) * last).cast("int") + 1) for q in qs])
-    sketch = F.percentile_approx(F.when(~small, F.col(c)), qs, accuracy)
-    return F.when(F.max("__group_rows") <= small_limit, F.when(F.size(values) > 0, nearest)).otherwise(sketch)
-
-
-def kpi_measures(
-    approx: bool = False, accuracy: int = 10000, small_limit: int = 10000, with_quantiles: bool = True
-) -> list[Column]:
+    values = F.percentile_approx(F.col(c), [i / SKETCH_STEPS for i in range(SKETCH_STEPS + 1)], accuracy)
+    n = F.count(F.col(c))
+    steps = [F.round((F.round(F.lit(q) * (n - 1)) + 0.5) / F.greatest(n, F.lit(1)) * SKETCH_STEPS).cast("int") for q in qs]
+    return F.when(n > 0, F.array(*(F.get(values, step) for step in steps)))
+
+
+def kpi_measures(accuracy: int = 10000, with_quantiles: bool = True) -> list[Column]:
     """Aggregate expressions of the twelve KPI measures.
 
     ``trips`` counts rows with a vendor; sums run in double precision; means
-    and quantiles skip NULLs.  With ``approx`` each quantile is a value of the
-    group whose rank is within 0.01 n of the exact rank (see ``_quantiles``);
-    the input then needs the per-group row count ``__group_rows``.  Without
+    and quantiles skip NULLs.  Each quantile is a value of the group whose
+    rank is within 0.01 n of the exact rank (see ``_quantiles``).  Without
     ``with_quantiles`` the four quantile measures are left out (exact ones
     come from ``exact_quantiles``).
     """
     def q(c: str, qs: list[float]) -> Column:
-        return _quantiles(c, qs, approx, accuracy, small_limit)
+        return _quantiles(c, qs, accuracy)
 
     out = [
         F.count(F.col("VendorID")).alias("trips"),
@@ -152,10 +148,8 @@ def kpi(
     Exact quantiles add a pass that narrows each quantile to a sketch's
     bracket (``exact_quantiles``); it runs when the table is built and
     writes two small tables (one row per group, and per group and
-    quantile) to the shared output folder.  With ``approx``, per-group row counts are
-    taken first instead (a small table, joined back by key; broadcast when
-    adaptive execution sees it is small) so that small groups are answered
-    exactly from a bounded list while large groups use a fixed-size sketch.
+    quantile) to the shared output folder.  With ``approx`` the quantiles
+    come from a fixed-size sketch in the same single aggregation.
     Either way no task buffers all the values of a group.
     """
     cond = _not_null(keys)
@@ -164,12 +158,7 @@ def kpi(
         g = src.groupBy(*keys).agg(*kpi_measures(with_quantiles=False))
         return g.select(*keys, *[m for m in MEASURES if m not in QUANTILE_MEASURES])
     if approx:
-        if keys:
-            sizes = src.groupBy(*keys).agg(F.count(F.lit(1)).alias("__group_rows"))
-            src = src.join(sizes, on=keys, how="inner")
-        else:
-            src = src.withColumn("__group_rows", src.select(F.count(F.lit(1))).scalar())
-        g = src.groupBy(*keys).agg(*kpi_measures(approx, accuracy))
+        g = src.groupBy(*keys).agg(*kpi_measures(accuracy))
         dur = {"duration_p50": F.col("__dur_q")[0], "duration_p95": F.col("__dur_q")[1]}
         return g.select(*keys, *[dur[m].alias(m) if m in dur else F.col(m) for m in MEASURES])
     by = keys or ["__all"]

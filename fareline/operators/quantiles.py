@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 
 from fareline.sources.files import cut_lineage
 
-# Most missed groups whose keys are broadcast to the fallback; more are joined by shuffle.
-FALLBACK_BROADCAST_LIMIT = 100_000
+# Each further search for a missed rank widens the bracket this many times.
+WIDER = 16
 
 
 def _bounds(qs: list[float], eps: float) -> list[float]:
@@ -63,7 +63,7 @@ def quantile_name(c: str, i: int) -> str:
 
 
 def exact_quantiles(
-    df: DataFrame, keys: list[str], brackets: DataFrame, columns: dict[str, list[float]]
+    df: DataFrame, keys: list[str], brackets: DataFrame, columns: dict[str, list[float]], margin: int = 4, accuracy: int = 10000
 ) -> DataFrame:
     """``keys`` and ``quantile_name(c, i)`` per wanted quantile, one row per group.
 
@@ -113,20 +113,15 @@ def exact_quantiles(
     both = found.withColumn("__fix", F.lit(0))
 
     # Every (group, j) with a value has a row here; a bracket that missed its rank leaves
-    # lo_v or hi_v NULL, and those groups alone get the exact map.
+    # lo_v or hi_v NULL, and those groups alone are searched again with a wider bracket,
+    # which takes in all their values at last.
     bad = picked.where(F.col("lo_v").isNull() | F.col("hi_v").isNull()).select(*group).distinct()
-    n_bad = bad.count()
-    if n_bad:
-        keys_of_bad = F.broadcast(bad) if n_bad <= FALLBACK_BROADCAST_LIMIT else bad
-        fixed = (
-            df.join(keys_of_bad, on=group, how="left_semi")
-            .groupBy(*group)
-            .agg(*[F.percentile(F.col(c).cast("double"), qs).alias(f"__p_{c}") for c, qs in columns.items()])
-        )
-        fixed = fixed.select(
-            *group,
-            F.explode(F.array(*[F.struct(F.lit(j).alias("j"), F.col(f"__p_{c}")[i].alias("value")) for j, (c, i, _) in enumerate(specs)])).alias("__f"),
-        ).select(*group, "__f.j", "__f.value")
+    if not bad.isEmpty():
+        again, wider = df.join(bad, on=group, how="left_semi"), min(accuracy, margin * WIDER)
+        sketch = cut_lineage(again.groupBy(*group).agg(*bracket_aggregates(columns, accuracy, wider)), "wider-brackets")
+        fixed = exact_quantiles(again, group, sketch, columns, wider, accuracy)
+        values = [F.struct(F.lit(j).alias("j"), F.col(quantile_name(c, i)).alias("value")) for j, (c, i, _) in enumerate(specs)]
+        fixed = fixed.select(*group, F.explode(F.array(*values)).alias("__f")).select(*group, "__f.j", "__f.value")
         # Fallback values win: a fixed group's found values are only partial.
         both = both.unionByName(fixed.withColumn("__fix", F.lit(1)))
 

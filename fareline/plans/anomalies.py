@@ -8,7 +8,7 @@ from fareline.operators.anomaly import anomaly_labels, anomaly_report, seasonal_
 from fareline.operators.kpi import hourly_series
 from fareline.plans.kpis import keyed_clean_trips
 from fareline.plans.tables import DEFAULT_YEAR
-from fareline.sources.files import run_dir, write_report_csv
+from fareline.sources.files import cut_lineage, run_dir, write_report_csv
 
 THRESHOLD = 3.0
 
@@ -37,7 +37,7 @@ def hourly_anomaly_report(
     spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, report_path: str | None = None
 ) -> DataFrame:
     """Hours with at least one anomaly label; also written as one CSV report."""
-    report = anomaly_report(_hourly(spark, data_dir, year, []), [], THRESHOLD)
+    report = cut_lineage(anomaly_report(_hourly(spark, data_dir, year, []), [], THRESHOLD), "anomaly-report")
     path = report_path or f"{run_dir(spark, 'anomalies')}/anomalies"
     write_report_csv(report, path, order_by=["date", "hour"])
     return report

@@ -65,7 +65,7 @@ def trip_quality_report(
     Also writes the report as one CSV with a header to ``report_path``
     (default: a fresh run folder), replacing what was there.
     """
-    report = qa_summary(distinct_flagged(year_raw_trips(spark, data_dir, year)))
+    report = cut_lineage(qa_summary(distinct_flagged(year_raw_trips(spark, data_dir, year))), "qa-summary")
     path = report_path or f"{run_dir(spark, 'qa-summary')}/qa_summary"
     write_report_csv(report, path, order_by=["month"])
     return report
@@ -83,7 +83,7 @@ def clean_trip_lineage_report(
     the table as one CSV with a header to ``report_path`` (default: a fresh
     run folder).
     """
-    report = lineage_counts(distinct_flagged(year_raw_trips(spark, data_dir, year)))
+    report = cut_lineage(lineage_counts(distinct_flagged(year_raw_trips(spark, data_dir, year))), "lineage")
     path = report_path or f"{run_dir(spark, 'lineage')}/clean_trip_lineage"
     write_report_csv(report, path, order_by=["month"])
     return report
@@ -214,7 +214,8 @@ def strict_month_audit(spark: SparkSession, data_dir: str, month: str = "2019-01
     """
     counts = None
     for t in TRIP_TABLES:
-        raw = spark.read.parquet(table_path(data_dir, t)).where(in_months([month]))
+        place = F.xxhash64(F.lit(t), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+        raw = spark.read.parquet(table_path(data_dir, t)).select("*", place.alias("place")).where(in_months([month]))
         part = failure_counts(strict_flags(raw), by=[])
         counts = part if counts is None else counts.unionByName(part)
     summed = counts.agg(
@@ -237,13 +238,15 @@ def _strict_rows(spark: SparkSession, data_dir: str, month: str) -> DataFrame:
     """Strict flags of one month's raw rows, both layouts, in a common shape."""
     parts = []
     for t in TRIP_TABLES:
-        raw = spark.read.parquet(table_path(data_dir, t)).where(in_months([month]))
+        place = F.xxhash64(F.lit(t), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+        raw = spark.read.parquet(table_path(data_dir, t)).select("*", place.alias("place")).where(in_months([month]))
         flagged = strict_flags(raw)
         parts.append(
             flagged.select(
                 "tpep_pickup_datetime",
                 F.col("total_amount").cast("double").alias("total_amount"),
                 "is_valid_trip",
+                "place",
             )
         )
     return parts[0].unionByName(parts[1])
@@ -264,11 +267,13 @@ def valid_trip_sample(
 ) -> DataFrame:
     """A reproducible Bernoulli sample of one month's strictly valid trips.
 
-    Each valid row is kept independently with probability ``fraction``;
-    the same seed and input give the same rows.
+    Each valid row is kept independently with probability ``fraction``, by a
+    seeded hash of where the row is stored, so the same seed and files give
+    the same rows however the files are split among tasks.
     """
     valid = _strict_rows(spark, data_dir, month).where(F.col("is_valid_trip"))
-    return valid.select("tpep_pickup_datetime", "total_amount").sample(fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64("place", F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    return valid.where(draw < fraction).select("tpep_pickup_datetime", "total_amount")
 
 
 def null_profile(spark: SparkSession, data_dir: str, month: str = "2019-01") -> DataFrame:
@@ -280,7 +285,8 @@ def null_profile(spark: SparkSession, data_dir: str, month: str = "2019-01") ->
     fills = {"passenger_count", "RatecodeID", "store_and_fwd_flag", "congestion_surcharge", "airport_fee", "avg_speed"}
     parts = []
     for t in TRIP_TABLES:
-        raw = spark.read.parquet(table_path(data_dir, t)).where(in_months([month]))
+        place = F.xxhash64(F.lit(t), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+        raw = spark.read.parquet(table_path(data_dir, t)).select("*", place.alias("place")).where(in_months([month]))
         measured = original_measures(raw)
         cols = [c for c in raw.columns if c != "source_month"] + ["trip_duration", "avg_speed"]
         counts = missing_counts(measured, cols)

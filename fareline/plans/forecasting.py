@@ -144,7 +144,7 @@ def daily_demand_forecast(
     """
     out_dir = out_dir or run_dir(spark, "forecast")
     series = _series(spark, data_dir, year, [])
-    table = forecast_table(series, [])
+    table = cut_lineage(forecast_table(series, []), "forecast-table")
     write_report_csv(table, f"{out_dir}/forecast_results", order_by=["Date"])
     history = series.select("date", F.col("trips").alias("Historical"))
     write_report_csv(history, f"{out_dir}/historical_data", order_by=["date"])

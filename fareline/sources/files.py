@@ -11,6 +11,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 OUTPUT_DIR_CONF = "spark.fareline.outputDir"
@@ -44,7 +45,7 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def write_partitioned(df: DataFrame, path: str, by: str = "source_month", only_listed: bool = False) -> None:
-    """Write Parquet partitioned by ``by``.
+    """Write Parquet partitioned by ``by``; rows are dealt by it first, so the files follow the data's size.
 
     A partition value without rows writes nothing.  ``only_listed`` switches
     to dynamic partition overwrite: only partitions present in ``df`` are
@@ -52,7 +53,7 @@ def write_partitioned(df: DataFrame, path: str, by: str = "source_month", only_l
     commit goes through Spark's output committer, so a stopped run leaves the
     previous contents of its partitions in place.
     """
-    w = df.write.mode("overwrite").partitionBy(by)
+    w = df.hint("rebalance", F.col(by)).write.mode("overwrite").partitionBy(by)
     if only_listed:
         w = w.option("partitionOverwriteMode", "dynamic")
     w.parquet(path)
@@ -64,7 +65,7 @@ def write_report_csv(df: DataFrame, path: str, order_by: list[str] | None = None
     Reports are bounded (months x rules, days, zones), so they are gathered
     into one ordered part; never use this for trip-level data.
     """
-    out = df.coalesce(1)
+    out = df.repartition(1)  # behind a shuffle, so the report is still computed by all tasks
     if order_by:
         out = out.sortWithinPartitions(*order_by)
     out.write.mode("overwrite").option("header", True).csv(path)

@@ -82,12 +82,14 @@ def parse_timestamp(c: Column, dtype: T.DataType, fmt: str = TIME_FORMAT) -> Col
 def with_source_month(df: DataFrame) -> DataFrame:
     """Tag rows with the file month taken from the file name (``..._YYYY-MM.parquet``).
 
-    Tables that already carry ``source_month`` are returned unchanged.
+    Tables that already carry ``source_month`` are returned unchanged.  A file
+    name without a month is an error, since its rows would belong nowhere.
     """
     if "source_month" in df.columns:
         return df
     name = F.col("_metadata.file_name")
-    return df.withColumn("source_month", F.regexp_extract(name, r"_([^_]+)\.parquet$", 1))
+    month = F.regexp_extract(name, r"_([0-9]{4}-[0-9]{2})\.parquet$", 1)
+    return df.withColumn("source_month", F.when(month != "", month).otherwise(F.raise_error(F.concat(F.lit("no month in file name "), name))))
 
 
 def to_trip_schema(df: DataFrame, time_format: str = TIME_FORMAT) -> DataFrame:

@@ -157,3 +157,24 @@ def test_zone_arima_scores_match_brute_force(spark, sf001):
             assert r.MAPE == pytest.approx(np.mean(np.abs(err[nz] / y[nz])) * 100, rel=1e-9)
         else:
             assert r.MAPE is None
+
+
+def test_valid_sample_does_not_depend_on_file_splits(spark, sf001):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    samples = []
+    for size in ("128m", "20k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        samples.append(sorted(map(str, rows_of(cleaning.valid_trip_sample(spark, sf001, fraction=0.1, seed=7)))))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert samples[0] and samples[0] == samples[1]
+
+
+def test_months_come_from_file_names(spark, tmp_path):
+    from fareline.sources.trips import with_source_month
+
+    for name in ("trips_2019-01.parquet", "trips_old.parquet"):
+        spark.createDataFrame([(1,)], "VendorID long").toPandas().to_parquet(tmp_path / name)
+    read = with_source_month(spark.read.parquet(str(tmp_path / "trips_2019-01.parquet")))
+    assert [r.source_month for r in read.collect()] == ["2019-01"]
+    with pytest.raises(Exception, match="no month in file name"):
+        with_source_month(spark.read.parquet(str(tmp_path / "trips_old.parquet"))).collect()

@@ -374,3 +374,13 @@ def test_kpi_quantiles_with_one_hot_key(spark):
         assert g.duration_p95 == pytest.approx(r.d[1], rel=1e-12)
         assert g.speed_p50 == pytest.approx(r.s, rel=1e-12)
         assert g.distance_p50 == pytest.approx(r.x, rel=1e-12)
+
+
+def test_approximate_quantiles_keep_their_rank_in_groups_of_any_size(spark):
+    from fareline.operators.kpi import _quantiles
+
+    sizes = [1, 2, 3, 10, 49, 50, 101, 999, 12000]
+    df = spark.createDataFrame([(n, float(i)) for n in sizes for i in range(n)], "n long, v double")
+    for row in df.groupBy("n").agg(_quantiles("v", [0.5, 0.95], 10000).alias("q")).collect():
+        for q, value in zip((0.5, 0.95), row.q):
+            assert abs(value - q * (row.n - 1)) <= max(0.5, 0.01 * row.n)
