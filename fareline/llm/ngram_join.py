@@ -26,7 +26,6 @@ from fareline.sources.files import cut_lineage
 BLOCK = 1024
 COLUMNS_AT_ONCE = 8192
 SIZE_STEP = 1.25
-LEAST_GRAMS = 2
 MOST_FILTER_BITS = 1 << 27
 
 
@@ -34,8 +33,8 @@ def size_classes(percent: int, largest: int = 1 << 40) -> tuple[np.ndarray, np.n
     """Least set size, number of fragments and spare fragments of each size class.
 
     A class has a fragment more than two of its sets can differ in, and some
-    spare ones, so that fragments with fewer than ``LEAST_GRAMS`` n-grams,
-    which unlike texts often share, need not be looked at.
+    spare ones, so that fragments without any n-gram, which unlike texts
+    often share, need not be looked at.
     """
     low = [1]
     while low[-1] < largest:
@@ -43,9 +42,7 @@ def size_classes(percent: int, largest: int = 1 << 40) -> tuple[np.ndarray, np.n
     low = np.array(low)
     top = low[1:] - 1
     differ = 2 * top * (100 - percent) // (100 + percent)
-    per_fragment = (100 + percent) / (2 * max(1, 100 - percent)) / 1.1
-    few = np.exp(-per_fragment) * (1 + per_fragment)  # share of fragments with none or one
-    spare = np.where(differ > 0, 1 + np.ceil(2.5 * few * differ).astype(np.int64), 0)
+    spare = np.where(differ > 0, 1 + np.ceil(differ / 16 + np.sqrt(differ) / 2).astype(np.int64), 0)
     return low[:-1], differ + 1 + spare, spare
 
 
@@ -90,8 +87,8 @@ def fragment_marks(grams: np.ndarray, bounds: np.ndarray, percent: int) -> tuple
         owner = np.repeat(np.arange(len(sets)), count)
         name = (size_class[owner].astype(np.uint64) << np.uint64(40)) + (np.arange(len(owner)) - first[owner]).astype(np.uint64)
         mark = mix((total[ends] - total[ends - held]) ^ mix(name + np.uint64(1)))
-        small = np.bincount(owner[held < LEAST_GRAMS], minlength=len(sets))
-        kept = (held >= LEAST_GRAMS) | (small > spare[size_class])[owner]
+        empty = np.bincount(owner[held == 0], minlength=len(sets))
+        kept = (held > 0) | (empty > spare[size_class])[owner]
         marks.append(mark[kept])
         owners.append(sets[owner[kept]])
     marks, owners = np.concatenate(marks), np.concatenate(owners)
