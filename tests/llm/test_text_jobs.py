@@ -158,3 +158,59 @@ def test_empty_tables_give_empty_results(docs):
     jobs = [ngram_join.similar_documents, line_dedup.drop_shared_lines, mixing.mix_documents, sharding.shard_documents, licenses.scan_licenses, scoring.score_documents]
     assert [job(none).count() for job in jobs] == [0] * len(jobs)
     assert decontaminate.leaked_passages(none, none.withColumnRenamed("doc_id", "item_id")).count() == 0
+
+
+def test_licence_phrases_and_templates(spark):
+    from fareline.llm.licenses import scan_licenses
+
+    texts = {
+        1: "CC-BY, then cc by again. All rights reserved",
+        2: "intro\nReleased under the MIT License\nend",
+        3: "released under\nthe mit license",  # no line holds the template
+        4: None,
+        5: "",
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels, r.labels, r.score) for r in scan_licenses(docs).collect()}
+    assert got == {
+        1: (9, 3, 0, 6, "cc-by,reserved", "cc-by,reserved", 1.0),
+        2: (7, 0, None, None, "", "mit", 1.0),
+        3: (5, 0, None, None, "", "", 0.0),
+        4: (0, 0, None, None, "", "", 0.0),
+        5: (0, 0, None, None, "", "", 0.0),
+    }
+
+
+def test_host_rules_come_before_globs(spark):
+    from fareline.llm.urls import judge_urls
+
+    expected = {
+        "http://A.Example.NET/en/x?q": ("a.example.net", "/en/x", "example.net/en/", "allow"),
+        "http://example.net/de/ads/1": ("example.net", "/de/ads/1", "net/", "allow"),
+        "http://example.com/de/": ("example.com", "/de/", "example.com/de/", "block"),
+        "http://myexample.com/de/": ("myexample.com", "/de/", None, "allow"),
+        "http://b.com/ads/1": ("b.com", "/ads/1", None, "block"),
+        "no scheme": ("", "", None, "allow"),
+        None: ("", "", None, "allow"),
+    }
+    urls = list(expected)
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    assert {urls[r.page_id]: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(pages).collect()} == expected
+
+
+def test_odd_fragments_lose_no_similar_pair():
+    from fareline.llm.ngram_join import maybe_similar, odd_fragments, similar
+
+    draw = np.random.default_rng(3)
+    sets = []
+    for size in (1, 7, 8, 9, 60, 64, 65, 500):
+        base = draw.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2)
+        for changed in (0, size // 20, size // 9, size // 2):
+            new = draw.integers(0, 1 << 63, changed + changed // 3, dtype=np.uint64)
+            sets.append(np.unique(np.concatenate([base[changed:], new])))
+    sizes = np.array([len(s) for s in sets])
+    for percent in (50, 80, 90):
+        linked = similar(sizes, [s.tobytes() for s in sets], percent)
+        maybe = maybe_similar(sizes, [odd_fragments(s) for s in sets], percent)
+        assert linked.sum() > len(sets) and not (linked & ~maybe).any()
+        assert maybe.sum() < len(sets) ** 2 / 2
