@@ -214,3 +214,23 @@ def test_odd_fragments_lose_no_similar_pair():
         maybe = maybe_similar(sizes, [odd_fragments(s) for s in sets], percent)
         assert linked.sum() > len(sets) and not (linked & ~maybe).any()
         assert maybe.sum() < len(sets) ** 2 / 2
+
+
+def test_quality_counts_equal_plain_python(spark, docs, rows):
+    from fareline.llm.quality import judge_documents
+
+    odd = {910: "a b c # a b c\nx <b>\nx <b>\n \n ", 911: "go on " * 60, 912: "é" * 5000}
+    texts = {i: t for i, t, _ in rows} | odd
+    added = spark.createDataFrame([(i, t, "s", None, 1) for i, t in odd.items()], docs.schema)
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    got = {r.doc_id: r for r in judge_documents(docs.union(added), labels).collect()}
+    assert got.keys() == texts.keys()
+    for i, text in texts.items():
+        w, r = words(text), got[i]
+        windows = [tuple(w[k : k + 3]) for k in range(len(w) - 2)]
+        seen = Counter(windows)
+        again = {k + j for k, x in enumerate(windows) if seen[x] > 1 for j in range(3)}
+        lines = Counter(x for x in (text or "").split("\n") if words(x))
+        expected = (len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", text or "")), lines.total() - len(lines), len(again))
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == expected
+        assert r.base_failed == (len(w) < 50 or 2 * len(again) > len(w)) and r.kept == (not r.base_failed)
