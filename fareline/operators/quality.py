@@ -221,18 +221,37 @@ def qa_summary(flagged_distinct: DataFrame, by: list[str] | None = None) -> Data
     valid row counts as dropped).  Rules overlap, so percentages need not
     add up.
     """
-    by = by or ["source_month"]
+    return qa_percentages(rule_counts(flagged_distinct, by or ["source_month"]), by)
+
+
+def rule_counts(flagged_distinct: DataFrame, by: list[str]) -> DataFrame:
+    """As ``failure_counts``, from distinct rows weighted by ``copies``, plus ``clean_rows``."""
     copies = F.col("copies")
     aggs = [F.sum(copies).alias("total_rows")]
-    aggs += [F.sum(F.when(~F.col(r), copies).otherwise(F.lit(0))).alias(f"{r}__fail") for r in RULE_NAMES]
-    aggs.append(F.count_if(F.col("is_valid_trip")).alias("distinct_valid"))
-    g = flagged_distinct.groupBy(*by).agg(*aggs)
+    aggs += [F.sum(F.when(~F.col(r), copies).otherwise(F.lit(0))).alias(f"{r}_fail_count") for r in RULE_NAMES]
+    aggs.append(F.sum(F.when(F.col("is_valid_trip"), F.lit(0)).otherwise(copies)).alias("invalid_count"))
+    aggs.append(F.count_if(F.col("is_valid_trip")).alias("clean_rows"))
+    return flagged_distinct.groupBy(*by).agg(*aggs)
+
+
+def stored_counts(flagged: DataFrame, clean: DataFrame) -> DataFrame:
+    """``rule_counts`` per file month from all flagged raw rows and the clean table already written for them.
+
+    Neither side shuffles rows: both are counted where they are read.
+    """
+    kept = clean.groupBy("source_month").agg(F.count(F.lit(1)).alias("clean_rows"))
+    counts = failure_counts(flagged, ["source_month"]).join(kept, "source_month", "left")
+    return counts.withColumn("clean_rows", F.coalesce("clean_rows", F.lit(0)))
+
+
+def qa_percentages(counts: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """The columns of ``qa_summary`` from ``rule_counts``."""
     total = F.col("total_rows")
-    dropped = (total - F.col("distinct_valid")).cast("bigint")
-    out = [F.col(c) for c in by] + [total.cast("bigint").alias("total_rows")]
-    out += [pct(F.col(f"{r}__fail"), total).alias(f"{r}_fail_pct") for r in RULE_NAMES]
+    dropped = (total - F.col("clean_rows")).cast("bigint")
+    out = [F.col(c) for c in by or ["source_month"]] + [total.cast("bigint").alias("total_rows")]
+    out += [pct(F.col(f"{r}_fail_count"), total).alias(f"{r}_fail_pct") for r in RULE_NAMES]
     out += [dropped.alias("total_dropped_count"), pct(dropped, total).alias("total_dropped_pct")]
-    return g.select(*out).withColumnRenamed("source_month", "month")
+    return counts.select(*out).withColumnRenamed("source_month", "month")
 
 
 def lineage_counts(flagged_distinct: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -245,40 +264,24 @@ def lineage_counts(flagged_distinct: DataFrame, by: list[str] | None = None) ->
     add up to ``raw_rows``.  ``<rule>_fail_rows`` counts rows failing each
     rule; rules overlap, so these may add up to more than ``invalid_rows``.
     """
-    by = by or ["source_month"]
-    copies = F.col("copies")
-    valid = F.col("is_valid_trip")
-    aggs = [F.sum(copies).cast("bigint").alias("raw_rows")]
-    aggs += [F.sum(F.when(~F.col(r), copies).otherwise(F.lit(0))).cast("bigint").alias(f"{r}_fail_rows") for r in RULE_NAMES]
-    aggs += [
-        F.sum(F.when(valid, F.lit(0)).otherwise(copies)).cast("bigint").alias("invalid_rows"),
-        F.sum(F.when(valid, copies - 1).otherwise(F.lit(0))).cast("bigint").alias("repeat_rows_removed"),
-        F.count_if(valid).alias("clean_rows"),
-    ]
-    return flagged_distinct.groupBy(*by).agg(*aggs).withColumnRenamed("source_month", "month")
+    return lineage_columns(rule_counts(flagged_distinct, by or ["source_month"]), by)
 
 
-def failure_counts(flagged: DataFrame, by: list[str], with_pct: bool = False) -> DataFrame:
-    """Rows, failures per rule and invalid rows per group, repeats counted each time.
+def lineage_columns(counts: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """The columns of ``lineage_counts`` from ``rule_counts``."""
+    out = [F.col(c) for c in by or ["source_month"]] + [F.col("total_rows").cast("bigint").alias("raw_rows")]
+    out += [F.col(f"{r}_fail_count").cast("bigint").alias(f"{r}_fail_rows") for r in RULE_NAMES]
+    repeats = F.col("total_rows") - F.col("invalid_count") - F.col("clean_rows")
+    out += [F.col("invalid_count").cast("bigint").alias("invalid_rows"), repeats.cast("bigint").alias("repeat_rows_removed"), F.col("clean_rows")]
+    return counts.select(*out).withColumnRenamed("source_month", "month")
 
-    With ``with_pct`` each count gets a ``_fail_percentage`` companion
-    (rounded, halves to even), as in the one-month audit.
-    """
+
+def failure_counts(flagged: DataFrame, by: list[str]) -> DataFrame:
+    """Rows, failures per rule and invalid rows per group, repeats counted each time."""
     aggs = [F.count(F.lit(1)).alias("total_rows")]
     aggs += [F.count_if(~F.col(r)).alias(f"{r}_fail_count") for r in RULE_NAMES]
     aggs.append(F.count_if(~F.col("is_valid_trip")).alias("invalid_count"))
-    g = flagged.groupBy(*by).agg(*aggs)
-    if not with_pct:
-        return g
-    total = F.col("total_rows")
-    out = [F.col(c) for c in by]
-    for r in RULE_NAMES:
-        out += [F.col(f"{r}_fail_count"), pct(F.col(f"{r}_fail_count"), total).alias(f"{r}_fail_percentage")]
-    out += [
-        F.col("invalid_count").alias("total_invalid_count"),
-        pct(F.col("invalid_count"), total).alias("total_invalid_percentage"),
-    ]
-    return g.select(*out)
+    return flagged.groupBy(*by).agg(*aggs)
 
 
 def original_measures(raw: DataFrame, time_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:

@@ -10,42 +10,39 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareline.operators.quality import (
-    CLEAN_COLUMNS,
     RULE_NAMES,
     clean_rows,
     distinct_flagged,
     failure_counts,
     flag_trips,
+    lineage_columns,
     lineage_counts,
     missing_counts,
     original_measures,
+    pct,
+    qa_percentages,
     qa_summary,
+    stored_counts,
     strict_flags,
 )
 from fareline.plans.tables import (
+    CLEAN_SCHEMA,
     DEFAULT_YEAR,
     TRIP_TABLES,
     month_raw_trips,
     raw_trips,
+    read_clean_table,
     table_path,
     year_raw_trips,
     zones,
 )
-from fareline.sources.files import cut_lineage, run_dir, write_partitioned, write_report_csv
-from fareline.sources.trips import TRIP_SCHEMA, TRIP_COLUMNS, in_months
-
-CLEAN_SCHEMA = T.StructType(
-    list(TRIP_SCHEMA.fields)
-    + [T.StructField("trip_duration", T.DoubleType()), T.StructField("avg_speed", T.DoubleType())]
-)
-
+from fareline.sources.files import cut_lineage, is_complete, read_report_csv, run_dir, write_partitioned, write_report_csv
+from fareline.sources.trips import TRIP_COLUMNS, in_months
 
 def unified_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both monthly layouts in one typed schema, one row per raw row, tagged with the file month."""
@@ -99,11 +96,6 @@ def qa_summary_by_vendor(spark: SparkSession, data_dir: str, year: int = DEFAULT
     return qa_summary(flagged, by=["source_month", "VendorID"])
 
 
-def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
-    """A clean table written by ``clean_monthly_trips``, columns in their usual order."""
-    return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*CLEAN_COLUMNS)
-
-
 def clean_monthly_trips(
     spark: SparkSession,
     data_dir: str,
@@ -119,14 +111,13 @@ def clean_monthly_trips(
     later stages start from storage rather than from this job's lineage.
     """
     out_dir = out_dir or run_dir(spark, "clean")
-    flagged = distinct_flagged(year_raw_trips(spark, data_dir, year)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_partitioned(clean_rows(flagged), f"{out_dir}/clean_trips")
-        write_report_csv(qa_summary(flagged), f"{out_dir}/qa_summary", order_by=["month"])
-        write_report_csv(lineage_counts(flagged), f"{out_dir}/clean_trip_lineage", order_by=["month"])
-    finally:
-        flagged.unpersist()
-    return read_clean_table(spark, f"{out_dir}/clean_trips")
+    raw = year_raw_trips(spark, data_dir, year)
+    write_partitioned(clean_rows(distinct_flagged(raw)), f"{out_dir}/clean_trips")
+    table = read_clean_table(spark, f"{out_dir}/clean_trips")
+    counts = cut_lineage(stored_counts(flag_trips(raw), table), "month-counts")
+    write_report_csv(qa_percentages(counts), f"{out_dir}/qa_summary", order_by=["month"])
+    write_report_csv(lineage_columns(counts), f"{out_dir}/clean_trip_lineage", order_by=["month"])
+    return table
 
 
 QA_SCHEMA = T.StructType(
@@ -135,6 +126,12 @@ QA_SCHEMA = T.StructType(
     + [T.StructField("total_dropped_count", T.LongType()), T.StructField("total_dropped_pct", T.DoubleType())]
 )
 
+LINEAGE_SCHEMA = T.StructType(
+    [T.StructField("month", T.StringType()), T.StructField("raw_rows", T.LongType())]
+    + [T.StructField(f"{r}_fail_rows", T.LongType()) for r in RULE_NAMES]
+    + [T.StructField(c, T.LongType()) for c in ("invalid_rows", "repeat_rows_removed", "clean_rows")]
+)
+
 _MONTH_TEXT = re.compile(r"^[0-9]{4}-[0-9]{2}$")
 
 
@@ -142,6 +139,29 @@ def _year_months(year: int) -> list[str]:
     return [f"{int(year):04d}-{m:02d}" for m in range(1, 13)]
 
 
+def stored_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The report at ``path``, or its ``_next`` copy if a rerun stopped while replacing the report.
+
+    A report that is nowhere complete is an error: taking it for an empty
+    one would lose its other months.
+    """
+    for place in (path, f"{path}_next"):
+        if is_complete(spark, place):
+            return read_report_csv(spark, place, schema)
+    raise FileNotFoundError(f"no complete report at {path}; clean the whole year again")
+
+
+def replace_report_months(old: DataFrame, fresh: DataFrame, months: list[str], path: str) -> None:
+    """Put the ``months`` of ``fresh`` in the place of those in ``old`` and write the report to ``path``.
+
+    The new report is complete in ``<path>_next`` before the old one goes, so
+    a stop at any point leaves one that ``stored_report`` finds.
+    """
+    merged = cut_lineage(old.where(~F.col("month").isin(months)).unionByName(fresh), "report")
+    for place in (f"{path}_next", path):
+        write_report_csv(merged, place, order_by=["month"])
+
+
 def clean_month_rerun(
     spark: SparkSession,
     data_dir: str,
@@ -150,19 +170,18 @@ def clean_month_rerun(
     report_path: str | None = None,
     year: int = DEFAULT_YEAR,
 ) -> DataFrame:
-    """Re-clean the listed months and replace only them in the clean table and its QA report.
-
-    ``clean_dir`` is a table written by ``clean_monthly_trips`` (its QA
-    report defaults to the ``qa_summary`` beside it).  Without one, the
-    whole year is cleaned first into a fresh run folder.  ``months``
-    defaults to every month of ``year``.
-
-    Each listed month is replaced with one static-partition
-    ``INSERT OVERWRITE``: its old files go and its new clean rows (possibly
-    none) are committed through Spark's output committer.  Other months are
-    never touched, so a second run with the same list changes nothing and a
-    run stopped part-way can simply be started again.  Returns the whole
-    clean table afterwards.
+    """Re-clean the listed months and replace only them in the clean table and its reports.
+
+    ``clean_dir`` is a table written by ``clean_monthly_trips``; the lineage
+    ledger stands beside it, and so does the QA report unless ``report_path``
+    says otherwise.  Without ``clean_dir``, the whole year is cleaned first
+    into a fresh run folder.  ``months`` defaults to every month of ``year``.
+
+    One dynamic partition overwrite replaces the listed months; a month left
+    without clean rows is emptied on its own.  Other months are never
+    touched, so a second run with the same list changes nothing, and a run
+    stopped at any point can be started again.  Returns the whole clean table
+    afterwards.
     """
     months = sorted(set(months or _year_months(year)))
     for m in months:
@@ -171,39 +190,37 @@ def clean_month_rerun(
     if clean_dir is None:
         out_dir = run_dir(spark, "clean")
         clean_monthly_trips(spark, data_dir, year, out_dir)
-        clean_dir, report_path = f"{out_dir}/clean_trips", report_path or f"{out_dir}/qa_summary"
-    report_path = report_path or f"{clean_dir.rstrip('/').rsplit('/', 1)[0]}/qa_summary"
-
-    flagged = distinct_flagged(month_raw_trips(spark, data_dir, months)).persist(StorageLevel.MEMORY_AND_DISK)
-    suffix = uuid.uuid4().hex[:12]
-    table, view = f"fareline_clean_{suffix}", f"fareline_rerun_{suffix}"
-    data_cols = [c for c in CLEAN_COLUMNS if c != "source_month"]
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in CLEAN_SCHEMA.fields if f.name != "source_month")
+        clean_dir = f"{out_dir}/clean_trips"
+    beside = clean_dir.rstrip("/").rsplit("/", 1)[0]
+    report_path, lineage_path = report_path or f"{beside}/qa_summary", f"{beside}/clean_trip_lineage"
+    old_report = stored_report(spark, report_path, QA_SCHEMA)
+    old_lineage = stored_report(spark, lineage_path, LINEAGE_SCHEMA)
+
+    raw = month_raw_trips(spark, data_dir, months)
+    fresh = cut_lineage(clean_rows(distinct_flagged(raw)), "fresh-months")
+    counts = cut_lineage(stored_counts(flag_trips(raw), fresh), "month-counts")
+    write_partitioned(fresh, clean_dir, only_present=True)
+    filled = {r["source_month"] for r in counts.where("clean_rows > 0").select("source_month").collect()}  # months
+    empty_months(spark, clean_dir, [m for m in months if m not in filled])
+    replace_report_months(old_report, qa_percentages(counts), months, report_path)
+    replace_report_months(old_lineage, lineage_columns(counts), months, lineage_path)
+    return read_clean_table(spark, clean_dir)
+
+
+def empty_months(spark: SparkSession, clean_dir: str, months: list[str]) -> None:
+    """Leave no rows of ``months`` in the clean table."""
+    if not months:
+        return
+    table = f"fareline_clean_{uuid.uuid4().hex[:12]}"
+    fields = [f for f in CLEAN_SCHEMA.fields if f.name != "source_month"]
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in fields)
+    spark.sql(f"CREATE TABLE {table} ({ddl}, source_month string) USING parquet PARTITIONED BY (source_month) LOCATION '{clean_dir}'")
     try:
-        clean_rows(flagged).createOrReplaceTempView(view)
-        spark.sql(
-            f"CREATE TABLE {table} ({ddl}, source_month string) USING parquet "
-            f"PARTITIONED BY (source_month) LOCATION '{clean_dir}'"
-        )
-        select = ", ".join(f"`{c}`" for c in data_cols)
         for m in months:
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {table} PARTITION (source_month = '{m}') "
-                f"SELECT {select} FROM {view} WHERE source_month = '{m}'"
-            )
-        fresh = qa_summary(flagged)
-        try:
-            old = spark.read.schema(QA_SCHEMA).option("header", True).csv(report_path)
-            kept = cut_lineage(old.where(~F.col("month").isin(months)))
-            report = kept.unionByName(fresh)
-        except AnalysisException:
-            report = fresh
-        write_report_csv(report, report_path, order_by=["month"])
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (source_month = '{m}') SELECT {nothing} WHERE false")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.catalog.dropTempView(view)
-        flagged.unpersist()
-    return read_clean_table(spark, clean_dir)
 
 
 def strict_month_audit(spark: SparkSession, data_dir: str, month: str = "2019-01") -> DataFrame:
@@ -223,8 +240,6 @@ def strict_month_audit(spark: SparkSession, data_dir: str, month: str = "2019-01
     )
     month_no = F.lit(int(month.split("-")[1]))
     total = F.col("total_rows")
-    from fareline.operators.quality import pct
-
     out = [month_no.alias("month")]
     for r in RULE_NAMES:
         c = F.col(f"{r}_fail_count").cast("bigint")

@@ -32,12 +32,12 @@ from fareline.sources.files import cut_lineage, run_dir, write_report_csv
 PAYMENT_COLUMNS = {0.0: "unknown", 1.0: "credit_card", 2.0: "cash", 3.0: "no_charge", 4.0: "dispute"}
 
 
-def keyed_clean_trips(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def keyed_clean_trips(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clean_path: str | None = None) -> DataFrame:
     """The columns of clean trips that KPIs read, plus calendar keys."""
-    return calendar_keys(clean_trips(spark, data_dir, year).select(*KPI_INPUT_COLUMNS))
+    return calendar_keys(clean_trips(spark, data_dir, year, clean_path).select(*KPI_INPUT_COLUMNS))
 
 
-def kpi_input(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def kpi_input(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clean_path: str | None = None) -> DataFrame:
     """``keyed_clean_trips`` written once as a narrow table and read back.
 
     Exact quantiles read their input more than once (the measures with a
@@ -45,7 +45,7 @@ def kpi_input(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> D
     keeps the raw files from being cleaned again for each pass and lets a
     lost executor restart from storage.
     """
-    return cut_lineage(keyed_clean_trips(spark, data_dir, year), "kpi-input")
+    return cut_lineage(keyed_clean_trips(spark, data_dir, year, clean_path), "kpi-input")
 
 
 def daily_table(trips: DataFrame, approx: bool = False) -> DataFrame:
@@ -66,73 +66,73 @@ def hourly_table(trips: DataFrame, exact: bool = False, totals=None) -> DataFram
     return with_shares(merged, totals)
 
 
-def kpi_daily(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def kpi_daily(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clean_path: str | None = None) -> DataFrame:
     """Twelve trip measures per pickup date, with shares of the year."""
-    return daily_table(kpi_input(spark, data_dir, year))
+    return daily_table(kpi_input(spark, data_dir, year, clean_path))
 
 
-def approx_kpi_daily(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def approx_kpi_daily(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clean_path: str | None = None) -> DataFrame:
     """``kpi_daily`` with sketch-based quantiles (rank error at most n/10000 per group)."""
-    return daily_table(kpi_input(spark, data_dir, year), approx=True)
+    return daily_table(kpi_input(spark, data_dir, year, clean_path), approx=True)
 
 
-def kpi_daily_by_vendor(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def kpi_daily_by_vendor(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clean_path: str | None = None) -> DataFrame:
     """Twelve trip measures per pickup date and meter vendor, shares of the whole year."""
-    return with_shares(kpi(kpi_input(spark, data_dir, year), ["date", "VendorID"]))
+    return with_shares(kpi(kpi_input(spark, data_dir, year, clean_path), ["date", "VendorID"]))
 
 
-def kpi_monthly(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def kpi_monthly(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clean_path: str | None = None) -> DataFrame:
     """Twelve trip measures per pickup month, with shares of the year."""
-    return monthly_table(kpi_input(spark, data_dir, year))
+    return monthly_table(kpi_input(spark, data_dir, year, clean_path))
 
 
-def kpi_monthly_pickup(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def kpi_monthly_pickup(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clean_path: str | None = None) -> DataFrame:
     """Twelve trip measures per month and pickup zone, shares of the whole year."""
-    return monthly_table(kpi_input(spark, data_dir, year), "PULocationID")
+    return monthly_table(kpi_input(spark, data_dir, year, clean_path), "PULocationID")
 
 
-def approx_kpi_monthly_pickup(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def approx_kpi_monthly_pickup(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clean_path: str | None = None) -> DataFrame:
     """``kpi_monthly_pickup`` with sketch-based quantiles, for hot zones at full scale."""
-    return monthly_table(kpi_input(spark, data_dir, year), "PULocationID", approx=True)
+    return monthly_table(kpi_input(spark, data_dir, year, clean_path), "PULocationID", approx=True)
 
 
-def kpi_monthly_dropoff(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def kpi_monthly_dropoff(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clean_path: str | None = None) -> DataFrame:
     """Twelve trip measures per month and dropoff zone, shares of the whole year."""
-    return monthly_table(kpi_input(spark, data_dir, year), "DOLocationID")
+    return monthly_table(kpi_input(spark, data_dir, year, clean_path), "DOLocationID")
 
 
-def kpi_monthly_payment_type(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def kpi_monthly_payment_type(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clean_path: str | None = None) -> DataFrame:
     """Twelve trip measures per month and payment type, shares of the whole year."""
-    return monthly_table(kpi_input(spark, data_dir, year), "payment_type")
+    return monthly_table(kpi_input(spark, data_dir, year, clean_path), "payment_type")
 
 
-def kpi_weekly(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def kpi_weekly(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clean_path: str | None = None) -> DataFrame:
     """Weekly measures; a week spanning two months averages its two monthly parts."""
-    return weekly_table(kpi_input(spark, data_dir, year))
+    return weekly_table(kpi_input(spark, data_dir, year, clean_path))
 
 
-def kpi_weekly_exact(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def kpi_weekly_exact(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clean_path: str | None = None) -> DataFrame:
     """Weekly measures computed over each week's trips at once."""
-    return weekly_table(kpi_input(spark, data_dir, year), exact=True)
+    return weekly_table(kpi_input(spark, data_dir, year, clean_path), exact=True)
 
 
-def kpi_hourly(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def kpi_hourly(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clean_path: str | None = None) -> DataFrame:
     """Measures per weekday and hour, merged from monthly parts, with the weekday label."""
-    return hourly_table(kpi_input(spark, data_dir, year))
+    return hourly_table(kpi_input(spark, data_dir, year, clean_path))
 
 
-def kpi_hourly_exact(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def kpi_hourly_exact(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clean_path: str | None = None) -> DataFrame:
     """Measures per weekday and hour over all the year's trips in each slot."""
-    return hourly_table(kpi_input(spark, data_dir, year), exact=True)
+    return hourly_table(kpi_input(spark, data_dir, year, clean_path), exact=True)
 
 
-def kpi_hourly_timeseries(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def kpi_hourly_timeseries(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clean_path: str | None = None) -> DataFrame:
     """Trips, mean speed, money and distance per date and hour (no row for empty hours)."""
-    return hourly_series(keyed_clean_trips(spark, data_dir, year))
+    return hourly_series(keyed_clean_trips(spark, data_dir, year, clean_path))
 
 
 def kpi_build(
-    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, out_dir: str | None = None, clean_path: str | None = None
 ) -> DataFrame:
     """Build and write the eight KPI tables of a year; return the monthly one.
 
@@ -145,7 +145,7 @@ def kpi_build(
     the cluster.  Raises when the year has no clean trips.
     """
     out_dir = out_dir or run_dir(spark, "kpi")
-    trips = keyed_clean_trips(spark, data_dir, year).persist(StorageLevel.MEMORY_AND_DISK)
+    trips = keyed_clean_trips(spark, data_dir, year, clean_path).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if trips.count() == 0:
             raise ValueError(f"no clean trips in {year}; nothing to aggregate")
@@ -182,82 +182,82 @@ def kpi_build(
 # Views over the KPI tables.
 
 
-def daily_revenue_volume(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def daily_revenue_volume(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clean_path: str | None = None) -> DataFrame:
     """Daily trips beside daily revenue, for the revenue-versus-volume trend."""
-    daily = kpi(keyed_clean_trips(spark, data_dir, year), ["date"], quantiles=False)
+    daily = kpi(keyed_clean_trips(spark, data_dir, year, clean_path), ["date"], quantiles=False)
     return daily.select("date", "trips", F.col("total_money").alias("revenue"))
 
 
-def payment_revenue_pivot(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def payment_revenue_pivot(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clean_path: str | None = None) -> DataFrame:
     """Revenue per month, one column per payment type (NULL where a type has no trips)."""
-    trips = keyed_clean_trips(spark, data_dir, year)
+    trips = keyed_clean_trips(spark, data_dir, year, clean_path)
     per_type = trips.where(F.col("payment_type").isNotNull()).groupBy("month", "payment_type").agg(
         F.sum(F.col("total_amount").cast("double")).alias("total_money")
     )
     return labelled_pivot(per_type, "month", "payment_type", "total_money", PAYMENT_COLUMNS)
 
 
-def speed_by_hour(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def speed_by_hour(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clean_path: str | None = None) -> DataFrame:
     """Congestion index: the unweighted mean of the weekday slots' mean speed per hour."""
-    hourly = kpi_merged(keyed_clean_trips(spark, data_dir, year), ["dow", "hour"], quantiles=False)
+    hourly = kpi_merged(keyed_clean_trips(spark, data_dir, year, clean_path), ["dow", "hour"], quantiles=False)
     return hourly.groupBy("hour").agg(F.avg("speed_mean").alias("speed_mean"))
 
 
-def revenue_per_trip_matrix(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def revenue_per_trip_matrix(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clean_path: str | None = None) -> DataFrame:
     """Revenue per trip as a weekday-by-hour matrix, Monday first."""
-    hourly = with_day_label(kpi_merged(keyed_clean_trips(spark, data_dir, year), ["dow", "hour"], quantiles=False))
+    hourly = with_day_label(kpi_merged(keyed_clean_trips(spark, data_dir, year, clean_path), ["dow", "hour"], quantiles=False))
     return week_matrix(hourly, F.try_divide(F.col("total_money"), F.col("trips")))
 
 
-def trips_matrix(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def trips_matrix(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clean_path: str | None = None) -> DataFrame:
     """Trip counts as a weekday-by-hour matrix, Monday first."""
-    hourly = with_day_label(kpi_merged(keyed_clean_trips(spark, data_dir, year), ["dow", "hour"], quantiles=False))
+    hourly = with_day_label(kpi_merged(keyed_clean_trips(spark, data_dir, year, clean_path), ["dow", "hour"], quantiles=False))
     return week_matrix(hourly, "trips", out_type="bigint")
 
 
-def _daily_distance_means(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
-    trips = keyed_clean_trips(spark, data_dir, year)
+def _daily_distance_means(spark: SparkSession, data_dir: str, year: int, clean_path: str | None = None) -> DataFrame:
+    trips = keyed_clean_trips(spark, data_dir, year, clean_path)
     return trips.where(F.col("date").isNotNull()).groupBy("date").agg(F.avg("trip_distance").alias("distance_mean"))
 
 
-def distance_mean_histogram(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, bins: int = 36) -> DataFrame:
+def distance_mean_histogram(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, bins: int = 36, clean_path: str | None = None) -> DataFrame:
     """Density histogram of the daily mean trip distance."""
-    return histogram(_daily_distance_means(spark, data_dir, year), "distance_mean", bins)
+    return histogram(_daily_distance_means(spark, data_dir, year, clean_path), "distance_mean", bins)
 
 
-def distance_mean_kde(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, points: int = 200) -> DataFrame:
+def distance_mean_kde(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, points: int = 200, clean_path: str | None = None) -> DataFrame:
     """Gaussian kernel density curve of the daily mean trip distance."""
-    return gaussian_kde(_daily_distance_means(spark, data_dir, year), "distance_mean", points)
+    return gaussian_kde(_daily_distance_means(spark, data_dir, year, clean_path), "distance_mean", points)
 
 
-def weekly_duration_band(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def weekly_duration_band(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clean_path: str | None = None) -> DataFrame:
     """Weekly median and 95th percentile duration (month-merged as in ``kpi_weekly``)."""
-    weekly = kpi_merged(kpi_input(spark, data_dir, year), ["week_start"])
+    weekly = kpi_merged(kpi_input(spark, data_dir, year, clean_path), ["week_start"])
     return weekly.select("week_start", "duration_p50", "duration_p95").orderBy("week_start")
 
 
-def _zone_trips(spark: SparkSession, data_dir: str, year: int, key: str) -> DataFrame:
-    trips = keyed_clean_trips(spark, data_dir, year)
+def _zone_trips(spark: SparkSession, data_dir: str, year: int, key: str, clean_path: str | None = None) -> DataFrame:
+    trips = keyed_clean_trips(spark, data_dir, year, clean_path)
     return trips.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.col("VendorID")).alias("trips"))
 
 
-def pickup_zone_pareto(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def pickup_zone_pareto(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clean_path: str | None = None) -> DataFrame:
     """Pickup zones by trips, busiest first, with cumulative percent and zone name."""
-    return pareto(_zone_trips(spark, data_dir, year, "PULocationID"), "PULocationID", zones=zones(spark, data_dir))
+    return pareto(_zone_trips(spark, data_dir, year, "PULocationID", clean_path), "PULocationID", zones=zones(spark, data_dir))
 
 
-def dropoff_zone_pareto(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def dropoff_zone_pareto(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clean_path: str | None = None) -> DataFrame:
     """Dropoff zones by trips, busiest first, with cumulative percent and zone name."""
-    return pareto(_zone_trips(spark, data_dir, year, "DOLocationID"), "DOLocationID", zones=zones(spark, data_dir))
+    return pareto(_zone_trips(spark, data_dir, year, "DOLocationID", clean_path), "DOLocationID", zones=zones(spark, data_dir))
 
 
-def top_pickup_zones(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, top_n: int = 50) -> DataFrame:
+def top_pickup_zones(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, top_n: int = 50, clean_path: str | None = None) -> DataFrame:
     """The busiest pickup zones; cumulative percent stays relative to all zones."""
-    counts = _zone_trips(spark, data_dir, year, "PULocationID")
+    counts = _zone_trips(spark, data_dir, year, "PULocationID", clean_path)
     return pareto(counts, "PULocationID", zones=zones(spark, data_dir), top_n=top_n)
 
 
-def top_dropoff_zones(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, top_n: int = 50) -> DataFrame:
+def top_dropoff_zones(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, top_n: int = 50, clean_path: str | None = None) -> DataFrame:
     """The busiest dropoff zones; cumulative percent stays relative to all zones."""
-    counts = _zone_trips(spark, data_dir, year, "DOLocationID")
+    counts = _zone_trips(spark, data_dir, year, "DOLocationID", clean_path)
     return pareto(counts, "DOLocationID", zones=zones(spark, data_dir), top_n=top_n)

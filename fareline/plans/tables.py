@@ -8,10 +8,11 @@ A data folder holds one Parquet table (file or folder) per name:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from fareline.functions.columns import calendar_keys
-from fareline.operators.quality import clean
-from fareline.sources.trips import in_months, in_year, read_trip_files
+from fareline.operators.quality import CLEAN_COLUMNS, clean
+from fareline.sources.trips import TRIP_SCHEMA, in_months, in_year, read_trip_files
 from fareline.sources.zones import current_zones, read_zone_lookup
 
 # Trip tables, one per file layout.
@@ -23,6 +24,11 @@ DEFAULT_YEAR = 2019
 HOLDOUT_YEAR = 2020
 HOLDOUT_MONTHS = (1, 2)
 
+CLEAN_SCHEMA = T.StructType(
+    list(TRIP_SCHEMA.fields)
+    + [T.StructField("trip_duration", T.DoubleType()), T.StructField("avg_speed", T.DoubleType())]
+)
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -43,14 +49,25 @@ def month_raw_trips(spark: SparkSession, data_dir: str, months: list[str]) -> Da
     return raw_trips(spark, data_dir).where(in_months(months))
 
 
-def clean_trips(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Clean trips of ``year``: valid rows, each distinct row once."""
+def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
+    """A stored clean table, columns in their usual order; a missing folder is an error."""
+    return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*CLEAN_COLUMNS)
+
+
+def clean_trips(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clean_path: str | None = None) -> DataFrame:
+    """Clean trips of ``year``: valid rows, each distinct row once.
+
+    They are read from the stored clean table at ``clean_path`` where one is
+    given, else cleaned from the raw files in ``data_dir``.
+    """
+    if clean_path:
+        return read_clean_table(spark, clean_path).where(in_year(year))
     return clean(year_raw_trips(spark, data_dir, year))
 
 
-def clean_trips_keyed(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def clean_trips_keyed(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clean_path: str | None = None) -> DataFrame:
     """Clean trips of ``year`` with calendar keys (date, month, week_start, dow, hour)."""
-    return calendar_keys(clean_trips(spark, data_dir, year))
+    return calendar_keys(clean_trips(spark, data_dir, year, clean_path))
 
 
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,17 +44,17 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{base.rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def write_partitioned(df: DataFrame, path: str, by: str = "source_month", only_listed: bool = False) -> None:
+def write_partitioned(df: DataFrame, path: str, by: str = "source_month", only_present: bool = False) -> None:
     """Write Parquet partitioned by ``by``; rows are dealt by it first, so the files follow the data's size.
 
-    A partition value without rows writes nothing.  ``only_listed`` switches
+    A partition value without rows writes nothing.  ``only_present`` switches
     to dynamic partition overwrite: only partitions present in ``df`` are
     replaced and the rest of the table stays as it was.  Each partition
     commit goes through Spark's output committer, so a stopped run leaves the
     previous contents of its partitions in place.
     """
     w = df.hint("rebalance", F.col(by)).write.mode("overwrite").partitionBy(by)
-    if only_listed:
+    if only_present:
         w = w.option("partitionOverwriteMode", "dynamic")
     w.parquet(path)
 
@@ -71,12 +71,18 @@ def write_report_csv(df: DataFrame, path: str, order_by: list[str] | None = None
     out.write.mode("overwrite").option("header", True).csv(path)
 
 
-def read_report_csv(spark: SparkSession, path: str, schema: T.StructType, columns: list[str] | None = None) -> DataFrame:
+def read_report_csv(spark: SparkSession, path: str, schema: T.StructType | str, columns: list[str] | None = None) -> DataFrame:
     """Read a CSV report written by ``write_report_csv`` with an explicit schema."""
     df = spark.read.schema(schema).option("header", True).csv(path)
     return df.select(*columns) if columns else df
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the folder ``path`` has run to its end."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder of the shared output folder and read it back.
 

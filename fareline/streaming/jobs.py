@@ -5,28 +5,28 @@ keep up as monthly files land.  Every query keeps its progress and state in
 a checkpoint folder under the shared output folder: restarting a stopped
 query neither loses nor repeats rows.  Aggregates keep no watermark, since a
 late row must still update its group; their groups are bounded (months,
-hours of a year, days), so their state stays small.  The cleaning stream's
-dedup state holds every distinct valid row seen, which is what "drop
-repeats across batches, whatever their arrival order" requires; it uses the
-RocksDB state store so that state lives on local disk, not on the heap.
+hours of a year, days), so their state stays small.  The cleaning stream keeps
+no state of its own: a valid trip belongs to one file month, so each batch is
+compared with what earlier batches stored for the same months.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from fareline.functions.columns import calendar_keys
 from fareline.operators.evaluate import daily_actuals
 from fareline.operators.kpi import hourly_series
-from fareline.operators.quality import CLEAN_COLUMNS, RULE_NAMES, derive_measures, fill_defaults, flag_rules, flag_trips, standard_rules
-from fareline.plans.cleaning import CLEAN_SCHEMA, read_clean_table
-from fareline.plans.tables import DEFAULT_YEAR, TRIP_TABLES, holdout_months, table_path
-from fareline.sources.files import run_dir
-from fareline.sources.trips import TRIP_COLUMNS, in_year, to_trip_schema
+from fareline.operators.quality import RULE_NAMES, clean, flag_trips
+from fareline.plans.tables import CLEAN_SCHEMA, DEFAULT_YEAR, TRIP_TABLES, holdout_months, read_clean_table, table_path
+from fareline.sources.files import cut_lineage, run_dir, write_partitioned
+from fareline.sources.trips import in_months, in_year, to_trip_schema
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Columns of the streamed clean table: each batch has a folder of its own.
+STORED_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, T.StructField("batch", T.LongType())])
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -71,40 +71,43 @@ def _overwrite_each_batch(path: str):
     return write
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB_PROVIDER)
+def store_new_trips(table: str):
+    """Write each batch's clean trips that no earlier batch has stored, in a folder of its own under ``table``.
 
+    A batch that is repeated after a stop replaces its own folder, so it
+    neither loses nor repeats rows.  Only the stored months that the batch
+    holds are read.
+    """
 
-def clean_stream(stream: DataFrame, year: int | None = DEFAULT_YEAR) -> DataFrame:
-    """Clean trips from a typed trip stream: fills, measures, rules, valid rows once each.
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        trips = cut_lineage(clean(batch), "stream-batch")
+        if batch_id:
+            months = [r["source_month"] for r in trips.select("source_month").distinct().collect()]
+            stored = spark.read.schema(STORED_SCHEMA).parquet(table).where((F.col("batch") < batch_id) & in_months(months))
+            trips = trips.subtract(stored.select(*trips.columns))
+        write_partitioned(trips, f"{table}/batch={batch_id}")
 
-    Repeats are dropped across all batches with a stateful dedup on the
-    whole filled row; no watermark, so no row is ever dropped as late.
-    """
-    rows = stream.where(in_year(year)) if year is not None else stream
-    flagged = flag_rules(derive_measures(fill_defaults(rows)), standard_rules())
-    valid = flagged.where(F.col("is_valid_trip")).select(*CLEAN_COLUMNS)
-    return valid.dropDuplicates(TRIP_COLUMNS)
+    return write
 
 
 def streaming_clean_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int | None = DEFAULT_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    year: int | None = DEFAULT_YEAR,
+    files_per_batch: int = 16,
 ) -> DataFrame:
-    """Clean trip files continuously into a table partitioned by file month.
+    """Clean trip files continuously into a table partitioned by batch and file month.
 
-    Writes ``<out_dir>/clean_trips`` with the file sink (exactly-once through
-    its commit log) and returns that table once all available files are in.
+    Writes ``<out_dir>/clean_trips`` and returns that table once all
+    available files are in.  No row is dropped as late, and a trip repeated
+    in a later batch is stored once.
     """
     out_dir = out_dir or run_dir(spark, "stream-clean")
-    _use_rocksdb(spark)
-    cleaned = clean_stream(trip_stream(spark, data_dir), year)
-    writer = cleaned.writeStream.format("parquet").outputMode("append").partitionBy("source_month").option(
-        "path", f"{out_dir}/clean_trips"
-    )
-    _run(writer, f"{out_dir}/_checkpoints/clean")
+    trips = trip_stream(spark, data_dir, files_per_batch)
+    trips = trips.where(in_year(year)) if year is not None else trips
+    _run(trips.writeStream.foreachBatch(store_new_trips(f"{out_dir}/clean_trips")), f"{out_dir}/_checkpoints/clean")
     return read_clean_table(spark, f"{out_dir}/clean_trips")
 
 
@@ -118,7 +121,7 @@ def streaming_hourly_series(
     """
     out_dir = out_dir or run_dir(spark, "stream-hourly")
     streaming_clean_ingest(spark, data_dir, out_dir, year)
-    clean = spark.readStream.schema(CLEAN_SCHEMA).option("maxFilesPerTrigger", 4).parquet(f"{out_dir}/clean_trips")
+    clean = spark.readStream.schema(STORED_SCHEMA).option("maxFilesPerTrigger", 4).parquet(f"{out_dir}/clean_trips")
     series = hourly_series(calendar_keys(clean))
     writer = series.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(f"{out_dir}/hourly_series"))
     _run(writer, f"{out_dir}/_checkpoints/hourly")

@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from fareline.plans import cleaning, kpis
+from fareline.plans import anomalies, cleaning, forecasting, kpis
 from fareline.streaming import jobs as streaming
 
 
@@ -45,18 +46,70 @@ def test_streaming_counts_equal_batch(spark, sf0001):
     assert rows_of(streaming.streaming_daily_actuals(spark, sf0001)) == rows_of(daily_actual_counts(spark, sf0001))
 
 
-def test_month_rerun_replaces_only_listed_months(spark, sf0001, tmp_path):
-    out = str(tmp_path / "clean")
-    full = rows_of(cleaning.clean_monthly_trips(spark, sf0001, out_dir=out))
-    table = f"{out}/clean_trips"
-    again = rows_of(cleaning.clean_month_rerun(spark, sf0001, ["2019-03", "2019-07"], clean_dir=table))
-    assert again == full
-    twice = rows_of(cleaning.clean_month_rerun(spark, sf0001, ["2019-03", "2019-07"], clean_dir=table))
-    assert twice == full
-    report = spark.read.option("header", True).csv(f"{out}/qa_summary")
-    assert sorted(r.month for r in report.collect()) == sorted({r[19] for r in full})
-    months = {m for m in os.listdir(table) if m.startswith("source_month=")}
-    assert "source_month=2019-03" in months
+def trip_folder(spark, source, to, change=None):
+    """A copy of a data folder's trip tables, one of them changed."""
+    for name in ("trip_records", "trip_records_legacy"):
+        trips = spark.read.parquet(f"{source}/{name}.parquet")
+        (change(trips) if change and name == "trip_records" else trips).write.parquet(f"{to}/{name}.parquet")
+    return str(to)
+
+
+def stored_tables(spark, out):
+    reports = [rows_of(spark.read.option("header", True).csv(f"{out}/{name}")) for name in ("qa_summary", "clean_trip_lineage")]
+    return [rows_of(cleaning.read_clean_table(spark, f"{out}/clean_trips")), *reports]
+
+
+def test_month_rerun_equals_a_fresh_clean(spark, sf0001, tmp_path, monkeypatch):
+    # made-up re-issue: May loses its dear trips, July has no valid trip left
+    cheaper = (F.col("source_month") != "2019-05") | (F.col("total_amount") < 12)
+    no_vendor = F.when(F.col("source_month") != "2019-07", F.col("VendorID"))
+    new = trip_folder(spark, sf0001, tmp_path / "new", lambda t: t.where(cheaper).withColumn("VendorID", no_vendor))
+    out, fresh, months = str(tmp_path / "out"), str(tmp_path / "fresh"), ["2019-05", "2019-07"]
+    cleaning.clean_monthly_trips(spark, sf0001, out_dir=out)
+    cleaning.clean_monthly_trips(spark, new, out_dir=fresh)
+    before, expected = stored_tables(spark, out), stored_tables(spark, fresh)
+    assert before != expected and not [r for r in expected[0] if "2019-07" in r]
+
+    write = cleaning.write_report_csv
+
+    def stop_half_way(df, path, order_by=None):
+        if path.endswith("qa_summary"):
+            df.limit(0).write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").csv(path)
+            raise InterruptedError
+        write(df, path, order_by)
+
+    monkeypatch.setattr(cleaning, "write_report_csv", stop_half_way)
+    with pytest.raises(InterruptedError):
+        cleaning.clean_month_rerun(spark, new, months, f"{out}/clean_trips")
+    monkeypatch.undo()
+    for _ in range(2):
+        cleaning.clean_month_rerun(spark, new, months, f"{out}/clean_trips")
+        assert stored_tables(spark, out) == expected
+
+
+def test_month_rerun_needs_the_old_report(spark, sf0001, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        cleaning.clean_month_rerun(spark, sf0001, ["2019-05"], str(tmp_path / "clean_trips"))
+
+
+def test_streaming_drops_repeats_of_earlier_batches(spark, sf0001, tmp_path):
+    data, out = tmp_path / "data", str(tmp_path / "out")
+    trip_folder(spark, sf0001, data, lambda t: t.where("source_month <= '2019-08'").repartition(2))
+    streaming.streaming_clean_ingest(spark, str(data), out, files_per_batch=1)
+    late = spark.read.parquet(f"{sf0001}/trip_records.parquet").where("source_month >= '2019-07'")
+    late.write.mode("append").parquet(f"{data}/trip_records.parquet")
+    got = streaming.streaming_clean_ingest(spark, str(data), out, files_per_batch=1)
+    assert rows_of(got) == rows_of(cleaning.clean_monthly_trips(spark, sf0001))
+
+
+def test_later_stages_start_from_stored_trips(spark, sf0001, tmp_path):
+    cleaning.clean_monthly_trips(spark, sf0001, out_dir=str(tmp_path))
+    stored = {"data_dir": str(tmp_path / "no-raw-files"), "clean_path": str(tmp_path / "clean_trips")}
+    for job in (kpis.kpi_daily, kpis.kpi_hourly, anomalies.seasonal_zscores, forecasting.forecast_baseline):
+        for got, want in zip(rows_of(job(spark, **stored)), rows_of(job(spark, sf0001)), strict=True):
+            assert got == pytest.approx(want)
+    with pytest.raises(AnalysisException):
+        kpis.kpi_daily(spark, sf0001, clean_path=str(tmp_path / "missing"))
 
 
 def test_valid_sample_is_reproducible(spark, sf001):
