@@ -9,7 +9,7 @@ over slots and series keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.columns import safe_ratio
@@ -93,3 +93,32 @@ def anomaly_report(hourly: DataFrame, keys: list[str] | None = None, threshold:
     keys = list(keys or [])
     labelled = anomaly_labels(hourly, keys, threshold)
     return labelled.where(F.col("anomaly_type") != "Normal").select(*keys, *REPORT_COLUMNS)
+
+
+def clock_hours(spark: SparkSession, months: list[str]) -> DataFrame:
+    """(date, hour) for every clock hour of the months (``yyyy-MM``)."""
+    starts = spark.createDataFrame([(f"{m}-01",) for m in months], "start string").select(F.col("start").cast("date"))
+    days = starts.select(F.explode(F.sequence("start", F.last_day("start"))).alias("date"))
+    return days.select("date", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")).distinct()
+
+
+def alerts(hours: DataFrame, new: DataFrame, history: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """New hours that depart from the history of their weekday and hour.
+
+    ``new`` and ``history`` are hourly series.  An hour of ``hours`` that
+    ``new`` lacks has no trips, and no speed or revenue per mile.  New hours
+    are never part of the history they are scored against.
+    """
+    def measured(df: DataFrame) -> DataFrame:
+        return with_revenue_per_mile(df).withColumn("dow", F.weekday("date"))
+
+    stats = []
+    for c, out in ZSCORE_COLUMNS.items():
+        sd = F.when(F.min(c) < F.max(c), F.stddev_samp(c))
+        stats += [F.avg(c).alias(f"{out}_mean"), sd.alias(f"{out}_sd")]
+    slots = measured(history).groupBy("dow", "hour").agg(*stats)
+    seen = measured(new).select("date", "hour", "trips", "speed_mean", "revenue_per_mile")
+    rows = hours.join(seen, ["date", "hour"], "left").withColumns({"dow": F.weekday("date"), "trips": F.coalesce("trips", F.lit(0))})
+    z = {out: F.coalesce(F.try_divide(F.col(c) - F.col(f"{out}_mean"), F.col(f"{out}_sd")), F.lit(0.0)) for c, out in ZSCORE_COLUMNS.items()}
+    scored = rows.join(slots, ["dow", "hour"], "left").withColumns(z)
+    return label_anomalies(flag_anomalies(scored, threshold)).where("anomaly_type <> 'Normal'").select(*REPORT_COLUMNS)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareline.operators.anomaly import anomaly_labels, anomaly_report, seasonal_scores
+from fareline.functions.columns import calendar_keys
+from fareline.operators.anomaly import alerts, anomaly_labels, anomaly_report, clock_hours, seasonal_scores
 from fareline.operators.kpi import hourly_series
+from fareline.operators.quality import clean
 from fareline.plans.kpis import keyed_clean_trips
-from fareline.plans.tables import DEFAULT_YEAR
+from fareline.plans.tables import DEFAULT_YEAR, holdout_months, month_raw_trips
 from fareline.sources.files import cut_lineage, read_report_csv, run_dir, write_report_csv
 
 THRESHOLD = 3.0
@@ -57,3 +59,12 @@ def hourly_anomaly_report(
 def zone_hourly_anomalies(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clean_path: str | None = None) -> DataFrame:
     """The anomaly report run per pickup zone, each zone against its own history."""
     return anomaly_report(_hourly(spark, data_dir, year, ["PULocationID"], clean_path), ["PULocationID"], THRESHOLD)
+
+
+def new_month_alerts(
+    spark: SparkSession, data_dir: str, months: list[str] | None = None, year: int = DEFAULT_YEAR, clean_path: str | None = None
+) -> DataFrame:
+    """Hours of newly arrived months that depart from the year's same weekday and hour, those without trips included."""
+    months = months or holdout_months()
+    new = hourly_series(calendar_keys(clean(month_raw_trips(spark, data_dir, months))))
+    return alerts(clock_hours(spark, months), new, _hourly(spark, data_dir, year, [], clean_path), THRESHOLD)

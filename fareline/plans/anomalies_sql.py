@@ -2,8 +2,17 @@
 
 from __future__ import annotations
 
+from fareline.plans.cleaning_sql import clean_trips_cte
 from fareline.plans.kpis_sql import _base
 
+_LABELLED = """  SELECT *, abs(z_trips) > 3 AS anomaly_volume, z_speed < -3 AS anomaly_congestion, z_rev_mile > 3 AS anomaly_price,
+         coalesce(nullif(concat_ws(', ',
+             CASE WHEN abs(z_trips) > 3 AND z_trips > 0 THEN 'High Demand' END,
+             CASE WHEN abs(z_trips) > 3 AND NOT z_trips > 0 THEN 'Low Demand' END,
+             CASE WHEN z_speed < -3 THEN 'Traffic Jam' END,
+             CASE WHEN z_rev_mile > 3 THEN 'High Price' END), ''), 'Normal') AS anomaly_type
+"""
+
 
 def _scored(keys: list[str]) -> str:
     k = "".join(f"{c}, " for c in keys)
@@ -31,13 +40,7 @@ scored AS (
   SELECT *, {z('CAST(trips AS DOUBLE)')} AS z_trips, {z('speed_mean')} AS z_speed, {z('revenue_per_mile')} AS z_rev_mile
   FROM rated),
 labelled AS (
-  SELECT *, abs(z_trips) > 3 AS anomaly_volume, z_speed < -3 AS anomaly_congestion, z_rev_mile > 3 AS anomaly_price,
-         coalesce(nullif(concat_ws(', ',
-             CASE WHEN abs(z_trips) > 3 AND z_trips > 0 THEN 'High Demand' END,
-             CASE WHEN abs(z_trips) > 3 AND NOT z_trips > 0 THEN 'Low Demand' END,
-             CASE WHEN z_speed < -3 THEN 'Traffic Jam' END,
-             CASE WHEN z_rev_mile > 3 THEN 'High Price' END), ''), 'Normal') AS anomaly_type
-  FROM scored)
+{_LABELLED}  FROM scored)
 """
     )
 
@@ -61,3 +64,27 @@ HOURLY_ANOMALY_REPORT_SQL = _scored([]) + f"SELECT {_REPORT} FROM labelled WHERE
 ZONE_HOURLY_ANOMALIES_SQL = _scored(["PULocationID"]) + (
     f"SELECT PULocationID, {_REPORT} FROM labelled WHERE anomaly_type <> 'Normal'"
 )
+
+# Hours of the first two months of 2020 that depart from the same weekday and hour of 2019.
+NEW_MONTH_ALERTS_SQL = f"""WITH history AS ({_scored([])} SELECT * FROM rated),
+slots AS (
+  SELECT dow, hour, avg(trips) AS mt, CASE WHEN min(trips) < max(trips) THEN stddev_samp(trips) END AS st,
+    avg(speed_mean) AS ms, CASE WHEN min(speed_mean) < max(speed_mean) THEN stddev_samp(speed_mean) END AS ss,
+    avg(revenue_per_mile) AS mr, CASE WHEN min(revenue_per_mile) < max(revenue_per_mile) THEN stddev_samp(revenue_per_mile) END AS sr
+  FROM history GROUP BY 1, 2),
+seen AS (
+  SELECT date, hour, count(*) AS trips, avg(avg_speed) AS speed_mean,
+    coalesce(sum(CAST(total_amount AS DOUBLE)) / nullif(sum(trip_distance), 0), 0) AS revenue_per_mile
+  FROM (SELECT *, CAST(tpep_pickup_datetime AS DATE) AS date, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour
+        FROM ({clean_trips_cte(2020)} SELECT * FROM clean WHERE source_month IN ('2020-01', '2020-02')))
+  GROUP BY 1, 2),
+hours AS (
+  SELECT CAST(t AS DATE) AS date, CAST(hour(t) AS INTEGER) AS hour, CAST(isodow(t) - 1 AS INTEGER) AS dow
+  FROM (SELECT unnest(generate_series(TIMESTAMP '2020-01-01', TIMESTAMP '2020-02-29 23:00', INTERVAL 1 HOUR)) AS t)),
+scored AS (
+  SELECT h.date, h.dow, h.hour, coalesce(trips, 0) AS trips, speed_mean, revenue_per_mile,
+    coalesce((coalesce(trips, 0) - mt) / st, 0) AS z_trips, coalesce((speed_mean - ms) / ss, 0) AS z_speed,
+    coalesce((revenue_per_mile - mr) / sr, 0) AS z_rev_mile
+  FROM hours h LEFT JOIN seen USING (date, hour) LEFT JOIN slots s ON s.dow = h.dow AND s.hour = h.hour),
+labelled AS ({_LABELLED} FROM scored)
+SELECT {_REPORT} FROM labelled WHERE anomaly_type <> 'Normal'"""

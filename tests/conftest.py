@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 import os
 import sys
-import tempfile
 
 import pytest
 
@@ -32,8 +31,6 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="fareline-tests-"))
     yield session
 
 
@@ -104,7 +101,7 @@ def frames_match(spark_df, duck_pdf, rel: float = 1e-9, abs_tol: float = 1e-9) -
                     v = v.to_pydatetime()
                 if v is pd.NaT:
                     v = None
-                if hasattr(v, "item") and not isinstance(v, (list, tuple)):
+                if hasattr(v, "item") and not getattr(v, "ndim", 0):
                     try:
                         v = v.item()
                     except (ValueError, AttributeError):
