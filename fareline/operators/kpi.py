@@ -4,8 +4,8 @@ One measure set serves every grouping (``kpi``).  Quantiles are exact and
 linearly interpolated by default, found by narrowing a sketch's bracket
 (``fareline.operators.quantiles``) so that no task holds a whole group's
 values, however hot the group or continuous the measure.  ``approx=True``
-skips the narrowing passes: small groups take a nearest-rank value from a
-bounded list and large groups a ``percentile_approx`` sketch.
+skips the narrowing passes and reads a ``percentile_approx`` sketch, by one
+formula for groups of every size.
 
 Weekly and weekday-by-hour tables are built the way the monthly files were
 merged: measures per (month, key) part first, then sums of additive measures

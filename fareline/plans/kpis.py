@@ -1,7 +1,7 @@
 """KPI jobs over the clean trips of a year, and the chart views built on them.
 
-Every job cleans the year's raw files in the same plan (one dedup shuffle)
-and aggregates the result.  ``kpi_build`` produces all eight KPI tables from
+Every job reads the stored clean table at ``clean_path`` or, without one,
+cleans the year's raw files in the same plan (one dedup shuffle).  ``kpi_build`` produces all eight KPI tables from
 one persisted, narrow projection of the clean trips, so the raw files are
 read and deduplicated once for the eight groupings.
 """

@@ -231,3 +231,21 @@ def test_months_come_from_file_names(spark, tmp_path):
     assert [r.source_month for r in read.collect()] == ["2019-01"]
     with pytest.raises(Exception, match="no month in file name"):
         with_source_month(spark.read.parquet(str(tmp_path / "trips_old.parquet"))).collect()
+
+
+def test_forecast_jobs_agree_with_their_parts(spark, sf0001):
+    def by_date(df, value):
+        return {r.Date: r[value] for r in df.collect()}
+
+    table = {r.Date: r for r in forecasting.daily_demand_forecast(spark, sf0001).collect()}
+    actual = by_date(forecasting.daily_actual_counts(spark, sf0001), "Real_Data")
+    assert len(table) == 60
+    for job, column in ((forecasting.forecast_baseline, "Baseline"), (forecasting.forecast_linear, "Linear_Reg"), (forecasting.forecast_sarimax, "ARIMA")):
+        assert by_date(job(spark, sf0001), column) == pytest.approx({d: r[column] for d, r in table.items()})
+    joined = {r.Date: (r.Baseline, r.Real_Data) for r in forecasting.forecast_with_actuals(spark, sf0001).collect()}
+    assert joined == {d: (r.Baseline, actual[d]) for d, r in table.items() if d in actual}
+    line = {(r.series, r.date): r.value for r in forecasting.forecast_timeline(spark, sf0001).collect()}
+    assert {d: v for (s, d), v in line.items() if s == "Real_Data"} == actual
+    assert {d: v for (s, d), v in line.items() if s == "ARIMA"} == pytest.approx({d: r.ARIMA for d, r in table.items()})
+    history = {r.date: r.trips for r in forecasting.daily_trip_series_filled(spark, sf0001).collect()}
+    assert {d: v for (s, d), v in line.items() if s == "Historical"} == {d: history[d] for d in sorted(history)[-30:]}
