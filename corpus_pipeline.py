@@ -13,6 +13,30 @@ from pyspark.sql import functions as F
 from fareline.llm import decontaminate, mixing, ngram_join, quality, sharding
 from fareline.sources.files import cut_lineage
 
+ROW = "_row_id"
+
+
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row, written with the table so that it never changes.
+
+    Ids of documents can be missing or repeated, so stages tell rows apart by
+    this number.
+    """
+    if ROW in docs.columns:
+        return docs
+    return cut_lineage(docs.withColumn(ROW, F.monotonically_increasing_id()), "row-ids")
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with the row number in place of the document id."""
+    return docs.withColumn("doc_id", F.col(ROW))
+
+
+def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``docs`` less the rows whose numbers stand in the ``doc_id`` of ``rows``."""
+    dropped = rows.select(F.col("doc_id").alias("_dropped"))
+    return docs.join(dropped, docs[ROW] == dropped["_dropped"], "left_anti")
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
@@ -23,9 +47,9 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    groups = ngram_join.similar_documents(docs, width=5, percent=80)
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_id"))
-    return docs.join(copies, docs["doc_id"] == copies["_id"], "left_anti")
+    docs = with_row_ids(docs)
+    groups = ngram_join.similar_documents(by_row(docs), width=5, percent=80)
+    return without(docs, groups.where("doc_id <> component_id"))
 
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,9 +59,11 @@ def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its target share of words."""
-    mix = mixing.mix_documents(docs).where("copies > 0")
-    copies = mix.select(F.col("doc_id").alias("_id"), F.explode(F.sequence(F.lit(1), "copies")))
-    return docs.join(copies.select("_id"), docs["doc_id"].eqNullSafe(F.col("_id"))).select(*docs.columns)
+    docs = with_row_ids(docs)
+    mix = mixing.mix_documents(docs, carry=(ROW,)).where("copies > 0")
+    copies = mix.select(F.col(ROW).alias("_taken"), F.explode(F.sequence(F.lit(1), "copies")))
+    # a row number no longer tells the repeated rows apart
+    return docs.join(copies.select("_taken"), docs[ROW] == F.col("_taken")).drop(ROW, "_taken")
 
 
 def sharded_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ def budget_thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
     return edge.select("_key", nearest.alias("_threshold"))
 
 
-def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeats: int = 3) -> DataFrame:
+def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeats: int = 3, carry: tuple[str, ...] = ()) -> DataFrame:
     """How many words of each document a mix of the sources takes, repeats counted.
 
     Reads ``doc_id``, ``text`` and ``source``.  Documents without a word have
@@ -78,11 +78,11 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_r
     Repeated rows count as separate documents that are taken alike.  The
     choice depends only on doc_id and text, so reruns agree.  A source's
     taken words differ from its target by half a document at most, where
-    hashes are distinct.
+    hashes are distinct.  Columns named in ``carry`` are passed on.
     """
     key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("null"))
     hashed = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit("mix")), 64 - HASH_BITS)
-    rows = cut_lineage(docs.select("doc_id", "source", key.alias("_key"), hashed.alias("_hash"), word_count(F.col("text")).alias("size")), "mix")
+    rows = cut_lineage(docs.select("doc_id", *carry, "source", key.alias("_key"), hashed.alias("_hash"), word_count(F.col("text")).alias("size")), "mix")
     sizes = rows.groupBy("_key").agg(F.first("source").alias("source"), F.sum("size").alias("source_size"))
     targets = source_targets(sizes.select("source", "source_size"), weights, max_repeats)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -92,4 +92,4 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_r
     plan = plan.join(thresholds, "_key", "left")
     copies = F.least(F.col("_whole") + F.when(F.col("_hash") < F.col("_threshold"), 1).otherwise(0), F.lit(max_repeats))
     mixed = rows.join(plan, "_key").withColumn("copies", copies.cast("int"))
-    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+    return mixed.select("doc_id", *carry, "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
