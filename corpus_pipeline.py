@@ -40,9 +40,10 @@ def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    judged = quality.judge_documents(docs, quality.read_labels(spark, data_dir))
-    rejected = judged.where(~F.col("kept")).select(F.col("doc_id").alias("_id"))
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["_id"]), "left_anti")
+    docs = with_row_ids(docs)
+    labels = docs.select("doc_id", ROW).join(quality.read_labels(spark, data_dir).distinct(), "doc_id")
+    judged = quality.judge_documents(by_row(docs), labels.select(F.col(ROW).alias("doc_id"), "quality"))
+    return without(docs, judged.where(~F.col("kept")))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -54,7 +55,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    return decontaminate.without_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    docs = with_row_ids(docs)
+    return without(docs, decontaminate.leaked_passages(by_row(docs), spark.read.parquet(f"{data_dir}/benchmark.parquet")))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -72,9 +72,3 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...
         F.col("best.n").cast("long").alias("n_matched"),
         F.col("best.size").cast("long").alias("n_item_words"),
     )
-
-
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents in which no test item is found; those without a doc_id are kept only if no such one leaks."""
-    leaked = leaked_passages(docs, benchmark).select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["_leaked"]), "left_anti")

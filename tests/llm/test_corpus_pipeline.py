@@ -32,3 +32,13 @@ def test_one_copy_stays_and_is_mixed_once(spark, folder):
     assert Counter(r.text for r in kept.collect()) == expected
     mixed = stages.mixed_sources(spark, kept, folder)
     assert Counter(r.text for r in mixed.collect()) == expected and mixed.columns == ["doc_id", "text", "source", "lang"]
+
+
+def test_rejected_documents_take_no_others_along(spark, folder):
+    import corpus_pipeline as stages
+
+    good, leak = text_of(6), text_of(7) + " " + text_of(1, 30)
+    docs = spark.createDataFrame([(i, t, "s", "en") for i in (None, 7) for t in (good, leak, "too short")], SCHEMA)
+    judged = stages.good_documents(spark, docs, folder)
+    assert sorted(r.text for r in judged.collect()) == sorted([good, leak] * 2)
+    assert [r.text for r in stages.clean_of_benchmarks(spark, judged, folder).collect()] == [good] * 2
