@@ -54,9 +54,10 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark; one or two words are none."""
     docs = with_row_ids(docs)
-    return without(docs, decontaminate.leaked_passages(by_row(docs), spark.read.parquet(f"{data_dir}/benchmark.parquet")))
+    leaks = decontaminate.leaked_passages(by_row(docs), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return without(docs, leaks.where("n_item_words > 2"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

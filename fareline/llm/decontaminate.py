@@ -4,7 +4,7 @@ A seed mask picks some of a few neighbouring words and ignores the others.
 The picked words of every place in the test items are hashed and joined with
 those of every place in the documents, so a changed word spoils only the
 seeds that pick it.  Each hit lays the whole item over the document, and the
-words that agree there are counted.
+words that agree there are counted, over the item and in its best stretch.
 """
 
 from __future__ import annotations
@@ -18,6 +18,12 @@ from fareline.llm.licenses import words_of
 
 #: 1 picks a word, 0 ignores it.
 SEED_MASKS = ("1111011", "1101100111")
+#: Items of one or two words are looked up as a whole.
+WHOLE_MASKS = ("1", "11")
+#: An item is not found by fewer equal words than this, unless it is shorter and stands there as a whole.
+LEAST_WORDS = 6
+#: A part of an item is found where equal words outnumber the others by this many.
+PASSAGE_WORDS = 10
 #: Test seeds up to this number are sent to all tasks (about 100 MB); more are joined by a shuffle.
 BROADCAST_SEEDS = 2_000_000
 
@@ -38,10 +44,21 @@ def seeds(codes: Column, place: Column, masks: tuple[str, ...]) -> Column:
 
 
 def with_seeds(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
-    """A row for each place and mask, with the columns of ``rows`` (codes among them)."""
+    """A row for each place and mask number, with the columns of ``rows`` (codes among them)."""
     # an empty text gives places without a word, whose seeds are null
     places = rows.select("*", F.explode(F.sequence(F.lit(0), F.size("codes") - 1)).alias("place"))
-    return places.select("*", F.explode(seeds(F.col("codes"), F.col("place"), masks)).alias("seed")).where("seed is not null")
+    return places.select("*", F.posexplode(seeds(F.col("codes"), F.col("place"), masks)).alias("mask", "seed")).where("seed is not null")
+
+
+def best_stretch(agrees: Column) -> Column:
+    """By how many the true entries outnumber the others in the stretch where they do so most."""
+    start = F.struct(F.lit(0).alias("run"), F.lit(0).alias("best"))
+
+    def step(so_far: Column, same: Column) -> Column:
+        run = F.greatest(so_far["run"] + F.when(same, 1).otherwise(-1), F.lit(0))
+        return F.struct(run.alias("run"), F.greatest(so_far["best"], run).alias("best"))
+
+    return F.aggregate(agrees, start, step, lambda end: end["best"])
 
 
 def leaked_passages(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = SEED_MASKS, percent: int = 50) -> DataFrame:
@@ -49,23 +66,29 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...
 
     Reads ``doc_id`` and ``text`` of ``docs``, ``item_id`` and ``text`` of
     ``benchmark``.  An item is found where at least ``percent`` hundredths of
-    its words stand in the document at the same distances; its best place is
-    returned.  Items shorter than the shortest mask are compared as a whole
-    only if equal seeds exist, so they never match.  Null and empty texts
-    match nothing.  Repeated rows of either table give one result.
+    its words, and no fewer than ``LEAST_WORDS``, stand in the document at the
+    same distances; a shorter item must stand there as a whole.  It is also
+    found where a part of it does: a stretch in which equal words outnumber
+    the others by ``PASSAGE_WORDS``.  The place with the most equal words is
+    returned; it is negative if the document starts within the item.  Null and
+    empty texts match nothing.  Repeated rows of either table give one result.
     """
-    items = benchmark.select("item_id", word_codes(F.col("text")).alias("codes"))
-    items = with_seeds(items, masks).select("item_id", F.col("codes").alias("item"), F.col("place").alias("item_place"), "seed").distinct()
+    every = masks + WHOLE_MASKS
+    items = with_seeds(benchmark.select("item_id", word_codes(F.col("text")).alias("codes")), every)
+    whole = F.array(*(F.lit(len(m) if m in WHOLE_MASKS else 0) for m in every))[F.col("mask")]
+    items = items.where(F.when(F.size("codes") <= len(WHOLE_MASKS), F.size("codes")).otherwise(0) == whole)
+    items = items.select("item_id", F.col("codes").alias("item"), F.col("place").alias("item_place"), "seed").distinct()
     if items.count() <= BROADCAST_SEEDS:
         items = F.broadcast(items)
-    places = with_seeds(docs.select("doc_id", word_codes(F.col("text")).alias("codes")), masks)
+    places = with_seeds(docs.select("doc_id", word_codes(F.col("text")).alias("codes")), every)
     hits = places.join(items, "seed").withColumn("start", F.col("place") - F.col("item_place"))
-    under = F.transform("item", lambda code, i: F.when(F.col("start") + i >= 0, F.get("codes", F.col("start") + i)) == code)
-    matched = F.size(F.filter(under, lambda same: same))
-    found = hits.select("doc_id", "item_id", "start", matched.alias("n"), F.size("item").alias("size"))
+    under = F.transform("item", lambda code, i: F.coalesce(F.when(F.col("start") + i >= 0, F.get("codes", F.col("start") + i)) == code, F.lit(False)))
+    laid = hits.select("doc_id", "item_id", "start", F.size("item").alias("size"), under.alias("agrees"))
+    found = laid.select("doc_id", "item_id", "start", "size", "agrees", F.size(F.filter("agrees", lambda same: same)).alias("n"))
+    enough = (F.col("n") * 100 >= F.col("size") * percent) & (F.col("n") >= F.least("size", F.lit(LEAST_WORDS)))
+    found = found.where(enough | (best_stretch(F.col("agrees")) >= PASSAGE_WORDS))
     best = F.max(F.struct("n", (-F.col("start")).alias("back"), "size")).alias("best")
-    best_places = found.groupBy("doc_id", "item_id").agg(best)
-    return best_places.where(F.col("best.n") * 100 >= F.col("best.size") * percent).select(
+    return found.groupBy("doc_id", "item_id").agg(best).select(
         "doc_id",
         "item_id",
         (-F.col("best.back")).cast("long").alias("start_word"),

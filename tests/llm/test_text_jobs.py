@@ -107,6 +107,17 @@ def test_leaks_are_found_with_changed_words(spark, docs, rows):
     assert got and {r.item_id for r in got} == {1} and max(r.n_matched for r in got) >= 36
 
 
+def test_quoted_parts_of_an_item_are_leaks(spark):
+    from fareline.llm.decontaminate import leaked_passages
+
+    long, short = [f"a{i}" for i in range(300)], [f"b{i}" for i in range(42)]
+    texts = {1: ["x", *long[80:220], "y"], 2: [*short[:14], "x", *short[14:28], "y", *short[28:]], 3: ["x", *long[:8], "y", *short[:8]]}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(short))], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): (r.start_word, r.n_matched) for r in leaked_passages(docs, benchmark).collect()}
+    assert got == {(1, 1): (-79, 140), (2, 2): (0, 14)}
+
+
 def test_archives_keep_each_payload_once(spark):
     from pyspark.sql import functions as F
 
