@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from fareline.llm.licenses import words_of
 
-#: 1 picks a word, 0 ignores it.
-SEED_MASKS = ("1111011", "1101100111")
+#: 1 picks a word, 0 ignores it.  Any stretch in which half of the words, and at least six, agree holds one of these.
+SEED_MASKS = ("111", "1101", "1011", "10101", "11001", "100101", "110001")
 #: Items of one or two words are looked up as a whole.
 WHOLE_MASKS = ("1", "11")
 #: An item is not found by fewer equal words than this, unless it is shorter and stands there as a whole.
@@ -82,8 +82,12 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...
         items = F.broadcast(items)
     places = with_seeds(docs.select("doc_id", word_codes(F.col("text")).alias("codes")), every)
     hits = places.join(items, "seed").withColumn("start", F.col("place") - F.col("item_place"))
-    under = F.transform("item", lambda code, i: F.coalesce(F.when(F.col("start") + i >= 0, F.get("codes", F.col("start") + i)) == code, F.lit(False)))
-    laid = hits.select("doc_id", "item_id", "start", F.size("item").alias("size"), under.alias("agrees"))
+    # only the words under the item go on from here: a long document times its hits would not fit into memory
+    lead = F.least("start", F.lit(0))
+    under = F.slice("codes", F.greatest("start", F.lit(0)) + 1, F.size("item") + lead)
+    hits = hits.select("doc_id", "item_id", "start", "item", lead.alias("lead"), F.explode(F.array(under)).alias("under"))
+    agrees = F.transform("item", lambda code, i: F.coalesce(F.get("under", i + F.col("lead")) == code, F.lit(False)))
+    laid = hits.select("doc_id", "item_id", "start", F.size("item").alias("size"), agrees.alias("agrees"))
     found = laid.select("doc_id", "item_id", "start", "size", "agrees", F.size(F.filter("agrees", lambda same: same)).alias("n"))
     enough = (F.col("n") * 100 >= F.col("size") * percent) & (F.col("n") >= F.least("size", F.lit(LEAST_WORDS)))
     found = found.where(enough | (best_stretch(F.col("agrees")) >= PASSAGE_WORDS))

@@ -118,6 +118,21 @@ def test_quoted_parts_of_an_item_are_leaks(spark):
     assert got == {(1, 1): (-79, 140), (2, 2): (0, 14)}
 
 
+def test_no_overlap_of_half_an_item_lacks_a_seed(spark):
+    from itertools import combinations
+
+    from fareline.llm.decontaminate import leaked_passages
+
+    changed = {8: list(combinations(range(8), 2)), 12: list(combinations(range(12), 6)), 15: list(combinations(range(15), 4)), 60: [range(0, 60, 3), range(1, 60, 2)], 5: [()], 2: [()], 1: [()]}
+    benchmark = spark.createDataFrame([(n, " ".join(f"w{n}x{i}" for i in range(n))) for n in changed], "item_id long, text string")
+    texts = [(n, "- " + " ".join("other" if i in places else f"w{n}x{i}" for i in range(n))) for n, cases in changed.items() for places in cases]
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(texts)], "doc_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in leaked_passages(docs, benchmark).collect()}
+    assert got == {(k, n) for k, (n, _) in enumerate(texts)}
+    near = spark.createDataFrame([(1, "w5x0 w5x1 w5x2 w5x3 other w2x0")], "doc_id long, text string")
+    assert leaked_passages(near, benchmark).count() == 0
+
+
 def test_archives_keep_each_payload_once(spark):
     from pyspark.sql import functions as F
 
