@@ -3,7 +3,8 @@
 Ordinary prose of a language is cut into tokens of a fairly steady length
 and variety.  Junk is not: symbol noise, shouting and broken encodings give
 short tokens or single bytes, and repeated phrases give few different ones.
-Rejection bands per language come from documents labelled as good.
+Rejection bands per language come from documents labelled as good; the fewer
+there are, the more the band follows that of the script.
 """
 
 from __future__ import annotations
@@ -27,12 +28,33 @@ CACHED_WORDS = 1 << 20
 ENTROPY_BITS = 9.0
 
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
-FEATURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, chars_per_token double, byte_share double, token_entropy double"
+FEATURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, chars_per_token double, byte_share double, token_entropy double, script long"
 
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[np.frombuffer(b"#*$%&|<>", np.uint8)] = True
 
 
+#: Script by the first byte of a character; those after 0xE0 and 0xE1 go by the second byte, in blocks of 128 characters.
+_SCRIPT = np.zeros(256, np.int64)
+for _number, _ranges in enumerate(("AZ az \xc3\xc9", "\xce\xcf", "\xd0\xd4", "\xd5\xd5", "\xd6\xd7", "\xd8\xdb", "\xdc\xdf", "\xe3\xe9", "\xea\xed"), 1):
+    for _first, _last in _ranges.split(" "):
+        _SCRIPT[ord(_first) : ord(_last) + 1] = _number
+_BLOCK = np.arange(10, 74)
+_BLOCK[32 + 28 : 32 + 30], _BLOCK[32 + 30 :] = 1, 2  # more Latin and Greek letters
+SCRIPTS = 74
+
+
+def main_scripts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The number of the script that most letters of each text belong to; 0 without letters."""
+    script = _SCRIPT[data]
+    at = np.flatnonzero((data[:-1] == 0xE0) | (data[:-1] == 0xE1))
+    script[at] = _BLOCK[(data[at] & 1).astype(np.int64) * 32 + ((data[at + 1] & 0x3F) >> 1)]
+    texts = len(offsets) - 1
+    owner = np.repeat(np.arange(texts) * SCRIPTS, np.diff(offsets))
+    counts = np.bincount((owner + script)[script > 0], minlength=texts * SCRIPTS)
+    return counts.reshape(texts, SCRIPTS).argmax(axis=1)
+
+
 class WordTokenizer:
     """Tokens of single words, each with a space before it; words seen before are not cut again."""
 
@@ -138,6 +160,7 @@ def text_features(piece: Slice, tokenizer: WordTokenizer) -> list[np.ndarray]:
         word_chars / some,
         sums(tokenizer.lone_byte[tokens], bounds) / some,
         entropy,
+        main_scripts(data, offsets),
     ]
 
 
@@ -167,16 +190,27 @@ def base_failed() -> Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
-def fit_bands(features: DataFrame, labels: DataFrame, tail: float = 0.004, least: int = 200) -> DataFrame:
+def fit_bands(features: DataFrame, labels: DataFrame, tail: float = 0.004, even: int = 20) -> DataFrame:
     """Band per language: what all but a ``tail`` at either end of the good documents keep to.
 
-    A language with fewer than ``least`` good documents, and the null
-    language, use the band over all languages, in the row with a null lang.
+    The ends are a mean of those of the language and of its main script, which
+    weigh the same at ``even`` good documents of the language; with more, the
+    script's part falls with the square of their number.  In the same way the
+    script's own ends give way to bounds that everything keeps to.
     """
     good = features.where(~base_failed()).join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
     ends = [F.percentile_approx(m, F.array(F.lit(tail), F.lit(1 - tail)), 10000).alias(m) for m in MEASURES]
-    own = good.where("lang is not null").groupBy("lang").agg(F.count(F.lit(1)).alias("_n"), *ends).where(F.col("_n") >= least)
-    return own.drop("_n").unionByName(good.agg(*ends).withColumn("lang", F.lit(None).cast("string")))
+    weight = (F.pow(F.count(F.lit(1)), F.lit(2)) / (F.pow(F.count(F.lit(1)), F.lit(2)) + even**2)).alias("weight")
+    own = good.groupBy("lang").agg(weight, F.mode("script", True).alias("script"), *ends).alias("own")
+    by_script = good.groupBy("script").agg(weight, *ends).alias("all")
+    w, v = F.col("own.weight"), F.col("all.weight")
+
+    def band(m: str) -> Column:
+        low, high = F.col(f"all.{m}")[0] * v, F.col(f"all.{m}")[1]
+        high = high / v if m == "chars_per_token" else high * v + 1 - v  # the others are shares
+        return F.array(*(F.col(f"own.{m}")[i] * w + end * (1 - w) for i, end in enumerate((low, high)))).alias(m)
+
+    return own.join(by_script, F.col("own.script") == F.col("all.script")).select("lang", *map(band, MEASURES))
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -185,15 +219,15 @@ def judge_documents(docs: DataFrame, labels: DataFrame, tokenizer_dir: str | Non
     Reads doc_id, text and lang of ``docs``, doc_id and quality of ``labels``.
     ``kept`` is false for documents that fail the plain rules and for those
     outside their language's band of token length, byte tokens or token
-    entropy.  Without any good labelled document only the plain rules count.
+    entropy.  For a language without any good labelled document only the plain
+    rules count; documents without a language are judged as one more language.
     Repeated rows are judged alike; an empty table gives an empty result.
     """
     features = cut_lineage(with_text_features(docs, tokenizer_dir), "text-features")
     bands = cut_lineage(fit_bands(features, labels), "token-bands")
-    own = bands.where("lang is not null").select("lang", F.struct(*MEASURES).alias("_own"))
-    common = bands.where("lang is null").select(F.struct(*MEASURES).alias("_all"))
-    judged = features.join(F.broadcast(common)).join(own, "lang", "left")  # one row, and one per language
-    band = F.coalesce("_own", "_all")
+    own = bands.select(F.col("lang").alias("_lang"), F.struct(*MEASURES).alias("_band"))
+    judged = features.join(F.broadcast(own), features["lang"].eqNullSafe(own["_lang"]), "left")  # one row per language
+    band = F.col("_band")
     outside = F.lit(False)
     for m in MEASURES:
         low = F.lit(False) if m == "byte_share" else F.coalesce(F.col(m) < band[m][0], F.lit(False))

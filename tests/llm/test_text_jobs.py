@@ -260,3 +260,16 @@ def test_quality_counts_equal_plain_python(spark, docs, rows):
         expected = (len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", text or "")), lines.total() - len(lines), len(again))
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == expected
         assert r.base_failed == (len(w) < 50 or 2 * len(again) > len(w)) and r.kept == (not r.base_failed)
+
+
+def test_a_rare_language_is_not_judged_by_the_others(spark):
+    """Invented words of Latin and Thai letters."""
+    from fareline.llm.quality import judge_documents
+
+    draw = random.Random(8)
+    latin, thai = (["".join(draw.choices(letters, k=5)) for _ in range(500)] for letters in ("etaoinshr", "กขคงจชซญดตถทธนบปพฟมยรลวสหอ"))
+    rows = [(i, " ".join(draw.sample(latin, 80)), "en") for i in range(600)]
+    rows += [(i, " ".join(draw.sample(thai, 80)), {0: "th", 1: "lo", 2: "en"}[i % 3]) for i in range(600, 630)]
+    labels = spark.createDataFrame([(i, 1) for i in range(601)], "doc_id long, quality int")
+    kept = {r.doc_id: r.kept for r in judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"), labels).collect()}
+    assert all(kept[i] == (i % 3 < 2) for i in range(600, 630)) and sum(kept[i] for i in range(600)) > 570
