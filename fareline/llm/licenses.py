@@ -1,16 +1,14 @@
 """Find licence phrases and near copies of licence templates in documents.
 
-Phrases are looked up word by word.  For templates, every line of a text is a
-block, and a block matches when it holds a given share of a template's
-distinct words.  The template's words are ordered from the rarest in the
-corpus on; a block that misses all of its first few words cannot match, so
-only blocks with one of them are joined with the template and checked.
+Phrases are looked up word by word.  A template matches where a stretch of the
+text, over line ends too, holds a given share of its distinct words.  The
+template's words are ordered from the rarest in the corpus on; a stretch that
+misses all of its first few words cannot match, so only the surroundings of
+these words are checked, twice the template's length to either side.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,35 +56,33 @@ def phrase_places(words: Column, phrases: tuple[tuple[str, str], ...]) -> Column
 
 
 def template_tokens(spark: SparkSession, templates: tuple[tuple[str, str], ...]) -> DataFrame:
-    """(template, label, token, size) with a row for each distinct word of each template."""
-    rows = [(i, label, sorted(set(text.split()))) for i, (label, text) in enumerate(templates)]
-    frame = spark.createDataFrame(rows, "template int, label string, tokens array<string>")
-    return frame.select("template", "label", F.explode("tokens").alias("token"), F.size("tokens").alias("size"))
+    """(template, label, length, token, size) with a row for each distinct word of each template."""
+    rows = [(i, label, len(text.split()), sorted(set(text.split()))) for i, (label, text) in enumerate(templates)]
+    frame = spark.createDataFrame(rows, "template int, label string, length int, tokens array<string>")
+    return frame.select("template", "label", "length", F.explode("tokens").alias("token"), F.size("tokens").alias("size"))
 
 
 def matching_blocks(docs: DataFrame, templates: tuple[tuple[str, str], ...], percent: int) -> DataFrame:
-    """(doc_id, label, score) for each block that holds ``percent`` hundredths of a template's words."""
+    """(doc_id, label, score) for each stretch that holds ``percent`` hundredths of a template's words."""
     tokens = template_tokens(docs.sparkSession, templates)
-    vocabulary = F.array(*(F.lit(w) for w in sorted({w for _, text in templates for w in text.split()})))
     words = docs.select(F.explode(words_of(F.col("text"))).alias("token"))
     counts = words.join(F.broadcast(tokens.select("token").distinct()), "token").groupBy("token").agg(F.count(F.lit(1)).alias("n"))
-    ranked = tokens.join(counts, "token", "left").select("template", "label", "size", F.struct(F.coalesce("n", F.lit(0)).alias("n"), "token").alias("t"))
+    ranked = tokens.join(counts, "token", "left").select("template", "label", "length", "size", F.struct(F.coalesce("n", F.lit(0)).alias("n"), "token").alias("t"))
     needed = F.ceil(F.col("size") * F.lit(percent) / 100).cast("int")
-    ordered = ranked.groupBy("template", "label", "size").agg(F.transform(F.array_sort(F.collect_list("t")), lambda t: t["token"]).alias("order"))
+    ordered = ranked.groupBy("template", "label", "length", "size").agg(F.transform(F.array_sort(F.collect_list("t")), lambda t: t["token"]).alias("order"))
     ordered = ordered.withColumn("needed", needed)
     first = F.expr("slice(order, 1, size - needed + 1)")
     prefixes = cut_lineage(ordered.select("*", F.posexplode(first).alias("place", "token")), "template-prefixes")  # a few rows per template
     rare = F.array(*(F.lit(r["token"]) for r in prefixes.select("token").distinct().collect()))
-    shortest = min(math.ceil(len(set(text.split())) * percent / 100) for _, text in templates)
 
-    blocks = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).select("doc_id", words_of(F.col("line")).alias("words"))
-    blocks = blocks.where((F.size("words") >= shortest) & F.arrays_overlap("words", rare))
-    held = blocks.select("doc_id", F.array_intersect("words", vocabulary).alias("held"))
-    hits = held.select("doc_id", "held", F.explode("held").alias("token")).join(F.broadcast(prefixes), "token")
-    # a match that starts at a later word of the order leaves too few words to reach the threshold
-    hits = hits.where((F.size("held") >= F.col("needed")) & (F.col("size") - F.col("place") >= F.col("needed")))
-    shared = F.size(F.array_intersect("held", "order"))
-    return hits.where(shared >= F.col("needed")).select("doc_id", "label", (shared / F.col("size")).alias("score"))
+    texts = docs.select("doc_id", words_of(F.col("text")).alias("words")).where(F.arrays_overlap("words", rare))
+    hits = texts.select("doc_id", "words", F.posexplode("words").alias("at", "token")).join(F.broadcast(prefixes), "token")
+    first_word = F.greatest(F.col("at") - 2 * F.col("length"), F.lit(0))
+    around = F.slice("words", first_word + 1, F.col("at") - first_word + 2 * F.col("length") + 1)
+    # only these words go on from here, not the whole text for each hit
+    around = hits.select("doc_id", "label", "size", "needed", "order", F.explode(F.array(around)).alias("around"))
+    shared = F.size(F.array_intersect("order", "around"))
+    return around.where(shared >= F.col("needed")).select("doc_id", "label", (shared / F.col("size")).alias("score"))
 
 
 def scan_licenses(
@@ -101,7 +97,7 @@ def scan_licenses(
     counts the places of ``phrases``, ``first_word`` and ``last_word`` are the
     least and greatest word they start at.  ``labels`` adds the templates
     found.  ``score`` is 1 for a phrase, else the best share of a template's
-    words in one line.  Repeated rows are labelled alike; rows that share a
+    words in one stretch.  Repeated rows are labelled alike; rows that share a
     doc_id share their template labels.  An empty table gives an empty result.
     """
     blocks = matching_blocks(docs, templates, percent).groupBy(F.col("doc_id").alias("_id"))

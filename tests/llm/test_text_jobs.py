@@ -192,7 +192,7 @@ def test_licence_phrases_and_templates(spark):
     texts = {
         1: "CC-BY, then cc by again. All rights reserved",
         2: "intro\nReleased under the MIT License\nend",
-        3: "released under\nthe mit license",  # no line holds the template
+        3: "released under\nthe mit license",
         4: None,
         5: "",
     }
@@ -201,7 +201,7 @@ def test_licence_phrases_and_templates(spark):
     assert got == {
         1: (9, 3, 0, 6, "cc-by,reserved", "cc-by,reserved", 1.0),
         2: (7, 0, None, None, "", "mit", 1.0),
-        3: (5, 0, None, None, "", "", 0.0),
+        3: (5, 0, None, None, "", "mit", 1.0),
         4: (0, 0, None, None, "", "", 0.0),
         5: (0, 0, None, None, "", "", 0.0),
     }
