@@ -33,7 +33,8 @@ def shard_tree(shards: int, racks: int = 2, per_rack: int = 4) -> Node:
     """A tree of equal shards, numbered from 0: regions of ``racks`` racks of ``per_rack`` shards.
 
     Shards left over after the last full region stand in regions of their
-    own, so each further one takes rows only into itself.
+    own.  A tree in use grows by ``add_shard``, which takes rows only into the
+    new shard; a tree of more full regions would also move rows between the old ones.
     """
     size = racks * per_rack
     regions = []
@@ -109,7 +110,7 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"),
         shard_of(F.col("doc_id"), shard_tree(shards)).cast("int").alias("shard"),
-        shard_of(F.col("doc_id"), shard_tree(shards + 1)).cast("int").alias("grown_shard"),
+        shard_of(F.col("doc_id"), add_shard(shard_tree(shards), shards)).cast("int").alias("grown_shard"),
     )
     slotted = with_slots(cut_lineage(placed, "shards"), "shard", ["doc_id", "text_crc32", "size"])
     return slotted.select("doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("long").alias("slot"), "grown_shard")

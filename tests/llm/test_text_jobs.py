@@ -97,6 +97,13 @@ def test_shards_have_gapless_slots_and_grow_only_into_the_new_one(docs, rows):
         assert slots == list(range(len(slots)))
 
 
+@pytest.mark.parametrize("shards", [7, 15])
+def test_a_shard_that_fills_a_region_takes_rows_only_into_itself(docs, shards):
+    from fareline.llm.sharding import shard_documents
+
+    assert all(r.grown_shard in (r.shard, shards) for r in shard_documents(docs, shards).collect())
+
+
 def test_leaks_are_found_with_changed_words(spark, docs, rows):
     from fareline.llm.decontaminate import leaked_passages
 
