@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm import decontaminate, licenses, line_dedup, mixing, ngram_join, quality, scoring, sharding, urls, warc
+from fareline.llm import decontaminate, licenses, line_dedup, mixing, ngram_join, quality, repeats, scoring, sharding, urls, warc
 
 #: Captures carry no time of their own; page n counts as taken n seconds after this.
 FIRST_CAPTURE = 1_700_000_000
@@ -67,3 +67,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """log10 probability of every document under a model learnt from four fifths of them."""
     return scoring.score_documents(documents(spark, data_dir))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every string of 200 bytes that occurs again; return what is left of each document as a digest."""
+    kept = repeats.without_repeats(documents(spark, data_dir), length=200)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
