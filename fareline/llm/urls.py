@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: (verdict, rule): a host with all its subdomains, and the start of the path.
-HOST_RULES = (("allow", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
+HOST_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
 #: (verdict, glob) for URLs that no host rule fits; the first that fits decides.
 GLOB_RULES = (

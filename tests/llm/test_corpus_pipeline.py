@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, source string, lang string"
 
@@ -42,3 +43,19 @@ def test_rejected_documents_take_no_others_along(spark, folder):
     judged = stages.good_documents(spark, docs, folder)
     assert sorted(r.text for r in judged.collect()) == sorted([good, leak] * 2)
     assert [r.text for r in stages.clean_of_benchmarks(spark, judged, folder).collect()] == [good] * 2
+
+
+def test_columns_with_names_of_the_pipeline_change_nothing(spark, folder):
+    """Extra columns are kept as they are, whatever their names."""
+    import corpus_pipeline as stages
+
+    rows = [(i, text_of(i % 9 + 10), "s%d" % (i % 2), "en") for i in range(12)] + [(20, "too short", "s0", "en")]
+    plain = clashing = spark.createDataFrame(rows, SCHEMA)
+    names = ["_row_id", "row_number", "_taken", "copies", "size", "component_id", "kept", "shard"]
+    for name in names:
+        clashing = clashing.withColumn(name, F.lit(3))
+    for _, stage in stages.STAGES:
+        plain, clashing = stage(spark, plain, folder), stage(spark, clashing, folder)
+    assert clashing.columns == [*SCHEMA.replace(" long", "").replace(" string", "").split(", "), *names, "shard_"]
+    assert clashing.where(F.greatest(*names) == 3).count() == plain.count()
+    assert sorted(map(str, clashing.select("doc_id", "text", "shard_").collect())) == sorted(str(r).replace("shard=", "shard_=") for r in plain.select("doc_id", "text", "shard").collect())

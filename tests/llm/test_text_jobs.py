@@ -219,7 +219,7 @@ def test_host_rules_come_before_globs(spark):
 
     expected = {
         "http://A.Example.NET/en/x?q": ("a.example.net", "/en/x", "example.net/en/", "allow"),
-        "http://example.net/de/ads/1": ("example.net", "/de/ads/1", "net/", "allow"),
+        "http://example.net/de/ads/1": ("example.net", "/de/ads/1", "net/", "block"),
         "http://example.com/de/": ("example.com", "/de/", "example.com/de/", "block"),
         "http://myexample.com/de/": ("myexample.com", "/de/", None, "allow"),
         "http://b.com/ads/1": ("b.com", "/ads/1", None, "block"),
@@ -231,6 +231,24 @@ def test_host_rules_come_before_globs(spark):
     assert {urls[r.page_id]: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(pages).collect()} == expected
 
 
+def test_globs_equal_regular_expressions():
+    """Random globs and URLs over few letters, all globs in one automaton."""
+    from fareline.llm.urls import GlobAutomaton
+
+    draw = np.random.default_rng(4)
+    parts = ["*", "**", "?", "/", ".", "a", "b", "ab"]
+    globs = ["".join(draw.choice(parts, draw.integers(1, 9))) for _ in range(200)]
+    urls = ["".join(draw.choice(["a", "b", "/", "."], draw.integers(0, 9))) for _ in range(500)]
+
+    def expression(glob: str) -> re.Pattern:
+        codes = {"**": ".*", "*": "[^/]*", "?": "[^/]"}
+        return re.compile("".join(codes.get(p) or re.escape(p) for p in re.findall(r"\*\*|.", glob)))
+
+    expressions = [expression(g) for g in globs]
+    expected = [next((i for i, e in enumerate(expressions) if e.fullmatch(u)), -1) for u in urls]
+    assert list(GlobAutomaton(globs).first_match(urls)) == expected
+
+
 def test_odd_fragments_lose_no_similar_pair():
     from fareline.llm.ngram_join import maybe_similar, odd_fragments, similar
 
