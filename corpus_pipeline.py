@@ -13,65 +13,72 @@ from pyspark.sql import functions as F
 from fareline.llm import decontaminate, mixing, ngram_join, quality, sharding
 from fareline.sources.files import cut_lineage
 
-ROW = "_row_id"
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, followed by as many underscores as it takes to differ from all columns of ``docs``."""
+    while name.lower() in {c.lower() for c in docs.columns}:
+        name += "_"
+    return name
 
-def with_row_ids(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number of its own for every row, written with the table so that it never changes.
+
+def with_row_numbers(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number of its own for every row, and that column's name.
 
     Ids of documents can be missing or repeated, so stages tell rows apart by
-    this number.
+    this number.  It is written with the table, so that it never changes.
     """
-    if ROW in docs.columns:
-        return docs
-    return cut_lineage(docs.withColumn(ROW, F.monotonically_increasing_id()), "row-ids")
+    row = free_name(docs, "row_number")
+    return cut_lineage(docs.withColumn(row, F.monotonically_increasing_id()), "row-numbers"), row
 
 
-def by_row(docs: DataFrame) -> DataFrame:
+def by_row(docs: DataFrame, row: str) -> DataFrame:
     """``docs`` with the row number in place of the document id."""
-    return docs.withColumn("doc_id", F.col(ROW))
+    return docs.withColumn("doc_id", F.col(row))
 
 
-def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose numbers stand in the ``doc_id`` of ``rows``."""
-    dropped = rows.select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs[ROW] == dropped["_dropped"], "left_anti")
+def without(docs: DataFrame, row: str, dropped: DataFrame) -> DataFrame:
+    """``docs`` less the rows whose numbers stand in the ``doc_id`` of ``dropped``, and without the numbers."""
+    dropped = dropped.select(F.col("doc_id").alias(row))
+    return docs.join(dropped, row, "left_anti").drop(row)
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    docs = with_row_ids(docs)
-    labels = docs.select("doc_id", ROW).join(quality.read_labels(spark, data_dir).distinct(), "doc_id")
-    judged = quality.judge_documents(by_row(docs), labels.select(F.col(ROW).alias("doc_id"), "quality"))
-    return without(docs, judged.where(~F.col("kept")))
+    columns = docs.columns
+    docs, row = with_row_numbers(docs)
+    labels = docs.select("doc_id", row).join(quality.read_labels(spark, data_dir).distinct(), "doc_id")
+    judged = quality.judge_documents(by_row(docs, row), labels.select(F.col(row).alias("doc_id"), "quality"))
+    return without(docs, row, judged.where(~F.col("kept"))).select(*columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    docs = with_row_ids(docs)
-    groups = ngram_join.similar_documents(by_row(docs), width=5, percent=80)
-    return without(docs, groups.where("doc_id <> component_id"))
+    columns = docs.columns
+    docs, row = with_row_numbers(docs)
+    groups = ngram_join.similar_documents(by_row(docs, row), width=5, percent=80)
+    return without(docs, row, groups.where("doc_id <> component_id")).select(*columns)
 
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark; one or two words are none."""
-    docs = with_row_ids(docs)
-    leaks = decontaminate.leaked_passages(by_row(docs), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return without(docs, leaks.where("n_item_words > 2"))
+    columns = docs.columns
+    docs, row = with_row_numbers(docs)
+    leaks = decontaminate.leaked_passages(by_row(docs, row), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return without(docs, row, leaks.where("n_item_words > 2")).select(*columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its target share of words."""
-    docs = with_row_ids(docs)
-    mix = mixing.mix_documents(docs, carry=(ROW,)).where("copies > 0")
-    copies = mix.select(F.col(ROW).alias("_taken"), F.explode(F.sequence(F.lit(1), "copies")))
-    # a row number no longer tells the repeated rows apart
-    return docs.join(copies.select("_taken"), docs[ROW] == F.col("_taken")).drop(ROW, "_taken")
+    columns = docs.columns
+    docs, row = with_row_numbers(docs)
+    mix = mixing.mix_documents(docs.select("doc_id", "text", "source", row), carry=(row,)).where("copies > 0")
+    copy = F.explode(F.sequence(F.lit(1), "copies")).alias(free_name(docs, "copy"))
+    return docs.join(mix.select(row, copy), row).select(*columns)
 
 
 def sharded_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add the training shard of every document."""
-    return docs.withColumn("shard", sharding.shard_of(docs["doc_id"], sharding.shard_tree(16)).cast("int"))
+    """Add the training shard of every document as ``shard``, or ``shard_`` where the input has such a column."""
+    return docs.withColumn(free_name(docs, "shard"), sharding.shard_of(docs["doc_id"], sharding.shard_tree(16)).cast("int"))
 
 
 STAGES = [
