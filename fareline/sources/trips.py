@@ -12,6 +12,7 @@ pruning down to each Parquet scan.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,15 +93,17 @@ def with_source_month(df: DataFrame) -> DataFrame:
     return df.withColumn("source_month", F.when(month != "", month).otherwise(F.raise_error(F.concat(F.lit("no month in file name "), name))))
 
 
-def to_trip_schema(df: DataFrame, time_format: str = TIME_FORMAT) -> DataFrame:
+def to_trip_schema(df: DataFrame, time_format: str = TIME_FORMAT, carry: tuple[str, ...] = ()) -> DataFrame:
     """Cast one raw layout to the unified typed trip schema.
 
     Float columns become single precision with NaN turned into NULL; a column
     the layout lacks (``airport_fee`` in older files) becomes NULL; text
     timestamps are parsed with ``time_format`` (bad text raises under ANSI).
+    Column names match whatever their case; those in ``carry`` are kept as they are.
     """
     df = with_source_month(df)
-    dtypes = dict((f.name, f.dataType) for f in df.schema.fields)
+    stored = {f.name.lower(): f.dataType for f in df.schema.fields}
+    dtypes = {name: stored[name.lower()] for name in TRIP_COLUMNS if name.lower() in stored}
     cols = []
     for field in TRIP_SCHEMA.fields:
         name = field.name
@@ -112,7 +115,7 @@ def to_trip_schema(df: DataFrame, time_format: str = TIME_FORMAT) -> DataFrame:
             cols.append(null_if_nan(F.col(name).cast(T.FloatType())).alias(name))
         else:
             cols.append(F.col(name).cast(field.dataType).alias(name))
-    return df.select(*cols)
+    return df.select(*cols, *carry)
 
 
 def read_trip_files(spark: SparkSession, paths: Iterable[str], time_format: str = TIME_FORMAT) -> DataFrame:
@@ -130,6 +133,44 @@ def read_trip_files(spark: SparkSession, paths: Iterable[str], time_format: str
     return out
 
 
+# A monthly file, or a folder of its parts: its name, and the month after the last ``_`` in it.
+_FILE_NAME = r"([^/]+\.parquet)(?:/[^/]+)?$"
+FILE_MONTH = r"_([0-9]{4}-(?:0[1-9]|1[0-2]))\.parquet$"
+
+
+def stored_schemas(spark: SparkSession, paths: Iterable[str]) -> dict[str, T.StructType]:
+    """The schema of each Parquet file (or folder of parts), from its footer alone."""
+    paths = list(paths)
+    with ThreadPoolExecutor(32) as pool:
+        return dict(zip(paths, pool.map(lambda path: spark.read.parquet(path).schema, paths)))
+
+
+def read_monthly_files(spark: SparkSession, schemas: dict[str, T.StructType], time_format: str = TIME_FORMAT) -> DataFrame:
+    """Trips of monthly files in the unified schema, with the ``file_name`` that each row is from.
+
+    ``schemas`` holds the paths, as ``stored_schemas`` gives them.  Files with
+    equal column names and types are scanned together, so the plan grows with
+    the number of layouts, not of files, and a file's rows don't depend on
+    the files beside it.  The month is the text between the last ``_`` of the
+    file name and its extension; ``source_month`` is NULL where that is none.
+    """
+    layouts: dict[tuple, list[str]] = {}
+    for path, schema in schemas.items():
+        layouts.setdefault(tuple(sorted((f.name, f.dataType.simpleString()) for f in schema.fields)), []).append(path)
+    if not layouts:
+        raise FileNotFoundError("no trip files given")
+    # file paths are percent-encoded, but for plus signs
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    name = F.regexp_extract(path, _FILE_NAME, 1)
+    out = None
+    for paths in layouts.values():
+        raw = spark.read.parquet(*paths).select("*", name.alias("file_name"))
+        raw = raw.withColumn("source_month", F.nullif(F.regexp_extract("file_name", FILE_MONTH, 1), F.lit("")))
+        typed = to_trip_schema(raw, time_format, carry=("file_name",))
+        out = typed if out is None else out.unionByName(typed)
+    return out
+
+
 def in_year(year: int) -> Column:
     """Rows whose file month lies in ``year``; a prefix test that Parquet can push down."""
     return F.col("source_month").startswith(f"{int(year):04d}-")
