@@ -8,8 +8,10 @@
   recursive forecast is a Spark higher-order ``aggregate`` over the
   horizon's array, carrying the history as state.
 * ``sarimax``: a seasonal ARIMA per series, fitted with NumPy inside
-  ``groupBy(keys).applyInPandas``; each group is one series (its calendar
-  length), never the trips behind it.
+  ``mapInPandas``, some dozens of series at a time; a series is one row per
+  day, never the trips behind it.  ``demand_models`` returns the models.
+* ``fit_from_sums``: least squares over any number of rows per key, from
+  aggregates that are merged before a small solve.
 """
 
 from __future__ import annotations
@@ -104,6 +106,42 @@ def fit_linear(features: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*group).applyInPandas(solve, schema=out_schema)
 
 
+def fit_from_sums(rows: DataFrame, keys: list[str], features: list[str], target: str) -> DataFrame:
+    """Least squares with an intercept per key: ``intercept`` and ``coef`` (in the order of ``features``).
+
+    Means and covariances are merged from partial aggregates, so a key may
+    have any number of rows; only one row per key reaches the solve.  Rows
+    with a NULL among ``features`` and ``target`` are left out.  Where
+    features depend on each other, fitted values do not depend on the solution chosen.
+    """
+    columns = [*features, target]
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    whole = rows.dropna(subset=columns).select(*keys, *(F.col(c).cast("double").alias(c) for c in columns))
+    sums = whole.groupBy(*keys).agg(
+        F.array(*(F.avg(c) for c in columns)).alias("means"), F.array(*(F.covar_pop(a, b) for a, b in pairs)).alias("covariances")
+    )
+    key_fields = [f for f in sums.schema.fields if f.name in keys]
+    schema = T.StructType(key_fields + [T.StructField("intercept", T.DoubleType()), T.StructField("coef", T.ArrayType(T.DoubleType()))])
+    upper = np.triu_indices(len(columns))
+
+    def solve(batches):
+        for pdf in batches:
+            out = pdf[keys].copy()
+            fits = []
+            for means, covariances in zip(pdf["means"], pdf["covariances"]):
+                c = np.zeros((len(columns), len(columns)))
+                c[upper] = covariances
+                c += np.triu(c, 1).T
+                scale = np.sqrt(np.diag(c))[:-1]
+                scale[scale == 0] = 1.0
+                coef = np.linalg.pinv(c[:-1, :-1] / np.outer(scale, scale), rcond=1e-11, hermitian=True) @ (c[:-1, -1] / scale) / scale
+                fits.append((float(means[-1] - np.dot(means[:-1], coef)), coef.tolist()))
+            out["intercept"], out["coef"] = [f[0] for f in fits], [f[1] for f in fits]
+            yield out
+
+    return sums.mapInPandas(solve, schema)
+
+
 def _linear_part(coef: str, intercept: str, cols: dict) -> F.Column:
     """intercept + sum of coef[i] * feature i, for every feature but the lag."""
     total = F.col(intercept)
@@ -169,6 +207,34 @@ def predict_linear(model: DataFrame, filled: DataFrame, keys: list[str], value:
     ).select(*keys, "z.Date", "z.Linear_Reg")
 
 
+def _series_starts(keys: pd.DataFrame) -> np.ndarray:
+    """Where a new series starts in sorted rows."""
+    before = keys.shift()
+    new = ~(keys.eq(before) | (keys.isna() & before.isna())).all(axis=1).to_numpy()
+    new[:1] = True
+    return new.nonzero()[0]
+
+
+def _fitted_together(rows: DataFrame, keys: list[str], schema: T.StructType, fit, most: int = 64) -> DataFrame:
+    """Apply ``fit`` to lists of up to ``most`` whole series, each in the order of its dates."""
+
+    def run(batches):
+        held = None
+        for pdf in batches:
+            held = pdf if held is None else pd.concat([held, pdf])
+            while True:
+                new = _series_starts(held[keys])
+                if len(new) <= most:
+                    break
+                yield fit([held.iloc[a:b] for a, b in zip(new[:most], new[1 : most + 1])])
+                held = held.iloc[new[most] :]
+        if held is not None and len(held):
+            new = _series_starts(held[keys])
+            yield fit([held.iloc[a:b] for a, b in zip(new, [*new[1:], len(held)])])
+
+    return _spread(rows, keys).sortWithinPartitions(*keys, "date").mapInPandas(run, schema)
+
+
 # Output schema of the per-series seasonal ARIMA, after the keys.
 SARIMAX_FIELDS = [
     T.StructField("Date", T.DateType()),
@@ -182,14 +248,12 @@ def sarimax(
     keys: list[str],
     value: str = "trips",
     horizon: int = 60,
-    order: tuple[int, int, int] = (2, 1, 1),
-    seasonal: tuple[int, int, int, int] = (1, 0, 1, 7),
     mse_factor: float = 0.25,
     include_startup_residual: bool = True,
 ) -> DataFrame:
     """Seasonal ARIMA of log ``value`` with a holiday regressor, per series.
 
-    Each series (keys, date, value) is fitted by conditional sum of squares
+    Each series (keys, date, value) is fitted by exact maximum likelihood
     with stationary and invertible parameters; the forecast is
     ``exp(log forecast + mse_factor * mse)``.  ``mse`` counts the start-up
     residual of the differenced level when ``include_startup_residual``.
@@ -214,17 +278,42 @@ def sarimax(
     key_fields = [f for f in rows.schema.fields if f.name in keys]
     schema = T.StructType(key_fields + SARIMAX_FIELDS)
     out_cols = [f.name for f in schema.fields]
-    params = dict(
-        horizon=horizon, order=order, seasonal=seasonal, mse_factor=mse_factor, include_startup_residual=include_startup_residual
-    )
+    params = dict(mse_factor=mse_factor, include_startup_residual=include_startup_residual)
+
+    def fit(series: list[pd.DataFrame]) -> pd.DataFrame:
+        past, future = ([pdf[pdf["__future"] == later] for pdf in series] for later in (False, True))
+        status = [sarima.series_status(pdf["y"].to_numpy(float)) for pdf in past]
+        usable = [i for i, state in enumerate(status) if state == "ok"]
+        logs = {i: (np.log(past[i]["y"].to_numpy(float)), past[i]["x"].to_numpy(float)) for i in usable}
+        out = []
+        models = dict(zip(usable, sarima.fit(list(logs.values())))) if usable else {}
+        for i, pdf in enumerate(future):
+            values = sarima.forecast(models[i], *logs[i], pdf["x"].to_numpy(float), **params) if i in models else np.full(len(pdf), np.nan)
+            if status[i] == "ok" and not np.all(np.isfinite(values)):
+                status[i], values = "failed", np.full(len(pdf), np.nan)
+            out.append(pdf[keys].assign(Date=pdf["date"], ARIMA=[None if np.isnan(v) else v for v in values], status=status[i]))
+        return pd.concat(out)[out_cols]
+
+    return _fitted_together(rows, group, schema, fit)
+
+
+def demand_models(series: DataFrame, keys: list[str], value: str = "trips") -> DataFrame:
+    """The seasonal ARIMA of log ``value`` per series: its coefficients, variance and log likelihood.
+
+    ``series`` has a row per key and ``date``, without gaps.  A series that is
+    too short or not positive has no row.
+    """
+    is_holiday = calendar_columns(F.col("date"))["is_holiday"].cast("double")
+    rows = series.select(*keys, "date", F.col(value).cast("double").alias("y"), is_holiday.alias("x"))
+    key_fields = [f for f in rows.schema.fields if f.name in keys]
+    schema = T.StructType(key_fields + [T.StructField(name, T.DoubleType()) for name in sarima.Model._fields])
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date")
-        hist, fut = pdf[~pdf["__future"]], pdf[pdf["__future"]]
-        values, status = sarima.forecast(hist["y"].to_numpy(float), hist["x"].to_numpy(float), fut["x"].to_numpy(float), **params)
-        out = pd.DataFrame({"Date": fut["date"].to_numpy(), "ARIMA": values, "status": status})
+    def fit(series: list[pd.DataFrame]) -> pd.DataFrame:
+        usable = [pdf for pdf in series if sarima.series_status(pdf["y"].to_numpy(float)) == "ok"]
+        models = sarima.fit([(np.log(pdf["y"].to_numpy(float)), pdf["x"].to_numpy(float)) for pdf in usable]) if usable else []
+        out = pd.DataFrame(models, columns=sarima.Model._fields, dtype=float)
         for c in keys:
-            out[c] = pdf[c].iloc[0]
-        return out[out_cols]
+            out[c] = [pdf[c].iloc[0] for pdf in usable]
+        return out[[f.name for f in schema.fields]]
 
-    return _spread(rows, group).groupBy(*group).applyInPandas(fit, schema=schema)
+    return _fitted_together(rows, keys, schema, fit)

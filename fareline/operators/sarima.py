@@ -1,201 +1,191 @@
-"""Seasonal ARIMA with one regressor, fitted by conditional sum of squares in NumPy.
+"""Seasonal ARIMA of daily demand with one regressor, fitted by exact maximum likelihood in NumPy.
 
-This is the per-series kernel that ``forecast.sarimax`` runs inside
-``applyInPandas``: one call sees one daily series (a few hundred values).
+This is the kernel behind ``forecast.sarimax`` and ``forecast.demand_models``:
+one call sees some dozens of daily series (a few hundred values each) and
+moves all their searches on together.  The model has one order, (2,1,1)(1,0,1) with a week as season.  With
+B the shift back by a day, and w(t) the daily change of y - holiday * x::
 
-Model, with L the lag operator and s the season::
+    (1 - ar1 B - ar2 B^2) (1 - sar7 B^7) w(t) = (1 + ma1 B) (1 + sma7 B^7) e(t)
 
-    z_t = y_t - beta * x_t
-    w_t = (1 - L)^d (1 - L^s)^D z_t
-    (1 - phi(L)) (1 - Phi(L^s)) w_t = (1 + theta(L)) (1 + Theta(L^s)) e_t
-
-Parameters are kept stationary and invertible by optimising unconstrained
-partial autocorrelations (tanh-mapped, then Durbin-Levinson).  Residuals
-start after the AR span with zero pre-sample errors; the inverse MA filter
-is applied as a convolution with its impulse response.  The optimiser is
-Levenberg-Marquardt with a forward-difference Jacobian.
+A Kalman filter gives the one-step errors of w and their variances, started
+from the state's stationary distribution.  The regressor's coefficient and the
+variance of e follow from these in closed form, which leaves five parameters.
+Scaled by the geometric mean of their variances, the squared errors sum to a
+quantity that is least where the likelihood is greatest, so
+Levenberg-Marquardt applies.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
+SEASON = 7
+STATE = 2 + SEASON
+LEAST_DAYS = 37
+#: Where the search starts, before ``coefficients``: no dependence at all, and a steady weekly pattern.
+STARTS = ((0.0, 0.0, 0.0, 0.0, 0.0), (0.3, 0.1, -0.5, 1.8, -1.0))
+#: Keeps coefficients off the border of the stationary and invertible region: tanh(7) is 0.999998.
+BORDER = 7.0
 
-def _from_pacf(raw: np.ndarray) -> np.ndarray:
-    """Stationary AR coefficients (1 - sum phi_i L^i) from unconstrained values."""
-    r = np.tanh(raw)
-    phi = np.zeros(0)
-    for k, rk in enumerate(r):
-        phi = np.concatenate([phi - rk * phi[::-1], [rk]]) if k else np.array([rk])
-    return phi
-
-
-def _poly(coefs: np.ndarray, step: int, sign: float) -> np.ndarray:
-    """Coefficients of 1 + sign * sum c_i L^(i*step), lowest power first."""
-    out = np.zeros(len(coefs) * step + 1)
-    out[0] = 1.0
-    for i, c in enumerate(coefs, start=1):
-        out[i * step] = sign * c
-    return out
-
-
-def _impulse(poly: np.ndarray, n: int) -> np.ndarray:
-    """First n terms of 1 / poly(L) (poly[0] == 1)."""
-    order = len(poly) - 1
-    if order == 0:
-        out = np.zeros(n)
-        out[0] = 1.0
-        return out
-    nz = np.nonzero(poly[1:])[0]
-    if len(nz) == 1:
-        k = nz[0] + 1
-        out = np.zeros(n)
-        idx = np.arange(0, n, k)
-        out[idx] = (-poly[k]) ** np.arange(len(idx))
-        return out
-    out = np.zeros(n)
-    out[0] = 1.0
-    for j in range(1, n):
-        m = min(order, j)
-        out[j] = -np.dot(poly[1 : m + 1], out[j - 1 :: -1][:m])
-    return out
-
-
-class _Spec:
-    def __init__(self, order, seasonal):
-        self.p, self.d, self.q = order
-        self.P, self.D, self.Q, self.s = seasonal
-        self.n_params = self.p + self.q + self.P + self.Q
-
-    def polys(self, theta: np.ndarray):
-        i = 0
-        ar = _from_pacf(theta[i : i + self.p]); i += self.p
-        ma = -_from_pacf(theta[i : i + self.q]); i += self.q
-        sar = _from_pacf(theta[i : i + self.P]); i += self.P
-        sma = -_from_pacf(theta[i : i + self.Q]); i += self.Q
-        ar_poly = np.convolve(_poly(ar, 1, -1.0), _poly(sar, self.s, -1.0))
-        ma_factors = (_poly(ma, 1, 1.0), _poly(sma, self.s, 1.0))
-        return ar_poly, np.convolve(*ma_factors), ma_factors
-
-    def diff_poly(self) -> np.ndarray:
-        poly = np.array([1.0])
-        for _ in range(self.d):
-            poly = np.convolve(poly, [1.0, -1.0])
-        for _ in range(self.D):
-            seasonal = np.zeros(self.s + 1)
-            seasonal[0], seasonal[-1] = 1.0, -1.0
-            poly = np.convolve(poly, seasonal)
-        return poly
-
-
-def _difference(z: np.ndarray, poly: np.ndarray) -> np.ndarray:
-    k = len(poly) - 1
-    return np.convolve(z, poly)[k : len(z)]
-
-
-def _residuals(theta: np.ndarray, spec: _Spec, y: np.ndarray, x: np.ndarray, dpoly: np.ndarray):
-    beta = theta[spec.n_params :]
-    z = y - (x @ beta if x.shape[1] else 0.0)
-    w = _difference(z, dpoly)
-    ar_poly, _, ma_factors = spec.polys(theta)
-    span = len(ar_poly) - 1
-    v = np.convolve(w, ar_poly)[span : len(w)]
-    impulse = np.convolve(_impulse(ma_factors[0], len(v)), _impulse(ma_factors[1], len(v)))[: len(v)]
-    e = np.convolve(v, impulse)[: len(v)]
-    return e, w, z
-
-
-def _fit(spec: _Spec, y: np.ndarray, x: np.ndarray, dpoly: np.ndarray, max_iter: int = 200):
-    k = spec.n_params + x.shape[1]
-    theta = np.zeros(k)
-    if x.shape[1]:
-        wy, wx = _difference(y, dpoly), np.column_stack([_difference(x[:, j], dpoly) for j in range(x.shape[1])])
-        if np.any(wx.std(axis=0) > 0):
-            theta[spec.n_params :] = np.linalg.lstsq(wx, wy, rcond=None)[0]
-    r = _residuals(theta, spec, y, x, dpoly)[0]
-    cost = r @ r
-    lam = 1e-3
-    for _ in range(max_iter):
-        jac = np.empty((len(r), k))
-        for i in range(k):
-            h = 1e-6 * max(1.0, abs(theta[i]))
-            t = theta.copy()
-            t[i] += h
-            jac[:, i] = (_residuals(t, spec, y, x, dpoly)[0] - r) / h
-        g = jac.T @ r
-        a = jac.T @ jac
-        improved = False
-        for _ in range(20):
-            step = np.linalg.solve(a + lam * np.diag(np.diag(a) + 1e-12), -g)
-            cand = theta + step
-            rc = _residuals(cand, spec, y, x, dpoly)[0]
-            cc = rc @ rc
-            if np.isfinite(cc) and cc < cost:
-                improved = True
-                done = cost - cc <= 1e-12 * max(cost, 1e-300)
-                theta, r, cost = cand, rc, cc
-                lam = max(lam / 10.0, 1e-12)
-                break
-            lam *= 10.0
-        if not improved or done:
-            break
-    return theta
 
+class Model(NamedTuple):
+    ar1: float
+    ar2: float
+    ma1: float
+    sar7: float
+    sma7: float
+    holiday: float
+    sigma2: float
+    log_likelihood: float
 
-def forecast(
-    y: np.ndarray,
-    x: np.ndarray,
-    x_future: np.ndarray,
-    horizon: int = 60,
-    order=(2, 1, 1),
-    seasonal=(1, 0, 1, 7),
-    mse_factor: float = 0.25,
-    include_startup_residual: bool = True,
-):
-    """Forecast ``exp(log forecast + mse_factor * mse)`` of a positive series.
-
-    ``y`` is the raw (positive) series, ``x`` its regressor, ``x_future`` the
-    regressor over the horizon.  Returns (values or None per step, status).
+
+def coefficients(raw: np.ndarray) -> np.ndarray:
+    """(ar1, ar2, ma1, sar7, sma7) from free values; always stationary and invertible."""
+    a, b, ma1, sar7, sma7 = np.tanh(np.clip(raw, -BORDER, BORDER)).T
+    return np.stack([a * (1 - b), b, ma1, sar7, sma7], axis=-1)
+
+
+def _lag_weights(c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of past w, lags 1 to 9, and of e, lags 0 to 8, for each row of coefficients."""
+    ar1, ar2, ma1, sar7, sma7 = c.T
+    past, shocks = np.zeros((len(c), STATE)), np.zeros((len(c), STATE))
+    past[:, 0], past[:, 1], past[:, 6], past[:, 7], past[:, 8] = ar1, ar2, sar7, -ar1 * sar7, -ar2 * sar7
+    shocks[:, 0], shocks[:, 1], shocks[:, 7], shocks[:, 8] = 1.0, ma1, sma7, ma1 * sma7
+    return past, shocks
+
+
+def one_step_errors(c: np.ndarray, changes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Errors and variances (for sigma2 = 1) of every day's forecast from the days before, and the last state.
+
+    ``c`` has a row of coefficients for each series of ``changes`` (days,
+    series, columns); the columns of a series are filtered alike.
     """
-    spec = _Spec(order, seasonal)
-    none = [None] * horizon
-    y = np.asarray(y, dtype=float)
+    past, shocks = _lag_weights(c)
+    step = np.zeros((len(c), STATE, STATE))
+    step[:, :, 0] = past
+    step[:, np.arange(STATE - 1), np.arange(1, STATE)] = 1.0
+    noise = shocks[:, :, None] * shocks[:, None, :]
+    spread = noise.copy()
+    for _ in range(40):  # doubles the number of past shocks each time
+        more = step @ spread @ step.transpose(0, 2, 1)
+        spread, step = spread + more, step @ step
+        if np.abs(more).max() <= 1e-13 * np.abs(spread).max():
+            break
+    days = len(changes)
+    gain, variance = np.empty((days, len(c), STATE)), np.ones((days, len(c)))
+    for t in range(days):
+        variance[t] = spread[:, 0, 0]
+        gain[t] = spread[:, :, 0] / spread[:, :1, 0]
+        left = spread[:, 1:, 1:] - gain[t][:, 1:, None] * spread[:, :1, 1:]
+        spread = noise.copy()
+        spread[:, :-1, :-1] += left
+        if t % 16 == 0 and np.abs(left).max() < 1e-14:  # from here on, errors are the shocks themselves
+            gain[t + 1 :], variance[t + 1 :] = shocks, 1.0
+            break
+    state = np.zeros((len(c), STATE, changes.shape[2]))
+    errors = np.empty(changes.shape)
+    for t in range(days):
+        errors[t] = changes[t] - state[:, 0]
+        state += gain[t][:, :, None] * errors[t][:, None, :]
+        moved = past[:, :, None] * changes[t][:, None, :]
+        moved[:, :-1] += state[:, 1:]
+        state = moved
+    return errors, variance, state
+
+
+def _scaled_errors(c: np.ndarray, changes: np.ndarray, days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Errors whose sum of squares is least at the greatest likelihood, and the regressor's coefficient, per series."""
+    errors, variance, _ = one_step_errors(c, changes)
+    own = np.arange(len(changes))[:, None] < days
+    y, x = (np.where(own[:, :, None], errors, 0.0) / np.sqrt(variance)[:, :, None]).transpose(2, 1, 0)
+    weight = (x * x).sum(1)
+    slope = np.where(weight > 0, (x * y).sum(1) / np.where(weight > 0, weight, 1.0), 0.0)
+    scale = np.exp(np.where(own, np.log(variance), 0.0).sum(0) / days / 2)
+    return (y - slope[:, None] * x) * scale[:, None], slope
+
+
+def _climb(raw: np.ndarray, changes: np.ndarray, days: np.ndarray, most_steps: int = 100) -> tuple[np.ndarray, np.ndarray]:
+    """The least sum of squares of each series found from its row of ``raw``, and where."""
+    nudge, factors = 1e-6, 10.0 ** np.arange(-1, 5)
+    raw, damping = raw.copy(), np.full(len(raw), 1e-3)
+    least, going = np.full(len(raw), np.inf), np.arange(len(raw))
+    for _ in range(most_steps):
+        n = len(going)
+
+        def errors(points: np.ndarray) -> np.ndarray:  # (series, points of each, 5)
+            times = points.shape[1]
+            found, _ = _scaled_errors(coefficients(points.reshape(-1, 5)), np.repeat(changes[:, going], times, 1), np.repeat(days[going], times))
+            return found.reshape(n, times, -1)
+
+        near = errors(raw[going][:, None] + nudge * np.vstack([np.zeros(5), np.eye(5)]))
+        now, slopes = near[:, 0], (near[:, 1:] - near[:, :1]) / nudge
+        cost, square, pull = (now**2).sum(1), slopes @ slopes.transpose(0, 2, 1), (slopes @ now[:, :, None])[:, None]
+        tries = damping[going, None] * factors
+        weights = np.diagonal(square, axis1=1, axis2=2) + 1e-9 * cost[:, None] + 1e-300
+        steps = np.linalg.solve(square[:, None] + tries[:, :, None, None] * (weights[:, None, :, None] * np.eye(5)), -pull)[..., 0]
+        points = np.clip(raw[going][:, None] + steps, -BORDER, BORDER)
+        costs = np.nan_to_num((errors(points) ** 2).sum(2), nan=np.inf)
+        best, each = costs.argmin(1), np.arange(n)
+        better = costs[each, best] < cost
+        raw[going[better]] = points[each, best][better]
+        least[going] = np.minimum(cost, costs[each, best])
+        damping[going] = np.where(better, np.maximum(tries[each, best], 1e-9), damping[going] * 1e5)
+        done = np.where(better, cost - costs[each, best] <= 1e-7 * cost, damping[going] > 1e8)
+        going = going[~done]
+        if not len(going):
+            break
+    return least, raw
+
+
+def fit(series: list[tuple[np.ndarray, np.ndarray]]) -> list[Model]:
+    """For each (y, regressor), the model of greatest likelihood for the daily changes of y."""
+    days = np.array([len(y) - 1 for y, _ in series])
+    changes = np.zeros((days.max(initial=0), len(series), 2))
+    for i, pair in enumerate(series):
+        changes[: days[i], i] = np.diff(np.column_stack(pair), axis=0)
+    found = [_climb(np.tile(start, (len(series), 1)), changes, days) for start in STARTS]
+    first = found[0][0] <= found[1][0]
+    c = coefficients(np.where(first[:, None], found[0][1], found[1][1]))
+    slopes = _scaled_errors(c, changes, days)[1]
+    return [evaluate(c[i], slopes[i], y, x) for i, (y, x) in enumerate(series)]
+
+
+def evaluate(c: np.ndarray, holiday: float, y: np.ndarray, x: np.ndarray, sigma2: float | None = None) -> Model:
+    """The model with these coefficients and its log likelihood; without ``sigma2``, with the best one."""
+    errors, variance, _ = one_step_errors(np.asarray(c, float)[None], np.diff(y - holiday * x)[:, None, None])
+    squares = errors[:, 0, 0] ** 2 / variance[:, 0]
+    sigma2 = float(squares.mean()) if sigma2 is None else sigma2
+    log_likelihood = -0.5 * float((np.log(2 * np.pi * sigma2 * variance[:, 0]) + squares / sigma2).sum())
+    return Model(*map(float, c), float(holiday), sigma2, log_likelihood)
+
+
+def series_status(y: np.ndarray) -> str:
+    """``ok``, or why a series cannot be fitted."""
     if len(y) == 0 or not np.all(np.isfinite(y)):
-        return none, "missing_values"
+        return "missing_values"
     if np.any(y <= 0):
-        return none, "non_positive"
-    dpoly = spec.diff_poly()
-    span = spec.p + spec.P * spec.s + len(dpoly) - 1
-    if len(y) < span + spec.q + spec.Q * spec.s + 2 * (spec.n_params + 1) + 7:
-        return none, "too_short"
-    ly = np.log(y)
-    xm = np.asarray(x, dtype=float).reshape(len(y), -1)
-    xf = np.asarray(x_future, dtype=float).reshape(horizon, -1)
-    try:
-        theta = _fit(spec, ly, xm, dpoly)
-        e, w, z = _residuals(theta, spec, ly, xm, dpoly)
-        ar_poly, ma_poly, _ = spec.polys(theta)
-        sse = float(e @ e)
-        if include_startup_residual:
-            sse += float(z[0] ** 2)
-            mse = sse / len(ly)
-        else:
-            mse = sse / len(e)
-        # Extend w and e over the horizon with zero future shocks.
-        e_all = np.concatenate([np.zeros(len(w) - len(e)), e, np.zeros(horizon)])
-        w_all = np.concatenate([w, np.zeros(horizon)])
-        for t in range(len(w), len(w) + horizon):
-            ar_part = -np.dot(ar_poly[1:], w_all[t - 1 :: -1][: len(ar_poly) - 1])
-            ma_part = np.dot(ma_poly[1:], e_all[t - 1 :: -1][: len(ma_poly) - 1])
-            w_all[t] = ar_part + ma_part
-        z_all = np.concatenate([z, np.zeros(horizon)])
-        for t in range(len(z), len(z) + horizon):
-            z_all[t] = w_all[t - (len(z) - len(w))] - np.dot(dpoly[1:], z_all[t - 1 :: -1][: len(dpoly) - 1])
-        beta = theta[spec.n_params :]
-        log_fc = z_all[len(z) :] + (xf @ beta if xf.shape[1] else 0.0)
-        values = np.exp(log_fc + mse_factor * mse)
-    except (np.linalg.LinAlgError, FloatingPointError, ValueError):
-        return none, "failed"
-    if not np.all(np.isfinite(values)):
-        return none, "failed"
-    return [float(v) for v in values], "ok"
+        return "non_positive"
+    return "ok" if len(y) >= LEAST_DAYS else "too_short"
+
+
+def forecast(
+    model: Model, y: np.ndarray, x: np.ndarray, x_future: np.ndarray, mse_factor: float = 0.25, include_startup_residual: bool = True
+) -> np.ndarray:
+    """``exp(forecast + mse_factor * mse)`` of the log series ``y`` for every day of ``x_future``.
+
+    ``x`` is the regressor of the past; ``mse`` is the mean squared one-step
+    residual, with the first day's level among them where
+    ``include_startup_residual``.
+    """
+    c, level = np.array(model[:5])[None], y - model.holiday * x
+    errors, _, state = one_step_errors(c, np.diff(level)[:, None, None])
+    squares = float((errors**2).sum()) + (level[0] ** 2 if include_startup_residual else 0.0)
+    mse = squares / (len(y) if include_startup_residual else len(errors))
+    past, state = _lag_weights(c)[0][0], state[0, :, 0]
+    changes = np.empty(len(x_future))
+    for i in range(len(changes)):
+        changes[i] = state[0]
+        state = past * state[0] + np.append(state[1:], 0.0)
+    return np.exp(level[-1] + np.cumsum(changes) + model.holiday * x_future + mse_factor * mse)

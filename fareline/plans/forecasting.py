@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.operators.evaluate import daily_actuals, forecast_metrics, with_actuals
-from fareline.operators.forecast import fit_linear, fitted_values, predict_linear, sarimax, seasonal_naive
+from fareline.operators.forecast import demand_models, fit_linear, fitted_values, predict_linear, sarimax, seasonal_naive
 from fareline.operators.timeseries import densify, feature_matrix, forward_fill, holiday_calendar
 from fareline.plans.tables import DEFAULT_YEAR, clean_trips, holdout_months, raw_trips
 from fareline.sources.files import cut_lineage, read_report_csv, run_dir, write_report_csv
@@ -129,6 +129,25 @@ def zone_forecast_sarimax(spark: SparkSession, data_dir: str, year: int = DEFAUL
     return sarimax(_series(spark, data_dir, year, keys, clean_path), keys, "trips", HORIZON)
 
 
+def zone_demand_models(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clean_path: str | None = None) -> DataFrame:
+    """The seasonal ARIMA of the city (zone 0) and of each busy zone, and how much holidays change demand.
+
+    A zone is busy if no day of the year is without a trip.
+    """
+    date = F.to_date("tpep_pickup_datetime")
+    trips = clean_trips(spark, data_dir, year, clean_path).select("PULocationID", date.alias("date")).where(F.year("date") == year)
+    daily = cut_lineage(trips.groupBy("PULocationID", "date").agg(F.count(F.lit(1)).alias("trips")), "zone-days")
+    city = daily.groupBy(F.lit(0).cast("bigint").alias("PULocationID"), "date").agg(F.sum("trips").alias("trips"))
+    every = city.unionByName(daily)
+    days = F.datediff(F.lit(f"{year + 1}-01-01").cast("date"), F.lit(f"{year}-01-01").cast("date"))
+    busy = every.groupBy("PULocationID").agg(F.count("date").alias("n")).where(F.col("n") == days).select("PULocationID")
+    models = demand_models(every.join(busy, "PULocationID", "left_semi"), ZONE_KEYS)
+    return models.select(
+        "PULocationID", "ar1", "ar2", "ma1", "sar7", "sma7", "holiday", "sigma2", "log_likelihood",
+        (100 * (F.exp("holiday") - 1)).alias("holiday_pct"),
+    )
+
+
 def forecast_table(series: DataFrame, keys: list[str]) -> DataFrame:
     """``Date``, ``Baseline``, ``Linear_Reg`` and ``ARIMA`` side by side per series."""
     base = _baseline(series, keys)

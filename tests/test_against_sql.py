@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import duck_query, frames_match
-from fareline.plans import anomalies, anomalies_sql, cleaning, cleaning_sql, flows, flows_sql, forecasting, forecasting_sql, kpis, kpis_sql
+from fareline.plans import anomalies, anomalies_sql, charges, charges_sql, cleaning, cleaning_sql, flows, flows_sql, forecasting, forecasting_sql, kpis, kpis_sql
 
 CASES = [
     ("kpi_daily", kpis.kpi_daily, kpis_sql.KPI_DAILY_SQL),
@@ -48,6 +48,8 @@ CASES = [
     ("zone_forecast_baseline", forecasting.zone_forecast_baseline, forecasting_sql.ZONE_FORECAST_BASELINE_SQL),
     ("daily_actual_counts", forecasting.daily_actual_counts, forecasting_sql.DAILY_ACTUAL_COUNTS_SQL),
     ("new_month_alerts", anomalies.new_month_alerts, anomalies_sql.NEW_MONTH_ALERTS_SQL),
+    ("overcharged_trips", charges.overcharged_trips, charges_sql.OVERCHARGED_TRIPS_SQL),
+    ("unexplained_charges", charges.unexplained_charges, charges_sql.UNEXPLAINED_CHARGES_SQL),
     ("double_reported_trips", flows.double_reported_trips, flows_sql.DOUBLE_REPORTED_TRIPS_SQL),
     ("trips_in_progress", flows.trips_in_progress, flows_sql.TRIPS_IN_PROGRESS_SQL),
     ("zone_pair_flows", flows.zone_pair_flows, flows_sql.ZONE_PAIR_FLOWS_SQL),

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from functools import reduce
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.operators.anomaly import anomaly_labels, zscores
@@ -211,34 +213,80 @@ def test_kde_matches_brute_force(spark):
     assert np.allclose(out["density"].to_numpy(), want)
 
 
-def test_sarima_statuses_and_values():
-    from fareline.operators import sarima
+def test_sarimax_statuses_and_values(spark):
+    """A usual series, a short one, one with a day at zero and one without its first month."""
+    from fareline.operators.forecast import sarimax
 
     rng = np.random.default_rng(7)
-    n = 365
-    y = 500 * np.exp(0.2 * np.sin(2 * np.pi * np.arange(n) / 7) + rng.normal(0, 0.03, n))
-    values, status = sarima.forecast(y, np.zeros(n), np.zeros(60))
-    assert status == "ok" and all(v > 0 and math.isfinite(v) for v in values)
-    assert 300 < np.mean(values) < 900
-    assert sarima.forecast(y[:10], np.zeros(10), np.zeros(60))[1] == "too_short"
+    y = 500 * np.exp(0.2 * np.sin(2 * np.pi * np.arange(365) / 7) + rng.normal(0, 0.03, 365))
     bad = y.copy()
     bad[5] = 0
-    assert sarima.forecast(bad, np.zeros(n), np.zeros(60))[1] == "non_positive"
-
-
-def test_sarima_recovers_ar_coefficient():
-    from fareline.operators import sarima
-
-    rng = np.random.default_rng(11)
-    n, phi = 400, 0.6
-    w = np.zeros(n)
-    e = rng.normal(0, 0.05, n)
-    for t in range(1, n):
-        w[t] = phi * w[t - 1] + e[t]
-    y = np.exp(5 + np.cumsum(w))
-    spec = sarima._Spec((1, 1, 0), (0, 0, 0, 7))
-    theta = sarima._fit(spec, np.log(y), np.zeros((n, 0)), spec.diff_poly())
-    assert math.tanh(theta[0]) == pytest.approx(phi, abs=0.1)
+    frames = [series_frame(spark, v.round().astype(int).tolist()).withColumn("k", F.lit(k)) for k, v in enumerate((y, y[:10], bad, y[30:]))]
+    rows = sarimax(reduce(DataFrame.unionByName, frames), ["k"]).toPandas()
+    assert rows.groupby("k")["status"].agg(["first", "size"]).to_records().tolist() == [(0, "ok", 60), (1, "too_short", 60), (2, "non_positive", 60), (3, "ok", 60)]
+    values = rows[rows.status == "ok"]["ARIMA"]
+    assert values.between(300, 900).all() and rows[rows.status != "ok"]["ARIMA"].isna().all()
+
+
+def simulated_demand(c, days: int, holiday: float, seed: int):
+    """A series of the model with coefficients ``c``, and its regressor."""
+    from fareline.operators.sarima import _lag_weights
+
+    rng = np.random.default_rng(seed)
+    past, shocks = (weights[0] for weights in _lag_weights(np.array([c])))
+    e, w = rng.normal(size=days + 500) * 0.05, np.zeros(days + 500)
+    for t in range(9, days + 500):
+        w[t] = past @ w[t - 9 : t][::-1] + shocks @ e[t - 8 : t + 1][::-1]
+    x = (rng.random(days) < 0.03).astype(float)
+    return 6 + np.cumsum(w[-days:]) + holiday * x, x
+
+
+DEMAND_MODELS = [(0.3, 0.2, -0.6, 0.9, -0.7), (0.5, 0.1, -0.95, 0.98, -0.9), (-0.4, -0.3, 0.5, -0.2, 0.3), (0.0, 0.0, 0.0, 0.0, 0.0)]
+
+
+@pytest.mark.parametrize("c", DEMAND_MODELS)
+def test_likelihood_equals_the_dense_normal_density(c):
+    from fareline.operators.sarima import _lag_weights, evaluate
+
+    y, x = simulated_demand(c, 150, -0.2, 1)
+    w = np.diff(y + 0.1 * x)
+    past, shocks = (weights[0] for weights in _lag_weights(np.array([c])))
+    response = np.zeros(5000)  # of w to a single shock
+    for j in range(5000):
+        response[j] = (shocks[j] if j < 9 else 0.0) + sum(past[k] * response[j - 1 - k] for k in range(min(9, j)))
+    lags = np.array([response[: 5000 - k] @ response[k:] for k in range(len(w))]) * 0.004
+    covariance = lags[np.abs(np.subtract.outer(np.arange(len(w)), np.arange(len(w))))]
+    density = -0.5 * (len(w) * math.log(2 * math.pi) + np.linalg.slogdet(covariance)[1] + w @ np.linalg.solve(covariance, w))
+    assert evaluate(np.array(c), -0.1, y, x, 0.004).log_likelihood == pytest.approx(density, abs=1e-5)
+
+
+@pytest.mark.parametrize("c", DEMAND_MODELS)
+def test_fit_is_at_the_top_of_the_likelihood(c):
+    from fareline.operators.sarima import evaluate, fit
+
+    y, x = simulated_demand(c, 365, -0.3, 2)
+    best, _, again = fit([(y, x), (y[:200], x[:200]), (y, x)])
+    assert again == best
+    assert best.log_likelihood >= evaluate(np.array(c), -0.3, y, x, 0.05**2).log_likelihood
+    assert best.holiday == pytest.approx(-0.3, abs=0.05)
+    for i in range(6):
+        for change in (-0.01, 0.01):
+            near = np.array(best[:6])
+            near[i] += change
+            if abs(near[1]) < 1 and near[0] + near[1] < 1 and near[1] - near[0] < 1 and abs(near[2:5]).max() < 1:
+                assert evaluate(near[:5], near[5], y, x, best.sigma2).log_likelihood <= best.log_likelihood + 0.1
+
+
+def test_fit_from_sums_equals_the_fit_over_all_rows(spark, sf0001):
+    from fareline.operators.forecast import fit_from_sums, fit_linear
+    from fareline.operators.timeseries import FEATURES
+    from fareline.plans.forecasting import calendar_feature_matrix
+
+    features = calendar_feature_matrix(spark, sf0001).withColumn("k", F.lit(1))
+    rows = features.toPandas()
+    fits = [fit(*args).first() for fit, args in ((fit_linear, (features, ["k"])), (fit_from_sums, (features, ["k"], FEATURES, "target")))]
+    fitted = [f.intercept + rows[FEATURES].to_numpy(float) @ np.array(f.coef) for f in fits]
+    assert fitted[1] == pytest.approx(fitted[0], rel=1e-8)
 
 
 def test_sarimax_per_key_equals_single(spark):
