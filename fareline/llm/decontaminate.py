@@ -67,6 +67,12 @@ def seed_filter(seeds: DataFrame) -> tuple[Column, int]:
     return field.select(F.transform("field", lambda w: w["bits"])).scalar(), bits
 
 
+def may_be_seed(value: Column, field: Column, bits: int) -> Column:
+    """Whether ``value`` may be among the seeds of a filter; a few others pass too."""
+    word = F.get(field, F.shiftright(value.bitwiseAND(bits - 1), 6).cast("int"))
+    return F.getbit(word, value.bitwiseAND(63).cast("int")) == 1
+
+
 def best_stretch(agrees: Column) -> Column:
     """By how many the true entries outnumber the others in the stretch where they do so most."""
     start = F.struct(F.lit(0).alias("run"), F.lit(0).alias("best"))
@@ -101,8 +107,7 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...
     field, bits = seed_filter(item_seeds.select("seed").distinct())
 
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), word_codes(F.col("text")).alias("codes"))
-    word = F.get(field, F.shiftright(F.col("seed").bitwiseAND(bits - 1), 6).cast("int"))
-    places = with_seeds(texts, every).where(F.getbit(word, F.col("seed").bitwiseAND(63).cast("int")) == 1)
+    places = with_seeds(texts, every).where(may_be_seed(F.col("seed"), field, bits))
     hits = places.select("doc_id", "text_hash", "place", "seed").join(item_seeds, "seed")
     starts = hits.select("doc_id", "text_hash", "item_key", "size", (F.col("place") - F.col("item_place")).alias("start")).distinct()
     starts = starts.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.collect_list(F.struct("item_key", "size", "start")).alias("starts"))
