@@ -6,9 +6,8 @@ those of every place in the documents, so a changed word spoils only the
 seeds that pick it.  Each hit lays the whole item over the document, and the
 words that agree there are counted, over the item and in its best stretch.
 
-A bit for every test seed tells which places of a document can hit at all.
-Only these places are joined with the test seeds, as short rows; the words of
-a document are read again where an item is to be laid over it.
+Every task holds the test seeds, so texts stay where they are.  Test seeds
+come in batches of a bounded size, one after another, however many there are.
 """
 
 from __future__ import annotations
@@ -29,9 +28,8 @@ WHOLE_MASKS = ("1", "11")
 LEAST_WORDS = 6
 #: A part of an item is found where equal words outnumber the others by this many.
 PASSAGE_WORDS = 10
-#: Filter bits per test seed, and the most bits, which are 4 MB; beyond that more places are joined.
-BITS_PER_SEED = 64
-MOST_BITS = 1 << 25
+#: Bytes of test seeds and their items that are sent to all tasks at a time.
+BATCH_BYTES = 128 << 20
 
 
 def word_codes(text: Column) -> Column:
@@ -56,23 +54,6 @@ def with_seeds(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
     return places.select("*", F.posexplode(seeds(F.col("codes"), F.col("place"), masks)).alias("mask", "seed")).where("seed is not null")
 
 
-def seed_filter(seeds: DataFrame) -> tuple[Column, int]:
-    """The words of a bit field with a bit set for each ``seed``, as one array, and its number of bits."""
-    bits = 1 << min(MOST_BITS.bit_length() - 1, max(6, (seeds.count() * BITS_PER_SEED).bit_length()))
-    place = F.col("seed").bitwiseAND(bits - 1)
-    set_bits = seeds.select(F.shiftright(place, 6).alias("word"), F.expr("shiftleft(1L, cast(seed & 63 as int))").alias("bit"))
-    every = seeds.sparkSession.range(bits // 64).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("bit"))
-    words = set_bits.union(every).groupBy("word").agg(F.bit_or("bit").alias("bits"))
-    field = words.agg(F.array_sort(F.collect_list(F.struct("word", "bits"))).alias("field"))
-    return field.select(F.transform("field", lambda w: w["bits"])).scalar(), bits
-
-
-def may_be_seed(value: Column, field: Column, bits: int) -> Column:
-    """Whether ``value`` may be among the seeds of a filter; a few others pass too."""
-    word = F.get(field, F.shiftright(value.bitwiseAND(bits - 1), 6).cast("int"))
-    return F.getbit(word, value.bitwiseAND(63).cast("int")) == 1
-
-
 def best_stretch(agrees: Column) -> Column:
     """By how many the true entries outnumber the others in the stretch where they do so most."""
     start = F.struct(F.lit(0).alias("run"), F.lit(0).alias("best"))
@@ -84,7 +65,23 @@ def best_stretch(agrees: Column) -> Column:
     return F.aggregate(agrees, start, step, lambda end: end["best"])
 
 
-def leaked_passages(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = SEED_MASKS, percent: int = 50) -> DataFrame:
+def agreeing_places(places: DataFrame, items: DataFrame, percent: int) -> DataFrame:
+    """Where a seed of ``items`` hits a place of a document and enough of the item's words agree."""
+    hits = places.join(F.broadcast(items), "seed").withColumn("start", F.col("place") - F.col("item_place"))
+    # only the words under the item go on from here: a long document times its hits would not fit into memory
+    lead = F.least("start", F.lit(0))
+    under = F.slice("codes", F.greatest("start", F.lit(0)) + 1, F.size("item") + lead)
+    hits = hits.select("doc_id", "item_id", "start", "item", lead.alias("lead"), F.explode(F.array(under)).alias("under"))
+    agrees = F.transform("item", lambda code, i: F.coalesce(F.get("under", i + F.col("lead")) == code, F.lit(False)))
+    laid = hits.select("doc_id", "item_id", "start", F.size("item").alias("size"), agrees.alias("agrees"))
+    found = laid.select("doc_id", "item_id", "start", "size", "agrees", F.size(F.filter("agrees", lambda same: same)).alias("n"))
+    enough = (F.col("n") * 100 >= F.col("size") * percent) & (F.col("n") >= F.least("size", F.lit(LEAST_WORDS)))
+    return found.where(enough | (best_stretch(F.col("agrees")) >= PASSAGE_WORDS)).select("doc_id", "item_id", "start", "size", "n")
+
+
+def leaked_passages(
+    docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = SEED_MASKS, percent: int = 50, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """(doc_id, item_id, start_word, n_matched, n_item_words) for each test item found in a document.
 
     Reads ``doc_id`` and ``text`` of ``docs``, ``item_id`` and ``text`` of
@@ -95,39 +92,21 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...
     the others by ``PASSAGE_WORDS``.  The place with the most equal words is
     returned; it is negative if the document starts within the item.  Null and
     empty texts match nothing.  Repeated rows of either table give one result.
+    Test seeds go to all tasks in batches of about ``batch_bytes``, each of which
+    reads the documents once.
     """
     every = masks + WHOLE_MASKS
-    items = benchmark.select("item_id", word_codes(F.col("text")).alias("item")).distinct()
-    items = cut_lineage(items.withColumn("item_key", F.xxhash64("item_id", "item")), "test-items")
+    items = with_seeds(benchmark.select("item_id", word_codes(F.col("text")).alias("codes")), every)
     whole = F.array(*(F.lit(len(m) if m in WHOLE_MASKS else 0) for m in every))[F.col("mask")]
-    size = F.size("codes")
-    item_seeds = with_seeds(items.select("item_key", F.col("item").alias("codes")), every)
-    item_seeds = item_seeds.where(F.when(size <= len(WHOLE_MASKS), size).otherwise(0) == whole)
-    item_seeds = cut_lineage(item_seeds.select("item_key", size.alias("size"), F.col("place").alias("item_place"), "seed").distinct(), "item-seeds")
-    field, bits = seed_filter(item_seeds.select("seed").distinct())
-
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), word_codes(F.col("text")).alias("codes"))
-    places = with_seeds(texts, every).where(may_be_seed(F.col("seed"), field, bits))
-    hits = places.select("doc_id", "text_hash", "place", "seed").join(item_seeds, "seed")
-    starts = hits.select("doc_id", "text_hash", "item_key", "size", (F.col("place") - F.col("item_place")).alias("start")).distinct()
-    starts = starts.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.collect_list(F.struct("item_key", "size", "start")).alias("starts"))
-    starts = cut_lineage(starts, "item-starts")
-
-    # only the words under an item go on from here: a long document times its hits would not fit into memory
-    def under(s: Column) -> Column:
-        lead = F.least(s["start"], F.lit(0))
-        words = F.slice("codes", F.greatest(s["start"], F.lit(0)) + 1, s["size"] + lead)
-        return F.struct(s["item_key"].alias("item_key"), s["start"].alias("start"), lead.alias("lead"), words.alias("under"))
-
-    laid = texts.join(starts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")))
-    laid = laid.select("doc_id", F.explode(F.transform("starts", under)).alias("s")).select("doc_id", "s.*").join(items, "item_key")
-    agrees = F.transform("item", lambda code, i: F.coalesce(F.get("under", i + F.col("lead")) == code, F.lit(False)))
-    laid = laid.select("doc_id", "item_id", "start", F.size("item").alias("size"), agrees.alias("agrees"))
-    found = laid.select("doc_id", "item_id", "start", "size", "agrees", F.size(F.filter("agrees", lambda same: same)).alias("n"))
-    enough = (F.col("n") * 100 >= F.col("size") * percent) & (F.col("n") >= F.least("size", F.lit(LEAST_WORDS)))
-    found = found.where(enough | (best_stretch(F.col("agrees")) >= PASSAGE_WORDS))
+    items = items.where(F.when(F.size("codes") <= len(WHOLE_MASKS), F.size("codes")).otherwise(0) == whole)
+    items = items.select("item_id", F.col("codes").alias("item"), F.col("place").alias("item_place"), "seed").distinct()
+    items = cut_lineage(items, "item-seeds")
+    size = items.agg(F.coalesce(F.sum(8 * F.size("item").cast("long") + 64), F.lit(0))).first()[0]
+    batches = -(-size // batch_bytes) or 1
+    places = with_seeds(docs.select("doc_id", word_codes(F.col("text")).alias("codes")), every)
+    found = [agreeing_places(places, items.where(F.pmod("seed", F.lit(batches)) == i), percent) for i in range(batches)]
     best = F.max(F.struct("n", (-F.col("start")).alias("back"), "size")).alias("best")
-    return found.groupBy("doc_id", "item_id").agg(best).select(
+    return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(best).select(
         "doc_id",
         "item_id",
         (-F.col("best.back")).cast("long").alias("start_word"),

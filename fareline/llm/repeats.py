@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareline.llm.decontaminate import may_be_seed, seed_filter
+from fareline.llm.filters import bit_field, may_be_key
 from fareline.llm.run_index import MOST_BYTES, build_index, matching_statistics
 from fareline.llm.scoring import packed_counts
 from fareline.llm.words import _BYTE_VALUE, _INVERSE, _MULTIPLIER, Slice, mix, powers, slices
@@ -209,8 +209,8 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(kept, pa.binary()), *numbers], names=schema.names)
 
     # texts that surely have no spans need not move to meet them
-    field, bits = seed_filter(spans.select(F.col("key").alias("seed")))
-    near = may_be_seed(F.col("key"), field, bits)
+    field, bits = bit_field(spans.select("key"))
+    near = may_be_key(F.col("key"), field, bits)
     none = F.lit(0).cast("long")
     whole = rows.where(~near).select("doc_id", "text", F.octet_length("text").cast("long").alias("n_bytes"), none.alias("n_removed"), none.alias("n_spans"))
     return rows.where(near).join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(cut, schema).union(whole)

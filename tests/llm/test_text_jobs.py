@@ -112,6 +112,7 @@ def test_leaks_are_found_with_changed_words(spark, docs, rows):
     benchmark = spark.createDataFrame([(1, " ".join(item)), (2, None), (3, "never seen " * 9)], "item_id long, text string")
     got = leaked_passages(docs, benchmark).collect()
     assert got and {r.item_id for r in got} == {1} and max(r.n_matched for r in got) >= 36
+    assert sorted(leaked_passages(docs, benchmark, batch_bytes=50_000).collect()) == sorted(got)  # in several batches
 
 
 def test_quoted_parts_of_an_item_are_leaks(spark):
