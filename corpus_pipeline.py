@@ -7,6 +7,7 @@ one keeps to the shared folder, so a lost executor repeats one stage at most.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +26,15 @@ def with_row_numbers(docs: DataFrame) -> tuple[DataFrame, str]:
     """``docs`` with a number of its own for every row, and that column's name.
 
     Ids of documents can be missing or repeated, so stages tell rows apart by
-    this number.  It is written with the table, so that it never changes.
+    this number.  It follows from a row's place in its file; documents that are
+    not read from files are written with their numbers first.
     """
     row = free_name(docs, "row_number")
-    return cut_lineage(docs.withColumn(row, F.monotonically_increasing_id()), "row-numbers"), row
+    try:
+        place = docs.metadataColumn("_metadata")
+        return docs.select("*", F.xxhash64(place["file_path"], place["row_index"]).alias(row)), row
+    except AnalysisException:
+        return cut_lineage(docs.withColumn(row, F.monotonically_increasing_id()), "row-numbers"), row
 
 
 def by_row(docs: DataFrame, row: str) -> DataFrame:
