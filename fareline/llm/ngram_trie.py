@@ -1,7 +1,6 @@
 """An n-gram trie with Elias-Fano coded levels and quantised log probabilities.
 
-All levels are flat arrays that are read in place, from a broadcast as well
-as from a memory-mapped file.  A node is the place of an n-gram in its level.
+All levels are flat arrays that are read in place.  A node is the place of an n-gram in its level.
 The keys of a level are ``context node * vocabulary + word``; they rise over
 the whole level, so the successors of a context are one stretch of it, and a
 word is looked up relative to its context by a successor search there.
@@ -68,14 +67,18 @@ class EliasFano:
         limit = int(self.zeros[-1]) + 64 - int(np.bitwise_count(self.highs[-1])) - 1
         inside = high < limit
         high = np.minimum(high, limit - 1)
-        begin, stop = self.before_high(high), self.before_high(high + 1)
-        a, b = begin, stop
-        while (a < b).any():  # the first value in the bucket that is not smaller
+        runs = np.flatnonzero(np.diff(high, prepend=-1))  # sorted values share their buckets' bounds
+        length = np.diff(np.append(runs, len(high)))
+        at, stop = (np.repeat(self.before_high(high[runs] + k), length) for k in (0, 1))
+        open_, end = np.flatnonzero(at < stop), stop.copy()
+        while len(open_):  # the first value in the bucket that is not smaller
+            a, b = at[open_], end[open_]
             middle = (a + b) >> 1
-            smaller = (self.low(np.minimum(middle, self.count - 1)) < low) & (a < b)
-            a, b = np.where(smaller, middle + 1, a), np.where(smaller | (a >= b), b, middle)
-        hit = inside & (a < stop) & (self.low(np.minimum(a, self.count - 1)) == low)
-        return np.where(hit, a, -1)
+            smaller = self.low(middle) < low[open_]
+            at[open_], end[open_] = a, b = np.where(smaller, middle + 1, a), np.where(smaller, b, middle)
+            open_ = open_[a < b]
+        hit = inside & (at < stop) & (self.low(np.minimum(at, self.count - 1)) == low)
+        return np.where(hit, at, -1)
 
 
 def quantise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,8 +95,6 @@ class Level(NamedTuple):
     keys: EliasFano
     logs: np.ndarray  # a byte per node: log10 probability of its last word after the others
     log_means: np.ndarray
-    backoffs: np.ndarray  # a byte per node: log10 weight of shorter contexts where a successor is missing
-    backoff_means: np.ndarray
 
 
 class NgramTrie:
@@ -106,50 +107,33 @@ class NgramTrie:
         """The node in ``level`` (from 1 on) of ``word`` after the node ``context``, or -1."""
         out = np.full(len(word), -1)
         known = np.flatnonzero((context >= 0) & (word >= 0))
-        key = context[known].astype(U64) * U64(self.words) + word[known].astype(U64)
-        different, back = np.unique(key, return_inverse=True)
-        out[known] = self.levels[level].keys.find(different)[back]
+        asked, back = np.unique(context[known].astype(U64) * U64(self.words) + word[known].astype(U64), return_inverse=True)
+        out[known] = self.levels[level].keys.find(asked)[back]
         return out
 
-    def nodes(self, word: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
-        """Per level the node of the n-gram that ends at each word; ``first`` marks where texts start."""
-        out = [word]
-        for level in range(1, len(self.levels)):
-            context = np.concatenate([[-1], out[-1][:-1]])
-            context[first] = -1
-            out.append(self.successors(level, context, word))
-        return out
-
-    def score(self, word: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """log10 probability of each word after those before it; unknown words lack their own share."""
-        nodes = self.nodes(word, first)
-        single = self.levels[0]
-        total = np.where(word >= 0, single.log_means[single.logs[word]], 0.0)
-        for below, level, node, context in zip(self.levels, self.levels[1:], nodes[1:], nodes):
-            context = np.concatenate([[-1], context[:-1]])
-            context[first] = -1
-            weight = np.where(context >= 0, below.backoff_means[below.backoffs[context]], 0.0)
-            total = np.where(node >= 0, level.log_means[level.logs[node]], total + weight)
+    def score(self, nodes: list[np.ndarray]) -> np.ndarray:
+        """log10 probability of each token, given per level the node of the n-gram that ends there, or -1."""
+        total = self.levels[0].log_means[self.levels[0].logs[nodes[0]]]
+        for level, node in zip(self.levels[1:], nodes[1:]):
+            known = np.flatnonzero(node >= 0)
+            total[known] = level.log_means[level.logs[node[known]]]
         return total
 
 
-def build_trie(counts: list[tuple[np.ndarray, np.ndarray]], log_single: np.ndarray, discount: float = 0.75) -> NgramTrie:
-    """A trie from the sorted keys and counts of each level.
+def build_trie(levels: list[tuple[np.ndarray, np.ndarray]], log_single: np.ndarray, prior: float) -> NgramTrie:
+    """A trie from the sorted keys and the counts of each level.
 
-    Probabilities interpolate all orders: each count gives up ``discount``,
-    and what a context's successors leave over weighs the shorter context.
+    A word seen n times after a context seen m times gets the probability
+    (n + prior * p) / (m + prior), where p is its probability after the
+    context without its first word.  Each n-gram's own end must be in the
+    level below, as it is when all n-grams of some texts are given.
     """
-    words = len(counts[0][0])
-    keys = [EliasFano.build(k) for k, _ in counts]
-    logs, weights, suffix = [log_single], [], np.zeros(words, np.int64)
-    for depth in range(1, len(counts)):
-        key, count = counts[depth]
+    words = len(levels[0][0])
+    trie = NgramTrie([Level(EliasFano.build(levels[0][0]), *quantise(log_single))], words)
+    chance, end = 10**log_single, np.full(words, -1)  # the node of each n-gram without its first word
+    for depth, ((_, seen), (key, count)) in enumerate(zip(levels, levels[1:])):
         context, word = (key // U64(words)).astype(np.int64), (key % U64(words)).astype(np.int64)
-        share = (count - discount) / counts[depth - 1][1][context]
-        held = np.bincount(context, weights=share, minlength=len(counts[depth - 1][0]))
-        weights.append(np.log10(np.clip(1 - held, 1e-6, 1)))
-        # without its first word an n-gram is at least as frequent, so it has a node
-        suffix = word if depth == 1 else keys[depth - 1].find(suffix[context].astype(U64) * U64(words) + word.astype(U64))
-        logs.append(np.log10(share + 10 ** (weights[-1][context] + logs[depth - 1][suffix])))
-    weights.append(np.zeros(len(counts[-1][0])))
-    return NgramTrie([Level(k, *quantise(p), *quantise(w)) for k, p, w in zip(keys, logs, weights)], words)
+        end = trie.successors(depth, end[context], word) if depth else word
+        chance = (count + prior * chance[end]) / (seen[context] + prior)
+        trie.levels.append(Level(EliasFano.build(key), *quantise(np.log10(chance))))
+    return trie

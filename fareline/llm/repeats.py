@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fareline.llm.counting import packed_counts
 from fareline.llm.filters import bit_field, may_be_key
 from fareline.llm.run_index import MOST_BYTES, build_index, matching_statistics
-from fareline.llm.scoring import packed_counts
 from fareline.llm.words import _BYTE_VALUE, _INVERSE, _MULTIPLIER, Slice, mix, powers, slices
 from fareline.sources.files import cut_lineage
 
