@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,7 +72,7 @@ def kpi_daily(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clea
 
 def approx_kpi_daily(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clean_path: str | None = None) -> DataFrame:
     """``kpi_daily`` with sketch-based quantiles (rank error at most n/10000 per group)."""
-    return daily_table(kpi_input(spark, data_dir, year, clean_path), approx=True)
+    return daily_table(keyed_clean_trips(spark, data_dir, year, clean_path), approx=True)
 
 
 def kpi_daily_by_vendor(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clean_path: str | None = None) -> DataFrame:
@@ -93,7 +92,7 @@ def kpi_monthly_pickup(spark: SparkSession, data_dir: str, year: int = DEFAULT_Y
 
 def approx_kpi_monthly_pickup(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clean_path: str | None = None) -> DataFrame:
     """``kpi_monthly_pickup`` with sketch-based quantiles, for hot zones at full scale."""
-    return monthly_table(kpi_input(spark, data_dir, year, clean_path), "PULocationID", approx=True)
+    return monthly_table(keyed_clean_trips(spark, data_dir, year, clean_path), "PULocationID", approx=True)
 
 
 def kpi_monthly_dropoff(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clean_path: str | None = None) -> DataFrame:
@@ -140,42 +139,39 @@ def kpi_build(
     ``kpi_monthly``, ``kpi_monthly_pickup``, ``kpi_monthly_dropoff``,
     ``kpi_monthly_payment_type`` and ``kpi_hourly_timeseries`` under
     ``out_dir``.  Shares use the monthly table's totals.  The narrow keyed
-    projection of the clean trips is persisted once; the eight tables are
+    projection of the clean trips is written once; the eight tables are
     then built and written as concurrent Spark jobs, since each is small next to
     the cluster.  Raises when the year has no clean trips.
     """
     out_dir = out_dir or run_dir(spark, "kpi")
-    trips = keyed_clean_trips(spark, data_dir, year, clean_path).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if trips.count() == 0:
-            raise ValueError(f"no clean trips in {year}; nothing to aggregate")
-        monthly_raw = kpi(trips, ["month"])
-        totals = year_totals(monthly_raw)
-        monthly = with_shares(monthly_raw, totals)
-        tables = {
-            "kpi_monthly": (lambda: monthly, ["month"]),
-            "kpi_hourly": (lambda: hourly_table(trips, totals=totals), ["dow", "hour"]),
-            "kpi_daily": (lambda: with_shares(kpi(trips, ["date"]), totals), ["date"]),
-            "kpi_weekly": (lambda: weekly_table(trips, totals=totals), ["week_start"]),
-            "kpi_monthly_pickup": (lambda: monthly_table(trips, "PULocationID", totals=totals), ["month", "PULocationID"]),
-            "kpi_monthly_dropoff": (lambda: monthly_table(trips, "DOLocationID", totals=totals), ["month", "DOLocationID"]),
-            "kpi_monthly_payment_type": (
-                lambda: monthly_table(trips, "payment_type", totals=totals),
-                ["month", "payment_type"],
-            ),
-            "kpi_hourly_timeseries": (lambda: hourly_series(trips), ["date", "hour"]),
-        }
-
-        def build_and_write(name: str) -> None:
-            build, order = tables[name]
-            write_report_csv(build(), f"{out_dir}/{name}", order)
-
-        # Building a table with exact quantiles runs Spark jobs itself, so building happens in the pool too.
-        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-            for f in [pool.submit(build_and_write, name) for name in tables]:
-                f.result()
-    finally:
-        trips.unpersist()
+    trips = kpi_input(spark, data_dir, year, clean_path)
+    if trips.count() == 0:
+        raise ValueError(f"no clean trips in {year}; nothing to aggregate")
+    monthly_raw = kpi(trips, ["month"])
+    totals = year_totals(monthly_raw)
+    monthly = with_shares(monthly_raw, totals)
+    tables = {
+        "kpi_monthly": (lambda: monthly, ["month"]),
+        "kpi_hourly": (lambda: hourly_table(trips, totals=totals), ["dow", "hour"]),
+        "kpi_daily": (lambda: with_shares(kpi(trips, ["date"]), totals), ["date"]),
+        "kpi_weekly": (lambda: weekly_table(trips, totals=totals), ["week_start"]),
+        "kpi_monthly_pickup": (lambda: monthly_table(trips, "PULocationID", totals=totals), ["month", "PULocationID"]),
+        "kpi_monthly_dropoff": (lambda: monthly_table(trips, "DOLocationID", totals=totals), ["month", "DOLocationID"]),
+        "kpi_monthly_payment_type": (
+            lambda: monthly_table(trips, "payment_type", totals=totals),
+            ["month", "payment_type"],
+        ),
+        "kpi_hourly_timeseries": (lambda: hourly_series(trips), ["date", "hour"]),
+    }
+
+    def build_and_write(name: str) -> None:
+        build, order = tables[name]
+        write_report_csv(build(), f"{out_dir}/{name}", order)
+
+    # Building a table with exact quantiles runs Spark jobs itself, so building happens in the pool too.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        for f in [pool.submit(build_and_write, name) for name in tables]:
+            f.result()
     return monthly
 
 

@@ -78,8 +78,14 @@ def read_report_csv(spark: SparkSession, path: str, schema: T.StructType | str,
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to the folder ``path`` has run to its end."""
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+    store, marker = stored_at(spark, f"{path}/_SUCCESS")
+    return store.exists(marker)
+
+
+def stored_at(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
 
 
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -87,7 +93,13 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
 
     Later stages then restart from storage, not from the raw scan, if an
     executor is lost.  Unlike an eager ``checkpoint()``, the plan runs once.
+    The folder goes when the application ends, also after a failed job; a
+    result to keep is written elsewhere.
     """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    store, place = stored_at(spark, path)
+    store.mkdirs(place)  # only what exists can be marked for removal
+    store.deleteOnExit(place)
+    df.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
