@@ -226,7 +226,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame, tokenizer_dir: str | Non
     features = cut_lineage(with_text_features(docs, tokenizer_dir), "text-features")
     bands = cut_lineage(fit_bands(features, labels), "token-bands")
     own = bands.select(F.col("lang").alias("_lang"), F.struct(*MEASURES).alias("_band"))
-    judged = features.join(F.broadcast(own), features["lang"].eqNullSafe(own["_lang"]), "left")  # one row per language
+    judged = features.join(own, features["lang"].eqNullSafe(own["_lang"]), "left")  # one row per language
     band = F.col("_band")
     outside = F.lit(False)
     for m in MEASURES:
