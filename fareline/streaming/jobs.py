@@ -1,7 +1,7 @@
 """Structured Streaming versions of the cleaning, QA-count, hourly-series and actuals jobs.
 
-Trip files are read as file streams (up to 16 files per micro-batch), so the jobs
-keep up as monthly files land.  Every query keeps its progress and state in
+Trip files are read as file streams, in micro-batches of up to ``BATCH_BYTES``
+however many files that is, so the jobs keep up as monthly files land.  Every query keeps its progress and state in
 a checkpoint folder under the shared output folder: restarting a stopped
 query neither loses nor repeats rows.  Aggregates keep no watermark, since a
 late row must still update its group; their groups are bounded (months,
@@ -28,6 +28,9 @@ from fareline.sources.trips import in_months, in_year, to_trip_schema
 # Columns of the streamed clean table: each batch has a folder of its own.
 STORED_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, T.StructField("batch", T.LongType())])
 
+#: Most that a micro-batch takes in.  Each batch costs a job and a look at the stored months, so many small files go together.
+BATCH_BYTES = 16 << 30
+
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -36,21 +39,26 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
-def parquet_stream(spark: SparkSession, path: str, files_per_batch: int = 16) -> DataFrame:
+def batch_limit(files_per_batch: int | None = None) -> dict[str, int]:
+    """Reader options that bound a micro-batch: by files where a number is given, else by bytes."""
+    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+
+
+def parquet_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet table (a folder of files, or one file) as a file stream, schema from storage.
 
     A single file is streamed as its folder filtered to that file name, since
     a file stream watches folders.
     """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).options(**batch_limit(files_per_batch))
     if _is_directory(spark, path):
         return reader.parquet(path)
     folder, name = path.rstrip("/").rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def trip_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 16) -> DataFrame:
+def trip_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Both trip layouts as one typed stream."""
     parts = [to_trip_schema(parquet_stream(spark, table_path(data_dir, t), files_per_batch)) for t in TRIP_TABLES]
     return parts[0].unionByName(parts[1])
@@ -96,7 +104,7 @@ def streaming_clean_ingest(
     data_dir: str,
     out_dir: str | None = None,
     year: int | None = DEFAULT_YEAR,
-    files_per_batch: int = 16,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Clean trip files continuously into a table partitioned by batch and file month.
 
@@ -121,7 +129,7 @@ def streaming_hourly_series(
     """
     out_dir = out_dir or run_dir(spark, "stream-hourly")
     streaming_clean_ingest(spark, data_dir, out_dir, year)
-    clean = spark.readStream.schema(STORED_SCHEMA).option("maxFilesPerTrigger", 4).parquet(f"{out_dir}/clean_trips")
+    clean = spark.readStream.schema(STORED_SCHEMA).options(**batch_limit()).parquet(f"{out_dir}/clean_trips")
     series = hourly_series(calendar_keys(clean))
     writer = series.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(f"{out_dir}/hourly_series"))
     _run(writer, f"{out_dir}/_checkpoints/hourly")

@@ -249,3 +249,10 @@ def test_forecast_jobs_agree_with_their_parts(spark, sf0001):
     assert {d: v for (s, d), v in line.items() if s == "ARIMA"} == pytest.approx({d: r.ARIMA for d, r in table.items()})
     history = {r.date: r.trips for r in forecasting.daily_trip_series_filled(spark, sf0001).collect()}
     assert {d: v for (s, d), v in line.items() if s == "Historical"} == {d: history[d] for d in sorted(history)[-30:]}
+
+
+def test_streaming_takes_many_small_files_at_once(spark, sf0001, tmp_path):
+    data, out = tmp_path / "data", tmp_path / "out"
+    trip_folder(spark, sf0001, data, lambda t: t.repartition(20))
+    streaming.streaming_clean_ingest(spark, str(data), str(out))
+    assert [p.name for p in (out / "clean_trips").glob("batch=*")] == ["batch=0"]
