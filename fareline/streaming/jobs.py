@@ -89,8 +89,9 @@ def store_new_trips(table: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        trips = cut_lineage(clean(batch), "stream-batch")
+        trips = clean(batch)
         if batch_id:
+            trips = cut_lineage(trips, "stream-batch")
             months = [r["source_month"] for r in trips.select("source_month").distinct().collect()]
             stored = spark.read.schema(STORED_SCHEMA).parquet(table).where((F.col("batch") < batch_id) & in_months(months))
             trips = trips.subtract(stored.select(*trips.columns))
