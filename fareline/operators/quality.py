@@ -80,7 +80,8 @@ def derive_measures(df: DataFrame, guarded: bool = True) -> DataFrame:
 
 
 def _month_bounds() -> tuple[Column, Column]:
-    start = F.to_date(F.col("source_month"), "yyyy-MM")
+    # a plain cast, since parsing by a pattern takes longer than all rules together
+    start = F.concat(F.col("source_month"), F.lit("-01")).cast("date")
     return start.cast("timestamp_ntz"), F.add_months(start, 1).cast("timestamp_ntz")
 
 
@@ -204,8 +205,17 @@ def clean_rows(flagged_distinct: DataFrame) -> DataFrame:
 
 
 def clean(typed: DataFrame) -> DataFrame:
-    """Type-checked raw rows to clean trips: fills, measures, rules, valid rows once each."""
-    return clean_rows(distinct_flagged(typed))
+    """Type-checked raw rows to clean trips: fills, measures, rules, valid rows once each.
+
+    As ``clean_rows`` of ``distinct_flagged``, but the rules are aggregates of
+    the grouping, a few at a time.  Spark compiles each to a short method; as
+    one filter they make a method too long for the JVM to compile, which then
+    takes several times as long.
+    """
+    rules = [F.coalesce(rule, F.lit(False)) for _, rule in standard_rules()]
+    checks = {f"__ok_{i}": reduce(lambda a, b: a & b, rules[i : i + 3]) for i in range(0, len(rules), 3)}
+    grouped = prepare(typed).groupBy(*TRIP_COLUMNS).agg(*(F.bool_and(c).alias(name) for name, c in checks.items()))
+    return derive_measures(grouped.where(reduce(lambda a, b: a & b, map(F.col, checks)))).select(*CLEAN_COLUMNS)
 
 
 def pct(part: Column, total: Column) -> Column:

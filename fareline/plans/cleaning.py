@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from fareline.operators.quality import (
     RULE_NAMES,
-    clean_rows,
+    clean,
     distinct_flagged,
     failure_counts,
     flag_trips,
@@ -112,7 +112,7 @@ def clean_monthly_trips(
     """
     out_dir = out_dir or run_dir(spark, "clean")
     raw = year_raw_trips(spark, data_dir, year)
-    write_partitioned(clean_rows(distinct_flagged(raw)), f"{out_dir}/clean_trips")
+    write_partitioned(clean(raw), f"{out_dir}/clean_trips")
     table = read_clean_table(spark, f"{out_dir}/clean_trips")
     counts = cut_lineage(stored_counts(flag_trips(raw), table), "month-counts")
     write_report_csv(qa_percentages(counts), f"{out_dir}/qa_summary", order_by=["month"])
@@ -197,7 +197,7 @@ def clean_month_rerun(
     old_lineage = stored_report(spark, lineage_path, LINEAGE_SCHEMA)
 
     raw = month_raw_trips(spark, data_dir, months)
-    fresh = cut_lineage(clean_rows(distinct_flagged(raw)), "fresh-months")
+    fresh = cut_lineage(clean(raw), "fresh-months")
     counts = cut_lineage(stored_counts(flag_trips(raw), fresh), "month-counts")
     write_partitioned(fresh, clean_dir, only_present=True)
     filled = {r["source_month"] for r in counts.where("clean_rows > 0").select("source_month").collect()}  # months

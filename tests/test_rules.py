@@ -126,3 +126,8 @@ def test_kept_plus_dropped_is_total(spark, sf001):
     assert totals[0] - totals[1] == clean(raw).count()
     assert totals[0] == raw.count()
     assert not math.isnan(totals[0])
+
+
+def test_cleaning_has_no_filter_too_long_to_compile(spark):
+    plan = clean(trips_frame(spark, [trip()]))._jdf.queryExecution().optimizedPlan().toString()
+    assert max(len(line) for line in plan.splitlines() if "Filter" in line) < 500
