@@ -8,8 +8,8 @@ grows with the rows.  Here the exact answer is found by narrowing instead:
    pass) takes each column's non-NULL count and a ``percentile_approx``
    sketch's values a few rank errors below and above every wanted quantile.
 2. ``exact_quantiles`` joins each row to its group's brackets, counts the
-   rows below and above a bracket and counts the rows inside it per
-   distinct value.
+   rows below each bracket and counts the rows inside it per distinct value.
+   Only rows inside some bracket, a few in a hundred, are taken apart.
    Both are ordinary partial aggregations, so a hot group is split over
    many tasks before its exchange.
 3. A window over the in-bracket distinct values only (about
@@ -26,6 +26,9 @@ group missed does the plan read the input a third time.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,21 +82,25 @@ def exact_quantiles(
         brackets = brackets.withColumn("__all", F.lit(0))
     meta = brackets.select(*group, *[F.col(f"__n_{c}") for c in columns], *[F.col(f"__b_{c}") for c in columns])
 
-    # Each non-NULL value to (j, h, side, v) per wanted quantile j: side 0 is below the
-    # bracket, 1 inside, 2 above; only inside values keep v, the rest collapse to one row.
+    # (j, h, side, v, cnt) per wanted quantile j: side 0 has the number of values below the
+    # bracket, side 1 that of each value inside it.
     rows = df.select(*group, *[F.col(c).cast("double").alias(f"__v_{c}") for c in columns]).join(meta, on=group, how="inner")
-    items = []
+    below, within, items, firsts = [], [], [], []
     for j, (c, i, q) in enumerate(specs):
         v, b = F.col(f"__v_{c}"), F.col(f"__b_{c}")
         lo, hi = b[2 * i], b[2 * i + 1]
-        side = F.when(v < lo, 0).when(v > hi, 2).otherwise(1)
-        h = F.lit(q) * (F.col(f"__n_{c}") - 1)
-        item = F.struct(F.lit(j).alias("j"), h.alias("h"), side.alias("side"), F.when(side == 1, v).alias("v"))
-        items.append(F.when(v.isNotNull(), item))
-    long = rows.select(*group, F.explode(F.filter(F.array(*items), lambda s: s.isNotNull())).alias("__s"))
+        h = (F.lit(q) * (F.col(f"__n_{c}") - 1)).alias("h")
+        below.append(F.count_if(v < lo).alias(f"__below_{j}"))
+        within.append((v >= lo) & (v <= hi))
+        items.append(F.when(within[-1], F.struct(F.lit(j).alias("j"), h, v.alias("v"))))
+        firsts.append(F.when(F.col(f"__n_{c}") > 0, F.struct(F.lit(j).alias("j"), h, F.col(f"__below_{j}").alias("cnt"))))
+    inside = rows.where(reduce(or_, within)).select(*group, F.explode(F.array_compact(F.array(*items))).alias("__s"))
     # h depends on (group, j) only, so grouping by it too keeps the groups.
-    counts = long.select(*group, "__s.j", "__s.h", "__s.side", "__s.v").groupBy(*group, "j", "h", "side", "v").agg(
-        F.count(F.lit(1)).alias("cnt")
+    inside = inside.select(*group, "__s.j", "__s.h", "__s.v").groupBy(*group, "j", "h", "v").agg(F.count(F.lit(1)).alias("cnt"))
+    under = rows.groupBy(*group).agg(*below, *(F.max(f"__n_{c}").alias(f"__n_{c}") for c in columns))
+    under = under.select(*group, F.explode(F.array_compact(F.array(*firsts))).alias("__s")).select(*group, "__s.j", "__s.h", "__s.cnt")
+    counts = under.select(*group, "j", "h", F.lit(0).alias("side"), F.lit(None).cast("double").alias("v"), "cnt").unionByName(
+        inside.withColumn("side", F.lit(1))
     )
 
     # Exact ranks of the inside values: cum - cnt <= r < cum holds the value of rank r.
