@@ -70,10 +70,11 @@ def overcharged_trips(
     tariffs = spark.read.schema("RatecodeID float, base double, per_mile double, per_minute double").option("header", True).csv(f"{out_dir}/tariffs")
     fare = F.col("fare_amount").cast("double")
     expected = F.col("base") + F.col("per_mile") * F.col("trip_distance") + F.col("per_minute") * F.col("trip_duration")
-    judged = trips.join(tariffs, "RatecodeID").withColumn("expected_fare", expected)
+    judged = trips.join(F.broadcast(tariffs), "RatecodeID").withColumn("expected_fare", expected)
     rounding = F.abs(fare - F.col("expected_fare")) < 1e-9 * (1 + F.abs(fare))
     judged = judged.withColumn("above", F.when(rounding, 0.0).otherwise(fare - F.col("expected_fare")))
     varied = F.min("fare_amount") < F.max("fare_amount")
     spreads = judged.groupBy("RatecodeID").agg(F.when(varied, F.stddev_samp("above")).alias("spread")).where("spread > 0")
-    scored = judged.join(spreads, "RatecodeID").withColumn("z_fare", F.col("above") / F.col("spread"))
+    # a row per rate code; dealt by rate code, nearly all trips would meet in one task
+    scored = judged.join(F.broadcast(spreads), "RatecodeID").withColumn("z_fare", F.col("above") / F.col("spread"))
     return scored.where(F.col("z_fare") > least_z).select(*FARE_COLUMNS, "expected_fare", "z_fare")

@@ -256,3 +256,17 @@ def test_streaming_takes_many_small_files_at_once(spark, sf0001, tmp_path):
     trip_folder(spark, sf0001, data, lambda t: t.repartition(20))
     streaming.streaming_clean_ingest(spark, str(data), str(out))
     assert [p.name for p in (out / "clean_trips").glob("batch=*")] == ["batch=0"]
+
+
+def test_tariffs_go_to_the_trips(spark, sf0001, tmp_path):
+    from fareline.plans.charges import overcharged_trips
+
+    cleaning.clean_monthly_trips(spark, sf0001, out_dir=str(tmp_path))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        trips = overcharged_trips(spark, sf0001, clean_path=str(tmp_path / "clean_trips"))
+        plan = trips._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
