@@ -11,8 +11,10 @@ pruning down to each Parquet scan.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -159,18 +161,28 @@ def read_monthly_files(spark: SparkSession, schemas: dict[str, T.StructType], ti
         layouts.setdefault(tuple(sorted((f.name, f.dataType.simpleString()) for f in schema.fields)), []).append(path)
     if not layouts:
         raise FileNotFoundError("no trip files given")
-    # file paths are percent-encoded, but for plus signs
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    name = F.regexp_extract(path, _FILE_NAME, 1)
     out = None
     for paths in layouts.values():
-        raw = spark.read.parquet(*paths).select("*", name.alias("file_name"))
-        raw = raw.withColumn("source_month", F.nullif(F.regexp_extract("file_name", FILE_MONTH, 1), F.lit("")))
-        typed = to_trip_schema(raw, time_format, carry=("file_name",))
+        raw = spark.read.parquet(*paths).withColumn("file_path", F.col("_metadata.file_path")).drop("source_month")
+        typed = to_trip_schema(raw.join(F.broadcast(file_months(raw)), "file_path"), time_format, carry=("file_name",))
         out = typed if out is None else out.unionByName(typed)
     return out
 
 
+def file_months(raw: DataFrame) -> DataFrame:
+    """``file_name`` and ``source_month`` of every ``file_path`` in ``raw``, as plain values.
+
+    As expressions on the path, Spark would work them out again for each row
+    and for each rule that reads the month.
+    """
+    months = []
+    for (path,) in raw.select("file_path").distinct().collect():
+        name = re.search(_FILE_NAME, unquote(path)).group(1)  # file paths are percent-encoded
+        month = re.search(FILE_MONTH, name)
+        months.append((path, name, month and month.group(1)))
+    return raw.sparkSession.createDataFrame(months, "file_path string, file_name string, source_month string")
+
+
 def in_year(year: int) -> Column:
     """Rows whose file month lies in ``year``; a prefix test that Parquet can push down."""
     return F.col("source_month").startswith(f"{int(year):04d}-")

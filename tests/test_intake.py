@@ -6,11 +6,12 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from fareline.operators.quality import clean
 from fareline.plans import cleaning, forecasting, kpis
 from fareline.plans.intake import mixed_schema_archive, monthly_file_intake
 from fareline.plans.staged import staged_year_run
 from fareline.plans.tables import raw_trips
-from fareline.sources.trips import read_monthly_files, stored_schemas
+from fareline.sources.trips import TRIP_COLUMNS, read_monthly_files, stored_schemas
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +49,12 @@ def test_files_of_one_layout_share_a_scan(spark, mixed_files):
     assert plan.count("Relation [") == 4
 
 
+def test_months_are_not_worked_out_for_each_row(spark, mixed_files):
+    dated = read_monthly_files(spark, stored_schemas(spark, mixed_files)).where("source_month is not null")
+    plan = clean(dated.select(*TRIP_COLUMNS))._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract" not in plan and "source_month" in plan
+
+
 def test_archive_reports_how_columns_were_stored(spark, mixed_files, tmp_path):
     report = {(r.file_name, r.column_name): r for r in mixed_schema_archive(spark, mixed_files, str(tmp_path)).collect()}
     table = spark.read.parquet(f"{tmp_path}/raw_trips")
