@@ -10,8 +10,10 @@ Cleaning needs one shuffle: rows are grouped by their full content (after
 typing and fills), which both removes exact repeats and counts them.  The
 same grouped frame feeds the clean table (valid distinct rows) and the QA
 report (failures weighted by copies, drops = rows - distinct valid rows).
-Map-side partial aggregation collapses heavily repeated rows before the
-exchange, so a row repeated millions of times does not make a hot task.
+For the report, map-side partial aggregation collapses heavily repeated rows
+before the exchange, so a row repeated millions of times does not make a hot
+task.  ``clean`` deals the rows out first, since hardly any repeat and a task
+would hold all the rows it reads.
 """
 
 from __future__ import annotations
@@ -210,11 +212,13 @@ def clean(typed: DataFrame) -> DataFrame:
     As ``clean_rows`` of ``distinct_flagged``, but the rules are aggregates of
     the grouping, a few at a time.  Spark compiles each to a short method; as
     one filter they make a method too long for the JVM to compile, which then
-    takes several times as long.
+    takes several times as long.  Rows are grouped only once dealt out, so the
+    memory of a task follows the shuffle's partitions, not the size of the files.
     """
     rules = [F.coalesce(rule, F.lit(False)) for _, rule in standard_rules()]
     checks = {f"__ok_{i}": reduce(lambda a, b: a & b, rules[i : i + 3]) for i in range(0, len(rules), 3)}
-    grouped = prepare(typed).groupBy(*TRIP_COLUMNS).agg(*(F.bool_and(c).alias(name) for name, c in checks.items()))
+    dealt = derive_measures(fill_defaults(typed).repartition(*TRIP_COLUMNS))
+    grouped = dealt.groupBy(*TRIP_COLUMNS).agg(*(F.bool_and(c).alias(name) for name, c in checks.items()))
     return derive_measures(grouped.where(reduce(lambda a, b: a & b, map(F.col, checks)))).select(*CLEAN_COLUMNS)
 
 

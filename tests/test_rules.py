@@ -131,3 +131,9 @@ def test_kept_plus_dropped_is_total(spark, sf001):
 def test_cleaning_has_no_filter_too_long_to_compile(spark):
     plan = clean(trips_frame(spark, [trip()]))._jdf.queryExecution().optimizedPlan().toString()
     assert max(len(line) for line in plan.splitlines() if "Filter" in line) < 500
+
+
+def test_cleaning_groups_trips_only_once_dealt_out(spark):
+    plan = clean(trips_frame(spark, [trip()]))._jdf.queryExecution().sparkPlan().toString()
+    assert "HashAggregate" in plan.split("Exchange")[0]
+    assert "HashAggregate" not in plan.split("Exchange", 1)[1]
