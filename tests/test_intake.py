@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fareline.operators.quality import clean
-from fareline.plans import cleaning, forecasting, kpis
+from fareline.plans import cleaning, forecasting, kpis, trip_time
 from fareline.plans.intake import mixed_schema_archive, monthly_file_intake
 from fareline.plans.staged import staged_year_run
 from fareline.plans.tables import raw_trips
@@ -121,3 +121,13 @@ def test_trip_time_model_halves_the_error_of_the_median(spark, sf0001, tmp_path)
     assert all(r.n_scored and r.model_mae <= r.baseline_mae / 2 for r in scores)
     unseen = cleaning.clean_monthly_trips(spark, sf0001).limit(5).withColumn("PULocationID", F.lit(9999).cast("bigint"))
     assert predict_trip_time(PipelineModel.load(path), trip_features(unseen)).where("predicted > 0").count() == 5
+
+
+def test_more_training_trips_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(trip_time, "TASK_ROWS", 100)
+    monkeypatch.setattr(trip_time.Pipeline, "fit", lambda self, trips: trips)
+    columns = ("log_distance", "log_duration", *trip_time.CODES)
+    trips = spark.range(4000, numPartitions=2).select(*(F.col("id").cast("double").alias(c) for c in columns))
+    dealt = trip_time.fit_trip_time(trips)
+    assert dealt.count() == 4000 and dealt.rdd.getNumPartitions() == 41
+    assert max(dealt.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()) < 200
