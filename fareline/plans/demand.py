@@ -90,7 +90,7 @@ def forecast_backtest(
     months = holdout_months(year + 1)
     last = dt.date(year + 1, len(months) + 1, 1) - dt.timedelta(1)
     trips = clean_trips(spark, data_dir, year, clean_path).unionByName(clean(month_raw_trips(spark, data_dir, months)))
-    daily = zone_days(trips, first, last)
+    daily = cut_lineage(zone_days(trips, first, last), "zone-days")  # read several times below
     known = daily.where(F.col("date") <= F.lit(start)).select("PULocationID").distinct()
     city = daily.groupBy(F.lit(0).cast("bigint").alias("PULocationID"), "date").agg(F.sum("trips").alias("trips"))
     series = cut_lineage(every_day(city.unionByName(daily.join(known, "PULocationID", "left_semi")), ["PULocationID"], first, last), "series")

@@ -57,3 +57,18 @@ def test_backtest_sees_no_later_day(spark, sf0001, tmp_path):
     for column in ("Baseline", "Linear_Reg"):
         values = [[r[column] for r in frame.orderBy("Date").collect()] for frame in (written, alone)]
         assert len(values[0]) == 14 and values[0] == pytest.approx(values[1])
+
+
+def test_backtest_cleans_the_trips_once(spark, sf0001, tmp_path, monkeypatch):
+    from fareline.plans import demand
+
+    class Enough(Exception):
+        pass
+
+    def check(daily, *_):
+        assert not [f for f in daily.inputFiles() if "trip_records" in f]
+        raise Enough
+
+    monkeypatch.setattr(demand, "every_day", check)
+    with pytest.raises(Enough):
+        forecast_backtest(spark, sf0001, out_dir=str(tmp_path))
