@@ -41,6 +41,7 @@ def unexplained_charges(spark: SparkSession, data_dir: str, year: int = DEFAULT_
         total = total - F.col(charge).cast("double")
     trips = clean_trips(spark, data_dir, year, clean_path)
     counts = trips.groupBy("source_month", "VendorID", F.round(100 * total).cast("bigint").alias("difference_cents")).agg(F.count(F.lit(1)).alias("trips"))
+    counts = cut_lineage(counts, "differences")  # read twice below
     totals = counts.groupBy("source_month", "VendorID").agg(F.sum("trips").alias("all_trips"))
     joined = counts.where("difference_cents <> 0").join(totals, ["source_month", "VendorID"])
     return joined.select(

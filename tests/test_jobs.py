@@ -270,3 +270,9 @@ def test_tariffs_go_to_the_trips(spark, sf0001, tmp_path):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_unexplained_charges_clean_the_trips_once(spark, sf0001):
+    from fareline.plans.charges import unexplained_charges
+
+    assert not [f for f in unexplained_charges(spark, sf0001).inputFiles() if "trip_records" in f]
