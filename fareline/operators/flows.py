@@ -12,6 +12,9 @@ from fareline.sources.trips import DROPOFF, PICKUP
 #: Rows that agree in these columns report the same trip.
 SAME_TRIP = ["VendorID", PICKUP, DROPOFF, "PULocationID", "DOLocationID", "trip_distance", "total_amount"]
 
+#: Those of them that are no floats. Clean trips dealt out by these need no further shuffle to find repeats.
+TIMES_AND_ZONES = [PICKUP, DROPOFF, "PULocationID", "DOLocationID"]
+
 HOUR = 3_600_000_000  # microseconds
 
 
@@ -20,6 +23,7 @@ def reported_again(clean: DataFrame) -> DataFrame:
 
     Null equals null.  Whether a column differs is read off its least and
     greatest value and its number of nulls, so no rows are compared in pairs.
+    Trips with a single row, nearly all, are left out before that.
     """
     others = sorted(c for c in clean.columns if c not in SAME_TRIP)
     rows = F.count(F.lit(1))
@@ -28,9 +32,12 @@ def reported_again(clean: DataFrame) -> DataFrame:
         some_null = (F.count(c) > 0) & (F.count(c) < rows)
         return F.when(some_null | F.coalesce(F.min(c) != F.max(c), F.lit(False)), F.lit(c))
 
-    groups = clean.groupBy(*SAME_TRIP).agg(rows.alias("reports"), F.array_compact(F.array(*map(differs, others))).alias("differing_columns"))
+    # sorted by the time first, as few trips share it
+    same_trip = Window.partitionBy(*TIMES_AND_ZONES, *(c for c in SAME_TRIP if c not in TIMES_AND_ZONES))
+    repeated = clean.withColumn("n_rows", rows.over(same_trip)).where("n_rows > 1")
+    groups = repeated.groupBy(*SAME_TRIP).agg(rows.alias("reports"), F.array_compact(F.array(*map(differs, others))).alias("differing_columns"))
     excess = (F.col("reports") - 1) * F.col("total_amount").cast("double")
-    return groups.where("reports > 1").withColumn("excess_money", excess)
+    return groups.withColumn("excess_money", excess)
 
 
 def in_progress(clean: DataFrame) -> DataFrame:

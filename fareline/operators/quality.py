@@ -206,7 +206,7 @@ def clean_rows(flagged_distinct: DataFrame) -> DataFrame:
     return flagged_distinct.where(keep).select(*CLEAN_COLUMNS)
 
 
-def clean(typed: DataFrame) -> DataFrame:
+def clean(typed: DataFrame, deal_by: list[str] = TRIP_COLUMNS) -> DataFrame:
     """Type-checked raw rows to clean trips: fills, measures, rules, valid rows once each.
 
     As ``clean_rows`` of ``distinct_flagged``, but the rules are aggregates of
@@ -214,10 +214,12 @@ def clean(typed: DataFrame) -> DataFrame:
     one filter they make a method too long for the JVM to compile, which then
     takes several times as long.  Rows are grouped only once dealt out, so the
     memory of a task follows the shuffle's partitions, not the size of the files.
+    Clean trips that agree in ``deal_by`` are left in one partition, so a grouping
+    by these columns needs no further shuffle.
     """
     rules = [F.coalesce(rule, F.lit(False)) for _, rule in standard_rules()]
     checks = {f"__ok_{i}": reduce(lambda a, b: a & b, rules[i : i + 3]) for i in range(0, len(rules), 3)}
-    dealt = derive_measures(fill_defaults(typed).repartition(*TRIP_COLUMNS))
+    dealt = derive_measures(fill_defaults(typed).repartition(*deal_by))
     grouped = dealt.groupBy(*TRIP_COLUMNS).agg(*(F.bool_and(c).alias(name) for name, c in checks.items()))
     return derive_measures(grouped.where(reduce(lambda a, b: a & b, map(F.col, checks)))).select(*CLEAN_COLUMNS)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareline.operators.flows import in_progress, reported_again, zone_flows
+from fareline.operators.flows import TIMES_AND_ZONES, in_progress, reported_again, zone_flows
 from fareline.operators.kpi import kpi
 from fareline.plans.kpis import kpi_input
 from fareline.plans.tables import DEFAULT_YEAR, clean_trips, zones
@@ -13,7 +13,7 @@ from fareline.sources.files import cut_lineage
 
 def double_reported_trips(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clean_path: str | None = None) -> DataFrame:
     """Trips that clean data still counts more than once because their records differ in some detail."""
-    return reported_again(clean_trips(spark, data_dir, year, clean_path))
+    return reported_again(clean_trips(spark, data_dir, year, clean_path, deal_by=TIMES_AND_ZONES))
 
 
 def trips_in_progress(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clean_path: str | None = None) -> DataFrame:

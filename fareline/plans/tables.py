@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from fareline.functions.columns import calendar_keys
 from fareline.operators.quality import CLEAN_COLUMNS, clean
-from fareline.sources.trips import TRIP_SCHEMA, in_months, in_year, read_trip_files
+from fareline.sources.trips import TRIP_COLUMNS, TRIP_SCHEMA, in_months, in_year, read_trip_files
 from fareline.sources.zones import current_zones, read_zone_lookup
 
 # Trip tables, one per file layout.
@@ -54,15 +54,18 @@ def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*CLEAN_COLUMNS)
 
 
-def clean_trips(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clean_path: str | None = None) -> DataFrame:
+def clean_trips(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clean_path: str | None = None, deal_by: list[str] = TRIP_COLUMNS
+) -> DataFrame:
     """Clean trips of ``year``: valid rows, each distinct row once.
 
     They are read from the stored clean table at ``clean_path`` where one is
-    given, else cleaned from the raw files in ``data_dir``.
+    given, else cleaned from the raw files in ``data_dir`` and dealt out by
+    the columns ``deal_by``.
     """
     if clean_path:
         return read_clean_table(spark, clean_path).where(in_year(year))
-    return clean(year_raw_trips(spark, data_dir, year))
+    return clean(year_raw_trips(spark, data_dir, year), deal_by)
 
 
 def clean_trips_keyed(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, clean_path: str | None = None) -> DataFrame:

@@ -276,3 +276,11 @@ def test_unexplained_charges_clean_the_trips_once(spark, sf0001):
     from fareline.plans.charges import unexplained_charges
 
     assert not [f for f in unexplained_charges(spark, sf0001).inputFiles() if "trip_records" in f]
+
+
+def test_repeated_reports_are_found_in_one_shuffle_of_the_trips(spark, sf0001):
+    from fareline.plans.flows import double_reported_trips
+
+    plan = double_reported_trips(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert plan.index("Window") < plan.index("Exchange hashpartitioning(tpep_pickup") and len(shuffles) == 1
