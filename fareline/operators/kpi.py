@@ -166,7 +166,7 @@ def kpi(
         src = src.withColumn("__all", F.lit(0))
     # Written once: the measures and the brackets are then read by the narrowing and the final join.
     g = cut_lineage(
-        src.groupBy(*by).agg(*kpi_measures(with_quantiles=False), *bracket_aggregates(QUANTILES, accuracy)),
+        src.groupBy(*by).agg(*kpi_measures(with_quantiles=False), *bracket_aggregates(QUANTILES)),
         "kpi-groups",
     )
     qt = exact_quantiles(src, by, g, QUANTILES)

@@ -5,8 +5,8 @@ task; for a near-continuous measure (speeds) on a hot day or zone that map
 grows with the rows.  Here the exact answer is found by narrowing instead:
 
 1. ``bracket_aggregates`` (added to the caller's own aggregation, so no extra
-   pass) takes each column's non-NULL count and a ``percentile_approx``
-   sketch's values a few rank errors below and above every wanted quantile.
+   pass) takes each column's non-NULL count and a KLL sketch's values a few
+   rank errors below and above every wanted quantile.
 2. ``exact_quantiles`` joins each row to its group's brackets, counts the
    rows below each bracket and counts the rows inside it per distinct value.
    Only rows inside some bracket, a few in a hundred, are taken apart.
@@ -32,6 +32,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareline.functions.columns import null_if_nan
+from fareline.operators.sketches import quantile_sketch
 from fareline.sources.files import cut_lineage
 
 # Each further search for a missed rank widens the bracket this many times.
@@ -45,18 +47,22 @@ def _bounds(qs: list[float], eps: float) -> list[float]:
     return out
 
 
-def bracket_aggregates(columns: dict[str, list[float]], accuracy: int = 10000, margin: int = 4) -> list[Column]:
+def bracket_aggregates(columns: dict[str, list[float]], accuracy: int = 1000, margin: int = 4) -> list[Column]:
     """Aggregate expressions ``__n_<col>`` (non-NULL count) and ``__b_<col>`` (bracket values).
 
     ``__b_<col>`` holds, for the i-th wanted quantile q, the sketch's values
     at q - margin / accuracy and q + margin / accuracy (positions 2i, 2i + 1).
+    The sketch leaves out NaN, so a bracket of all ranks, and that of a group
+    with nothing else, goes from the least value to the greatest.
     """
     eps = margin / accuracy
     aggs = []
     for c, qs in columns.items():
         v = F.col(c).cast("double")
         aggs.append(F.count(v).alias(f"__n_{c}"))
-        aggs.append(F.percentile_approx(v, _bounds(qs, eps), accuracy).alias(f"__b_{c}"))
+        inner = F.kll_sketch_get_quantile_double(quantile_sketch(null_if_nan(v)), F.array(*map(F.lit, _bounds(qs, eps))))
+        all_ranks = F.array(*[F.min(v), F.max(v)] * len(qs))
+        aggs.append((all_ranks if eps >= 1 else F.when(F.count(null_if_nan(v)) > 0, inner).otherwise(all_ranks)).alias(f"__b_{c}"))
     return aggs
 
 
@@ -66,7 +72,7 @@ def quantile_name(c: str, i: int) -> str:
 
 
 def exact_quantiles(
-    df: DataFrame, keys: list[str], brackets: DataFrame, columns: dict[str, list[float]], margin: int = 4, accuracy: int = 10000
+    df: DataFrame, keys: list[str], brackets: DataFrame, columns: dict[str, list[float]], margin: int = 4, accuracy: int = 1000
 ) -> DataFrame:
     """``keys`` and ``quantile_name(c, i)`` per wanted quantile, one row per group.
 

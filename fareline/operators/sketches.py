@@ -10,9 +10,9 @@ SKETCH_SIZE = 2048
 STEPS = 400
 
 
-def quantile_sketch(c: str) -> Column:
+def quantile_sketch(c: str | Column) -> Column:
     """A sketch of the non-null values of column ``c``, as an aggregate."""
-    return F.kll_sketch_agg_double(F.col(c).cast("double"), SKETCH_SIZE)
+    return F.kll_sketch_agg_double((F.col(c) if isinstance(c, str) else c).cast("double"), SKETCH_SIZE)
 
 
 def merged_sketch(sketch: str) -> Column:

@@ -432,3 +432,21 @@ def test_approximate_quantiles_keep_their_rank_in_groups_of_any_size(spark):
     for row in df.groupBy("n").agg(_quantiles("v", [0.5, 0.95], 10000).alias("q")).collect():
         for q, value in zip((0.5, 0.95), row.q):
             assert abs(value - q * (row.n - 1)) <= max(0.5, 0.01 * row.n)
+
+
+def test_exact_quantiles_count_nan_as_greatest(spark):
+    from fareline.operators.quantiles import bracket_aggregates, exact_quantiles, quantile_name
+
+    nan = float("nan")
+    df = spark.createDataFrame([(0, float(i)) for i in range(9)] + [(0, nan)] * 12 + [(1, nan)], "g int, v double")
+    brackets = df.groupBy("g").agg(*bracket_aggregates({"v": [0.25, 0.95]}))
+    got = {r.g: r for r in exact_quantiles(df, ["g"], brackets, {"v": [0.25, 0.95]}).collect()}
+    assert got[0][quantile_name("v", 0)] == 5.0
+    assert all(math.isnan(got[g][quantile_name("v", i)]) for g, i in ((0, 1), (1, 0), (1, 1)))
+
+
+def test_brackets_come_from_the_sketch_that_is_fast_to_fill(spark):
+    from fareline.operators.quantiles import bracket_aggregates
+
+    plan = spark.range(9).selectExpr("id", "double(id) AS v").groupBy("id").agg(*bracket_aggregates({"v": [0.5]}))
+    assert "percentile_approx" not in plan._jdf.queryExecution().toString()
