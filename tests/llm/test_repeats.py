@@ -57,6 +57,18 @@ def test_removal_equals_a_plain_count(spark, monkeypatch, most):
     assert removed(spark, rows, 50) == plain_removal(rows, 50)
 
 
+def test_crowded_seeds_take_three_passes_at_most(spark, monkeypatch):
+    """Texts that differ in one word share all other seeds, whatever the length of these."""
+    monkeypatch.setattr(repeats, "MOST_STRETCHES", 1)
+    passes, search = [], repeats.repeated_stretches
+    monkeypatch.setattr(repeats, "repeated_stretches", lambda texts, length, seed, parts: passes.append(seed) or search(texts, length, seed, parts))
+    rng = np.random.default_rng(5)
+    before, after = ("".join(chr(97 + c) for c in rng.integers(0, 26, 400)) for _ in range(2))
+    rows = [(i, f"{before} {i:04d} {after}") for i in range(30)]
+    assert removed(spark, rows, 200) == plain_removal(rows, 200)
+    assert passes == [32, 116, 200]
+
+
 def test_odd_texts(spark):
     """Missing, empty, periodic, very long and repeated texts, and rows without an id."""
     long = "".join(chr(97 + c) for c in np.random.default_rng(1).integers(0, 26, 300_000))
