@@ -55,6 +55,9 @@ DEFAULT_FILLS = {
 # Vendor codes accepted by both profiles.
 VALID_VENDORS = [1, 2, 6, 7]
 
+#: Raw rows that one task of ``clean`` groups, about 250 MB.
+TASK_ROWS = 500_000
+
 CLEAN_COLUMNS = TRIP_COLUMNS + ["trip_duration", "avg_speed"]
 FLAGGED_COLUMNS = CLEAN_COLUMNS + RULE_NAMES + ["is_valid_trip"]
 
@@ -212,14 +215,17 @@ def clean(typed: DataFrame, deal_by: list[str] = TRIP_COLUMNS) -> DataFrame:
     As ``clean_rows`` of ``distinct_flagged``, but the rules are aggregates of
     the grouping, a few at a time.  Spark compiles each to a short method; as
     one filter they make a method too long for the JVM to compile, which then
-    takes several times as long.  Rows are grouped only once dealt out, so the
-    memory of a task follows the shuffle's partitions, not the size of the files.
+    takes several times as long.  Rows are grouped only once dealt out, to more
+    tasks as they get more, so the memory of a task stays the same.
     Clean trips that agree in ``deal_by`` are left in one partition, so a grouping
     by these columns needs no further shuffle.
     """
     rules = [F.coalesce(rule, F.lit(False)) for _, rule in standard_rules()]
     checks = {f"__ok_{i}": reduce(lambda a, b: a & b, rules[i : i + 3]) for i in range(0, len(rules), 3)}
-    dealt = derive_measures(fill_defaults(typed).repartition(*deal_by))
+    tasks = typed.count() // TASK_ROWS
+    # with few rows Spark picks the number of tasks better itself
+    number = [tasks] if tasks > typed.sparkSession.sparkContext.defaultParallelism else []
+    dealt = derive_measures(fill_defaults(typed).repartition(*number, *deal_by))
     grouped = dealt.groupBy(*TRIP_COLUMNS).agg(*(F.bool_and(c).alias(name) for name, c in checks.items()))
     return derive_measures(grouped.where(reduce(lambda a, b: a & b, map(F.col, checks)))).select(*CLEAN_COLUMNS)
 

@@ -8,6 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from fareline.operators import quality
 from fareline.operators.quality import RULE_NAMES, clean, distinct_flagged, flag_trips, qa_summary
 from rows import BASE, minutes_after, trip, trips_frame
 
@@ -137,3 +138,11 @@ def test_cleaning_groups_trips_only_once_dealt_out(spark):
     plan = clean(trips_frame(spark, [trip()]))._jdf.queryExecution().sparkPlan().toString()
     assert "HashAggregate" in plan.split("Exchange")[0]
     assert "HashAggregate" not in plan.split("Exchange", 1)[1]
+
+
+def test_cleaning_deals_more_trips_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TASK_ROWS", 10)
+    trips = trips_frame(spark, [trip(trip_distance=1.0 + i / 100) for i in range(400)])
+    cleaned = clean(trips)
+    assert cleaned.rdd.getNumPartitions() == 40
+    assert cleaned.count() == 400
